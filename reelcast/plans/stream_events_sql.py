@@ -161,3 +161,91 @@ SELECT week_start, count(*) AS impressions,
 FROM imp2 LEFT JOIN wsum USING (week_start, user_id, movie_id)
 GROUP BY week_start
 """
+
+# Silver interactions: watched pairs with the latest rating, then the
+# sequential sparsity filter (users >= 2 rows, then movies >= 2 rows).
+SILVER_CTE = """
+, wm AS (SELECT user_id, movie_id, count(minute) AS watch_minutes, max(ts) AS last_ts FROM watches GROUP BY 1, 2)
+, lr AS (SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS rated_ts
+         FROM events WHERE event_type = 'rating' GROUP BY 1, 2)
+, merged AS (
+  SELECT wm.user_id, wm.movie_id, watch_minutes, last_ts AS "timestamp",
+    least(greatest(CASE WHEN (SELECT count(*) FROM lr) > 0 THEN coalesce(lr.rating, 1)
+      ELSE CASE WHEN watch_minutes <= 0 THEN 1 WHEN watch_minutes <= 20 THEN 2 WHEN watch_minutes <= 45 THEN 3
+                WHEN watch_minutes <= 90 THEN 4 ELSE 5 END END, 1), 5)::INTEGER AS rating
+  FROM wm LEFT JOIN lr USING (user_id, movie_id))
+, u_keep AS (SELECT * FROM merged WHERE user_id IN (SELECT user_id FROM merged GROUP BY 1 HAVING count(*) >= 2))
+, silver AS (SELECT * FROM u_keep WHERE movie_id IN (SELECT movie_id FROM u_keep GROUP BY 1 HAVING count(*) >= 2))
+"""
+
+_NUM = "CASE WHEN json_type(j, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (j->>'$.{f}')::DOUBLE " \
+       "WHEN json_type(j, '$.{f}') = 'VARCHAR' THEN TRY_CAST(j->>'$.{f}' AS DOUBLE) END"
+
+
+def _num(f: str) -> str:
+    x = _NUM.format(f=f)
+    return f"coalesce(CASE WHEN isnan({x}) THEN NULL ELSE {x} END, 0.0) AS {f}"
+
+
+MOVIES_CTE = f"""
+, mdocs AS (SELECT movie_id, TRY_CAST(doc AS JSON) AS j FROM movie_docs)
+, movies AS (
+  SELECT movie_id,
+    CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN j->>'$.title' END AS title,
+    CASE WHEN json_type(j, '$.genres') = 'ARRAY' THEN coalesce(TRY_CAST(j->'$.genres' AS VARCHAR[]), [])
+         WHEN json_type(j, '$.genres') = 'VARCHAR' THEN list_filter(list_transform(
+           string_split(replace(replace(trim(j->>'$.genres', '[]'), '''', ''), '"', ''), ','),
+           lambda g: {_strip('g')}), lambda g: g <> '')
+         ELSE []::VARCHAR[] END AS genres,
+    {_num('year')}, {_num('runtime')}, {_num('vote_average')}, {_num('vote_count')},
+    {_num('popularity')}, {_num('revenue')}, {_num('budget')}
+  FROM mdocs WHERE json_type(j) = 'OBJECT')
+"""
+
+SILVER_INTERACTIONS_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + "SELECT * FROM silver"
+
+MOVIE_DIMENSION_SQL = "WITH _x AS (SELECT 1)" + MOVIES_CTE + "SELECT * FROM movies"
+
+GOLD_INTERACTIONS_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + MOVIES_CTE + """
+SELECT s.user_id, s.movie_id, s.watch_minutes, s."timestamp", s.rating, m.title, m.genres, m.year, m.runtime,
+  m.vote_average, m.vote_count, m.popularity
+FROM silver s LEFT JOIN movies m USING (movie_id)
+"""
+
+SILVER_REPORT_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + """
+, s AS (SELECT count(*) AS final_rows, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies,
+        avg(rating) AS mean_rating FROM silver)
+SELECT h.rating, h.rating_count, (SELECT count(*) FROM merged) AS initial_rows, s.final_rows,
+  (SELECT count(*) FROM merged) - s.final_rows AS removed_rows,
+  s.final_rows / nullif((SELECT count(*) FROM merged), 0) AS retention, s.users, s.movies,
+  1 - s.final_rows / (s.users * s.movies) AS sparsity, s.mean_rating
+FROM (SELECT rating, count(*) AS rating_count FROM silver GROUP BY 1) h, s
+"""
+
+DATASET_SHAPE_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + """
+SELECT count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies,
+  CASE WHEN count(*) > 0 THEN 1 - count(*) / (count(DISTINCT user_id) * count(DISTINCT movie_id)) END AS sparsity
+FROM silver
+"""
+
+SPARSE_FILTER_SEQUENTIAL_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + """
+, u5 AS (SELECT * FROM silver WHERE user_id IN (SELECT user_id FROM silver GROUP BY 1 HAVING count(*) >= 5))
+SELECT user_id, movie_id, rating FROM u5
+WHERE movie_id IN (SELECT movie_id FROM u5 GROUP BY 1 HAVING count(*) >= 3)
+"""
+
+SMART_FILTER_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + """
+SELECT user_id, movie_id, rating FROM silver
+WHERE user_id IN (SELECT user_id FROM silver GROUP BY 1 HAVING count(*) >= 3)
+  AND movie_id IN (SELECT movie_id FROM silver GROUP BY 1 HAVING count(*) >= 3)
+"""
+
+IMPLICIT_RATINGS_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + MOVIES_CTE + """
+SELECT wm.user_id, wm.movie_id, wm.watch_minutes,
+  (CASE WHEN watch_minutes <= 0 THEN 1
+       WHEN m.runtime > 0 THEN CASE WHEN watch_minutes / m.runtime < 0.15 THEN 1 WHEN watch_minutes / m.runtime < 0.35 THEN 2
+            WHEN watch_minutes / m.runtime < 0.60 THEN 3 WHEN watch_minutes / m.runtime < 0.85 THEN 4 ELSE 5 END
+       WHEN watch_minutes <= 10 THEN 2 WHEN watch_minutes <= 30 THEN 3 WHEN watch_minutes <= 60 THEN 4 ELSE 5 END)::INTEGER AS rating,
+  CASE WHEN watch_minutes <= 0 THEN 'none' WHEN m.runtime > 0 THEN 'share' ELSE 'minutes' END AS method
+FROM wm LEFT JOIN movies m USING (movie_id)
+"""
