@@ -58,10 +58,15 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         *keep, "_user_raw", "_rest",
         F.coalesce(split_ok, F.lit(False)).alias("_split_ok"),
         F.when(split_ok, parse_iso_utc(F.col("_time_raw"))).alias("_ts"),
-        F.regexp_extract(rest, WATCH_PATTERN, 1).alias("_w_movie"),
-        F.regexp_extract(rest, WATCH_PATTERN, 2).alias("_w_minute"),
-        F.regexp_extract(rest, RATING_PATTERN, 1).alias("_r_movie"),
-        F.regexp_extract(rest, RATING_PATTERN, 2).alias("_r_value"),
+        # cheap substring gates keep the regular expressions off most rows
+        F.when(rest.contains("GET /data/m/"), F.regexp_extract(rest, WATCH_PATTERN, 1))
+         .otherwise(F.lit("")).alias("_w_movie"),
+        F.when(rest.contains("GET /data/m/"), F.regexp_extract(rest, WATCH_PATTERN, 2))
+         .otherwise(F.lit("")).alias("_w_minute"),
+        F.when(rest.contains("GET /rate/"), F.regexp_extract(rest, RATING_PATTERN, 1))
+         .otherwise(F.lit("")).alias("_r_movie"),
+        F.when(rest.contains("GET /rate/"), F.regexp_extract(rest, RATING_PATTERN, 2))
+         .otherwise(F.lit("")).alias("_r_value"),
         (rest.contains("status") | rest.contains("result:")
          | rest.contains("recommendation request")).alias("_is_request"),
     )
@@ -79,8 +84,10 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     s5 = s4.select("*", reason.alias("reason"))
     kind_col = F.col("_kind")
     result_text = strip(after_first(rest, "result:"))
-    return s5.select(
-        *keep,
+    # The parsed fields leave through a one-element generator: filters on them
+    # (accepted vs rejected) then apply to the parsed values instead of being
+    # pushed below this point and re-parsing the line inside the filter.
+    return s5.select(*keep, F.inline(F.array(F.struct(
         "reason",
         F.when(F.col("reason").isNull(), kind_col).alias("event_type"),
         F.col("_ts").alias("ts"),
@@ -96,7 +103,7 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(kind_col == "request",
                F.coalesce(strip(F.regexp_replace(result_text, RESULT_TAIL_PATTERN, "")), F.lit("")))
          .alias("result_raw"),
-    )
+    ))))
 
 
 def parse_events(lines: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators.common import attach_scalars
 from reelcast.operators.events import latest_ratings, watch_minutes_per_pair
+from reelcast.session import cut_lineage
 
 SILVER_COLUMNS = ["user_id", "movie_id", "watch_minutes", "timestamp", "rating"]
 GOLD_MOVIE_COLUMNS = ["title", "genres", "year", "runtime", "vote_average", "vote_count", "popularity"]
@@ -50,21 +51,29 @@ def implicit_rating(minutes: Column, runtime: Column) -> tuple[Column, Column]:
     return rating.cast("int"), method
 
 
-def merge_watch_ratings(watches: DataFrame, ratings: DataFrame) -> DataFrame:
+def merge_watch_ratings(events: DataFrame) -> DataFrame:
     """Pairs watched, with their latest explicit rating (rated-only pairs drop).
 
-    When the stream holds no rating at all, ratings come from the watch rule;
-    otherwise an unrated pair gets the minimum rating 1. Ratings clip to 1..5.
+    Watches and ratings are summarised per (user, movie) in one aggregation
+    over the parsed stream. When the stream holds no rating at all, ratings
+    come from the watch rule; otherwise an unrated pair gets the minimum
+    rating 1. Ratings clip to 1..5.
     """
-    minutes = watch_minutes_per_pair(watches)
-    latest = latest_ratings(ratings)
-    has_any_rating = latest.limit(1).count() > 0
-    joined = minutes.join(latest.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"], "left")
-    if has_any_rating:
-        rating = F.coalesce(F.col("rating"), F.lit(1))
-    else:
-        rating = minutes_to_rating(F.col("watch_minutes"))
-    return joined.select(
+    is_watch = F.col("event_type") == "watch"
+    is_rating = F.col("event_type") == "rating"
+    pairs = (events.where(is_watch | is_rating)
+             .groupBy("user_id", "movie_id")
+             .agg(F.count_if(is_watch).alias("_watch_rows"),
+                  F.count(F.when(is_watch, F.col("minute"))).alias("watch_minutes"),
+                  F.max(F.when(is_watch, F.col("ts"))).alias("last_ts"),
+                  F.max(F.when(is_rating, F.struct("ts", "rating"))).alias("_latest")))
+    # One row per pair: far smaller than the stream and read more than once.
+    pairs = cut_lineage(pairs)
+    flag = pairs.agg((F.count("_latest") > 0).alias("_has_ratings"))
+    watched = pairs.where(F.col("_watch_rows") > 0)
+    rating = F.when(F.col("_has_ratings"), F.coalesce(F.col("_latest.rating"), F.lit(1))).otherwise(
+        minutes_to_rating(F.col("watch_minutes")))
+    return attach_scalars(watched, flag).select(
         "user_id", "movie_id", "watch_minutes", F.col("last_ts").alias("timestamp"),
         F.least(F.greatest(rating, F.lit(1)), F.lit(5)).cast("int").alias("rating"),
     )
@@ -93,10 +102,10 @@ def smart_filter(df: DataFrame, min_interactions: int) -> DataFrame:
                      "movie_id", min_interactions, counted_on=df)
 
 
-def silver_interactions(watches: DataFrame, ratings: DataFrame, min_user: int = 2,
+def silver_interactions(events: DataFrame, min_user: int = 2,
                         min_item: int = 2) -> tuple[DataFrame, DataFrame]:
     """(before_filter, silver): merged pairs and the sparsity-filtered table."""
-    merged = merge_watch_ratings(watches, ratings)
+    merged = merge_watch_ratings(events)
     require_columns(merged, "user_id", "movie_id")
     return merged, sparse_filter_sequential(merged, min_user, min_item).select(*SILVER_COLUMNS)
 

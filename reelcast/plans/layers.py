@@ -8,7 +8,7 @@ from reelcast.operators import documents as docs
 from reelcast.operators import interactions as ix
 from reelcast.operators.events import latest_ratings as latest_of
 from reelcast.operators.events import watch_minutes_per_pair as minutes_of
-from reelcast.plans.stream_events import ratings, watches
+from reelcast.plans.stream_events import events, ratings, watches
 from reelcast.session import work_path
 from reelcast.sources.sinks import write_version
 from reelcast.sources.tables import read_table
@@ -20,7 +20,7 @@ def movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(rows before the sparsity filter, silver interactions), lazily."""
-    return ix.silver_interactions(watches(spark, data_dir), ratings(spark, data_dir))
+    return ix.silver_interactions(events(spark, data_dir))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,17 @@ from reelcast.sources.tables import read_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines").select("msg_offset", "value")
+    """Raw lines, spread over all cores when the files give fewer splits.
+
+    A large log arrives as many files and row groups and parses in parallel
+    as read; a log stored as one row group would otherwise parse in a single
+    task, so it is dealt round-robin to the default parallelism first.
+    """
+    df = read_table(spark, data_dir, "log_lines").select("msg_offset", "value")
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
