@@ -309,3 +309,9 @@ def wtr_comparison(wtr: DataFrame, meaningful_points: float = 2.0) -> DataFrame:
         F.when(F.col("wtr_a") == 0, F.lit(0.0)).otherwise(100.0 * diff / F.col("wtr_a")).alias("lift_pct"),
         F.when(diff > 0, "B").when(diff < 0, "A").otherwise("tie").alias("winner"),
         (F.abs(diff) > meaningful_points).alias("meaningful"))
+
+
+def experiment_events(impressions: DataFrame, responses: DataFrame, viewings: DataFrame) -> DataFrame:
+    """One event table from the tracker logs, aligned by column name."""
+    return (impressions.unionByName(responses, allowMissingColumns=True)
+            .unionByName(viewings, allowMissingColumns=True))

@@ -4,7 +4,7 @@ Pair predictions (a known list of (user, movie) rows) are joins and one
 native expression. All-item ranking scores every candidate movie for every
 user without materialising the user x movie product as rows: users and
 movies are hashed into blocks, each (user block, movie block) pair meets in
-one pandas task (cogroup), scores are a dense matrix product there, and only
+one grouped pandas task, scores are a dense matrix product there, and only
 each user's best ``n`` of that movie block leave the task. A final top-n per
 user merges the blocks (at most blocks x n rows per user).
 """
@@ -157,6 +157,18 @@ def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, u
     return score
 
 
+def _block_rows(df: DataFrame, kind: str, id_col: str, content: bool, x1: str, x2: str) -> DataFrame:
+    """Users or movies in one shared row shape, tagged by ``kind``."""
+    empty_vec = F.array().cast("array<double>")
+    cols = [F.lit(kind).alias("kind"), F.col(id_col).alias("id"), F.col("bias").cast("double").alias("bias"),
+            F.col("factors").cast("array<double>").alias("factors"),
+            (F.col("genre_vector").cast("array<double>") if content else empty_vec).alias("genre_vector"),
+            (F.col(x1).cast("double") if content else F.lit(None).cast("double")).alias("x1"),
+            (F.col(x2).cast("double") if content else F.lit(None).cast("double")).alias("x2"),
+            (F.col("seen") if "seen" in df.columns else F.lit(None).cast("array<string>")).alias("seen")]
+    return df.select("ub", "ib", *cols)
+
+
 def top_n_all_items(users: DataFrame, items: DataFrame, mu: float, n: int = 20,
                     content_weight: float = 0.0, pop_penalty: float = 0.0,
                     use_content: bool = False) -> DataFrame:
@@ -164,7 +176,8 @@ def top_n_all_items(users: DataFrame, items: DataFrame, mu: float, n: int = 20,
 
     users: user_id, bias, factors[, genre_vector, quality, user_popularity][, seen]
     items: movie_id, bias, factors[, genre_vector, vote_average, popularity]
-    Ties are broken by movie_id ascending.
+    Ties are broken by movie_id ascending. Users and movies travel in one
+    grouped table keyed by (user block, movie block).
     """
     n_users = users.count()
     n_items = items.count()
@@ -177,9 +190,16 @@ def top_n_all_items(users: DataFrame, items: DataFrame, mu: float, n: int = 20,
          .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
     i = (items.withColumn("ib", F.pmod(F.xxhash64("movie_id"), F.lit(ib)))
          .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(ub - 1)))))
+    rows = (_block_rows(u, "u", "user_id", use_content, "quality", "user_popularity")
+            .unionByName(_block_rows(i, "i", "movie_id", use_content, "vote_average", "popularity")))
     fn = _block_top_n(n, float(mu), float(content_weight), float(pop_penalty), use_content)
-    cands = u.groupBy("ub", "ib").cogroup(i.groupBy("ub", "ib")).applyInPandas(
-        lambda a, b: fn(a.drop(columns=["ub", "ib"]), b.drop(columns=["ub", "ib"])), OUT_SCHEMA)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        us = pdf[pdf["kind"] == "u"].rename(columns={"id": "user_id", "x1": "quality", "x2": "user_popularity"})
+        its = pdf[pdf["kind"] == "i"].rename(columns={"id": "movie_id", "x1": "vote_average", "x2": "popularity"})
+        return fn(us.reset_index(drop=True), its.reset_index(drop=True))
+
+    cands = rows.groupBy("ub", "ib").applyInPandas(run, OUT_SCHEMA)
     ranked = top_n_per_key(cands, "user_id", [F.desc("score"), F.asc("movie_id")], n)
     return ranked.select("user_id", "rank", "movie_id", "score")
 

@@ -129,3 +129,18 @@ def validate_requests(requests: DataFrame, default_n: int = 20, max_n: int = 100
     warning = F.when(F.size(extra) > 0, F.lit("UNEXPECTED_PARAMETERS"))
     return requests.select("req_id", user_id.alias("user_id"), n.alias("n"),
                            error.alias("error_code"), warning.alias("warning"))
+
+
+def refresh_movie_cache(cache: DataFrame, seen_ids: DataFrame, source: DataFrame) -> DataFrame:
+    """New cache rows for movie ids seen in events but missing from the cache.
+
+    Only missing ids are looked up in ``source`` (movie_id, fetched_at, doc);
+    ids the source lacks are failed fetches and are omitted. Fetched
+    documents are kept even when invalid, with their validity recorded.
+    """
+    from reelcast.operators.documents import validate_movie_docs
+
+    missing = seen_ids.select("movie_id").distinct().join(cache.select("movie_id"), "movie_id", "left_anti")
+    fetched = source.join(missing, "movie_id", "left_semi").select("movie_id", "fetched_at", "doc")
+    checks = validate_movie_docs(fetched).select(F.col("entity_id").alias("movie_id"), "is_valid", "errors")
+    return fetched.join(checks, "movie_id", "left")

@@ -93,3 +93,8 @@ def availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.validate_requests(_t(spark, data_dir, "rec_requests"))
+
+
+def experiment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.experiment_events(_t(spark, data_dir, "impressions"), _t(spark, data_dir, "responses"),
+                                _t(spark, data_dir, "viewings"))

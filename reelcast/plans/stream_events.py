@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelcast.functions.arms import arm_of
 from reelcast.operators import events as ev
 from reelcast.session import work_path
-from reelcast.sources.sinks import append_rows, write_version
+from reelcast.sources.sinks import MICRO_FORMAT, write_version
 from reelcast.sources.tables import read_table
 
 
@@ -133,6 +133,13 @@ def prediction_log_from_requests(spark: SparkSession, data_dir: str,
     )
     if write:
         target = out_dir or work_path(spark, "prediction_log")
-        path = write_version(out, target, fmt="json", partition_by=["day"])
-        return spark.read.schema(out.schema).json(path).select(*out.columns)
+        path = write_version(out, target, fmt="json", partition_by=["day"], timestampNTZFormat=MICRO_FORMAT)
+        return (spark.read.schema(out.schema).option("timestampNTZFormat", MICRO_FORMAT).json(path)
+                .select(*out.columns))
     return out
+
+
+def latest_log_files(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
+    """Parsed events of only the newest ``n`` log files by name."""
+    from reelcast.sources.tables import read_newest
+    return ev.parse_events(read_newest(spark, data_dir, "log_lines", n).select("msg_offset", "value"))

@@ -9,7 +9,7 @@ from reelcast.functions.arms import in_user_sample
 from reelcast.operators import watch_through as wt
 from reelcast.plans.stream_events import impressions, watches
 from reelcast.session import work_path
-from reelcast.sources.sinks import write_version
+from reelcast.sources.sinks import MICRO_FORMAT, write_version
 
 
 def watch_through_by_arm(spark: SparkSession, data_dir: str, min_minutes: int = 20,
@@ -26,10 +26,10 @@ def watch_through_attribution(spark: SparkSession, data_dir: str, out_dir: str |
     if not write_csv:
         return rows
     target = out_dir or work_path(spark, "watch_through_attribution")
-    path = write_version(rows, target, fmt="csv", header="true")
+    path = write_version(rows, target, fmt="csv", header="true", timestampNTZFormat=MICRO_FORMAT)
     # Serve the returned frame from the exported file so the work runs once.
-    return (spark.read.schema(rows.schema).option("header", "true").csv(path)
-            .select(*rows.columns))
+    return (spark.read.schema(rows.schema).option("header", "true")
+            .option("timestampNTZFormat", MICRO_FORMAT).csv(path).select(*rows.columns))
 
 
 def watch_through_insights(spark: SparkSession, data_dir: str) -> DataFrame:

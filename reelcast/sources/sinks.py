@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.session import run_id
 
+# Text exports keep full microsecond precision of wall-clock times.
+MICRO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None, **options) -> str:

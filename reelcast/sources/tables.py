@@ -123,3 +123,23 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def newest_files(spark: SparkSession, folder: str, pattern: str, n: int) -> list[str]:
+    """Paths of the ``n`` files in ``folder`` whose names match ``pattern``,
+    newest first by name (names carry their write time)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    glob = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+    fs = glob.getFileSystem(conf)
+    statuses = fs.globStatus(glob) or []
+    names = sorted((s.getPath().toString() for s in statuses if s.isFile()), reverse=True)
+    return names[:n]
+
+
+def read_newest(spark: SparkSession, folder: str, table: str, n: int = 10000) -> DataFrame:
+    """Read only the newest ``n`` files of ``table`` in ``folder``."""
+    paths = newest_files(spark, folder, f"{table}*.parquet", n)
+    if not paths:
+        raise FileNotFoundError(f"no {table} files in {folder}")
+    return spark.read.schema(SCHEMAS[table]).parquet(*paths)
