@@ -2,10 +2,10 @@
 
 A global rank over a plain ``Window.orderBy`` would pull every row into one
 task. ``global_rank`` instead range-partitions and sorts the rows (one
-shuffle), materialises that sorted layout once in the shared checkpoint
-folder (so both uses below see identical partitions), counts each partition,
-and adds each partition's starting offset to the row's position inside it.
-Only the per-partition counts (one row per partition) are combined in order.
+shuffle), stores each row with its sorted partition number and position in
+the shared checkpoint folder, counts each partition, and adds each
+partition's starting offset to the row's position inside it. Only the
+per-partition counts (one row per partition) are combined in order.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from reelcast.session import cut_lineage
 def global_rank(df: DataFrame, order_cols: list[Column | str], rank_col: str = "rank0") -> DataFrame:
     """Add a 0-based position of each row in the total order ``order_cols``.
 
-    ``order_cols`` must order the rows completely (break every tie).
+    ``order_cols`` must order the rows completely (break every tie). The sort
+    runs once; each row's sorted partition and position are stored with it,
+    so the result never depends on how the table is later partitioned.
     """
-    ordered = cut_lineage(df.orderBy(*order_cols))
-    tagged = ordered.select("*", F.spark_partition_id().alias("_rk_pid"),
-                            F.monotonically_increasing_id().alias("_rk_mid"))
+    tagged = cut_lineage(df.orderBy(*order_cols).select(
+        "*", F.spark_partition_id().alias("_rk_pid"), F.monotonically_increasing_id().alias("_rk_mid")))
     counts = tagged.groupBy("_rk_pid").agg(F.count(F.lit(1)).alias("_rk_cnt"), F.min("_rk_mid").alias("_rk_first"))
-    # one row per partition: a tiny ordered running sum
+    # one row per sorted partition: a tiny ordered running sum
     w = Window.orderBy("_rk_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rk_pid", "_rk_first", F.coalesce(F.sum("_rk_cnt").over(w), F.lit(0)).alias("_rk_off"))
     out = tagged.join(F.broadcast(offsets), "_rk_pid")

@@ -94,10 +94,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
-
-    Used where a plan is consumed twice and both uses must see identical rows
-    (global ranks, iterative fitting), and where executors may be lost.
+    """Materialise ``df`` once as Parquet in the shared checkpoint folder and
+    read it back.
+
+    Used where a plan is consumed more than once and every use must see the
+    same rows (global ranks, iterative fitting), and to keep lineage short
+    when executors are lost. The files live in the cluster's shared folder,
+    so any executor can re-read them; unlike ``DataFrame.checkpoint`` the
+    re-read table claims no physical partitioning, so later joins plan their
+    own exchanges.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", run_id())
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
