@@ -108,7 +108,7 @@ OUT_SCHEMA = T.StructType([
 def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, use_content: bool):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
-            return pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
+            return _frame([], [], [])
         item_ids = items["movie_id"].to_numpy(dtype=object)
         order = np.argsort(item_ids.astype(str), kind="stable")
         rank_of = np.empty(len(order), dtype=np.int64)
@@ -153,10 +153,16 @@ def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, u
             out_u.extend([uids[r]] * len(keep))
             out_m.extend(item_ids[keep].tolist())
             out_s.extend(row[keep].tolist())
-        return pd.DataFrame({"user_id": out_u, "movie_id": out_m, "score": out_s})
+        return _frame(out_u, out_m, out_s)
     return score
 
 
+def _frame(users: list, movies: list, scores: list) -> pd.DataFrame:
+    return pd.DataFrame({"user_id": pd.Series(users, dtype=object),
+                         "movie_id": pd.Series(movies, dtype=object),
+                         "score": pd.Series(scores, dtype="float64")})
+
+
 def _block_rows(df: DataFrame, kind: str, id_col: str, content: bool, x1: str, x2: str) -> DataFrame:
     """Users or movies in one shared row shape, tagged by ``kind``."""
     empty_vec = F.array().cast("array<double>")
