@@ -315,3 +315,18 @@ def experiment_events(impressions: DataFrame, responses: DataFrame, viewings: Da
     """One event table from the tracker logs, aligned by column name."""
     return (impressions.unionByName(responses, allowMissingColumns=True)
             .unionByName(viewings, allowMissingColumns=True))
+
+
+def feedback_by_arm(spark: SparkSession, ab_log: DataFrame) -> DataFrame:
+    """Explicit feedback of the experiment log per arm: ratings given to
+    recommended movies, their mean and the share of high (>= 4) ratings."""
+    fb = ab_log.where((F.col("event_type") == "feedback") & F.col("rating").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"),
+            F.avg("rating").alias("mean_rating"),
+            F.avg(F.when(F.col("rating") >= 4, 1.0).otherwise(0.0)).alias("high_share")]
+    per_arm = fb.groupBy(F.col("model").alias("arm")).agg(*aggs)
+    overall = fb.agg(*aggs)
+    rows = _arm_rows(spark, per_arm, overall, {"ratings": 0, "users": 0, "mean_rating": None,
+                                                "high_share": None})
+    return rows.select("arm", F.col("ratings").cast("long"), F.col("users").cast("long"),
+                       F.col("mean_rating").cast("double"), F.col("high_share").cast("double"))

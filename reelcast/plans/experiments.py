@@ -98,3 +98,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.experiment_events(_t(spark, data_dir, "impressions"), _t(spark, data_dir, "responses"),
                                 _t(spark, data_dir, "viewings"))
+
+
+def feedback_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.feedback_by_arm(spark, _t(spark, data_dir, "ab_log"))

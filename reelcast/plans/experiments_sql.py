@@ -147,3 +147,14 @@ SELECT req_id, user_id, n,
   CASE WHEN len(list_filter(map_keys(params), lambda k: k <> 'n')) > 0 THEN 'UNEXPECTED_PARAMETERS' END AS warning
 FROM q
 """
+
+FEEDBACK_BY_ARM_SQL = """
+WITH fb AS (SELECT * FROM ab_log WHERE event_type = 'feedback' AND rating IS NOT NULL),
+rows AS (
+  SELECT model AS arm, count(*) AS ratings, count(DISTINCT user_id) AS users, avg(rating) AS mean_rating,
+    avg(CASE WHEN rating >= 4 THEN 1.0 ELSE 0.0 END) AS high_share FROM fb WHERE model IN ('A', 'B') GROUP BY 1
+  UNION ALL
+  SELECT 'all', count(*), count(DISTINCT user_id), avg(rating), avg(CASE WHEN rating >= 4 THEN 1.0 ELSE 0.0 END) FROM fb)
+SELECT s.arm, coalesce(ratings, 0)::BIGINT AS ratings, coalesce(users, 0)::BIGINT AS users, mean_rating, high_share
+FROM (VALUES ('A'), ('B'), ('all')) s(arm) LEFT JOIN rows USING (arm)
+"""
