@@ -39,7 +39,8 @@ def summary_stats(values: DataFrame, col: str = "value") -> DataFrame:
 
 
 def rating_baseline(interactions: DataFrame, window=BASELINE_WINDOW) -> DataFrame:
-    rows = interactions.where(in_window(F.col("timestamp"), window))
+    """Baseline rating statistics; ``window=None`` takes every row."""
+    rows = interactions if window is None else interactions.where(in_window(F.col("timestamp"), window))
     hist = rows.groupBy("rating").agg(F.count(F.lit(1)).alias("value_count"))
     stats = summary_stats(rows, "rating")
     shape = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"),

@@ -460,19 +460,21 @@ def evaluate_model(model: mo.FactorModel, train: DataFrame, test: DataFrame, mov
 def training_run(spark: SparkSession, data_dir: str, model_type: str = "hybrid",
                  baseline_dir: str | None = None, out_dir: str | None = None,
                  config: mo.HybridConfig | None = None) -> DataFrame:
-    """Load interactions, check drift against a stored baseline, split, fit,
-    evaluate, save the model, write a new baseline and the reports."""
+    """Load interactions, check drift against the stored baseline (when one
+    exists), split, fit, evaluate, save the model, write a new baseline from
+    the training rows and the reports. Returns the evaluation rows."""
+    from reelcast.sources.sinks import latest_version
     if model_type not in ("hybrid", "svd"):
         raise ValueError(f"unknown model type {model_type!r}")
     root = out_dir or work_path(spark, "training", run_id())
+    baseline_dir = baseline_dir or work_path(spark, "baseline", "ratings")
     interactions = silver(spark, data_dir)
-    if baseline_dir is not None:
-        from reelcast.sources.sinks import latest_version
-        base_path = latest_version(spark, baseline_dir)
-        if base_path is not None:
-            base = spark.read.parquet(base_path).select(F.col("rating").alias("value"), F.col("value_count").alias("n"))
-            drift = dr.ks_from_histograms(base, dr.histogram(interactions, "rating"))
-            write_version(drift, f"{root}/drift_report", fmt="json")
+    base_path = latest_version(spark, baseline_dir)
+    if base_path is not None:
+        base = spark.read.parquet(base_path).select(F.col("rating").alias("value"),
+                                                    F.col("value_count").alias("n"))
+        drift = dr.ks_from_histograms(base, dr.histogram(interactions, "rating"))
+        write_version(drift, f"{root}/drift_report", fmt="json")
     train, test = _gold_split(spark, data_dir)
     movie_table = movies(spark, data_dir)
     if model_type == "hybrid":
@@ -484,9 +486,7 @@ def training_run(spark: SparkSession, data_dir: str, model_type: str = "hybrid",
     loaded = mo.FactorModel.load(spark, model_path)
     report = evaluate_model(loaded, train, test, movie_table, model_type)
     report_path = write_version(report, f"{root}/evaluation_report", fmt="json")
-    new_base = dr.rating_baseline(train.withColumn("timestamp", F.lit("2000-01-01").cast("timestamp_ntz")),
-                                  ("1900-01-01", "2999-01-01"))
-    write_version(new_base, f"{root}/baseline")
+    write_version(dr.rating_baseline(train, window=None), baseline_dir)
     return spark.read.schema(report.schema).json(report_path)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.arms import arm_of
 from reelcast.operators import events as ev
-from reelcast.session import work_path
-from reelcast.sources.sinks import MICRO_FORMAT, write_version
+from reelcast.session import cut_lineage, work_path
+from reelcast.sources.sinks import MICRO_FORMAT, append_rows, write_version
 from reelcast.sources.tables import read_table
 
 
@@ -93,20 +93,22 @@ def arm_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_log_batch(spark: SparkSession, data_dir: str, n: int = 10000,
                      kinds: tuple[str, ...] = ev.EVENT_KINDS, out_dir: str | None = None) -> DataFrame:
-    """Bounded ingest: first ``n`` parsed events of ``kinds`` by offset, as bronze.
+    """Bounded ingest: first ``n`` parsed events of ``kinds`` by offset, appended
+    to one bronze table per kind (``<kind>_events``, partitioned by event date).
 
     The limit is the feature here (a bounded read of the stream); Spark plans
-    it as a top-n by offset, so no full sort happens.
+    it as a top-n by offset, so no full sort happens. Fails when no event of
+    the chosen kinds exists.
     """
-    picked = (ev.parse_events(lines(spark, data_dir), kinds)
-              .orderBy("msg_offset").limit(n))
-    out = out_dir or work_path(spark, "bronze_batch")
-    path = write_version(picked.withColumn("event_date", F.to_date("ts")), out,
-                         partition_by=["event_type", "event_date"])
-    written = spark.read.parquet(path)
-    if written.limit(1).count() == 0:
+    picked = cut_lineage(ev.parse_events(lines(spark, data_dir), kinds)
+                         .orderBy("msg_offset").limit(n))
+    if picked.limit(1).count() == 0:
         raise ValueError(f"no event of kinds {kinds} in the stream")
-    return written.select(*ev.EVENT_COLUMNS)
+    root = out_dir or work_path(spark, "bronze")
+    for kind in kinds:
+        rows = picked.where(F.col("event_type") == kind).withColumn("event_date", F.to_date("ts"))
+        append_rows(rows, f"{root}/{kind}_events", partition_by=["event_date"])
+    return picked
 
 
 def prediction_log_from_requests(spark: SparkSession, data_dir: str,
