@@ -185,14 +185,14 @@ def train_hybrid(spark: SparkSession, train: DataFrame, movies: DataFrame,
     val = with_c.where(F.col("split") == "test")
     mu = fit.agg(F.avg("rating")).first()[0]
     w = cfg.content_weight
-    uidx = dense_index(fit.select("user_id").distinct(), "user_id", ["user_id"], "uidx")
-    iidx = dense_index(fit.select("movie_id").distinct(), "movie_id", ["movie_id"], "iidx")
+    # ALS needs integer ids; any dense numbering will do, so no sort is needed
+    uidx = dense_index(fit.select("user_id").distinct(), "user_id", None, "uidx")
+    iidx = dense_index(fit.select("movie_id").distinct(), "movie_id", None, "iidx")
     rows = cut_lineage(fit.join(uidx, "user_id").join(iidx, "movie_id")
                        .withColumn("e0", F.col("rating") - F.lit(mu) - w * F.col("content")))
     lam = cfg.regularization
     dot_rows = rows.select("user_id", "movie_id", F.lit(0.0).alias("d"))
     bu = rows.select("user_id").distinct().withColumn("bu", F.lit(0.0))
-    u_fac = i_fac = None
     history = []
     best = float("inf")
     for rnd in range(1, cfg.rounds + 1):
@@ -209,30 +209,31 @@ def train_hybrid(spark: SparkSession, train: DataFrame, movies: DataFrame,
                   userCol="uidx", itemCol="iidx", ratingCol="t", seed=cfg.seed,
                   nonnegative=False, implicitPrefs=False, coldStartStrategy="nan")
         fitted = als.fit(target)
-        u_fac = cut_lineage(fitted.userFactors.select(F.col("id").alias("uidx"),
-                                                      F.col("features").cast("array<double>").alias("factors"))
-                            .join(uidx, "uidx").select("user_id", "factors"))
-        i_fac = cut_lineage(fitted.itemFactors.select(F.col("id").alias("iidx"),
-                                                      F.col("features").cast("array<double>").alias("factors"))
-                            .join(iidx, "iidx").select("movie_id", "factors"))
+        # the fitted factor tables are already materialised by ALS
+        u_fac = (fitted.userFactors.select(F.col("id").alias("uidx"),
+                                           F.col("features").cast("array<double>").alias("factors"))
+                 .join(uidx, "uidx").select("user_id", "factors"))
+        i_fac = (fitted.itemFactors.select(F.col("id").alias("iidx"),
+                                           F.col("features").cast("array<double>").alias("factors"))
+                 .join(iidx, "iidx").select("movie_id", "factors"))
         dot_rows = cut_lineage(rows.select("user_id", "movie_id").join(u_fac, "user_id")
                                .join(i_fac.withColumnRenamed("factors", "q"), "movie_id")
                                .select("user_id", "movie_id", dot(F.col("factors"), F.col("q")).alias("d")))
         users = bu.join(u_fac, "user_id").select("user_id", F.col("bu").alias("bias"), "factors")
         items = bi.join(i_fac, "movie_id").select("movie_id", F.col("bi").alias("bias"), "factors")
-
-        def scored(df: DataFrame) -> DataFrame:
-            j = (df.join(users.withColumnRenamed("bias", "_bu").withColumnRenamed("factors", "_p"), "user_id")
-                 .join(items.withColumnRenamed("bias", "_bi").withColumnRenamed("factors", "_q"), "movie_id"))
-            raw = F.lit(mu) + F.col("_bu") + F.col("_bi") + dot(F.col("_p"), F.col("_q")) + w * F.col("content")
-            return j.select("rating", clip(raw).alias("pred"))
-
-        tr = _rmse(scored(fit), "pred").first()[0]
-        va = _rmse(scored(val), "pred").first()[0]
+        j = (with_c.join(users.withColumnRenamed("bias", "_bu").withColumnRenamed("factors", "_p"), "user_id")
+             .join(items.withColumnRenamed("bias", "_bi").withColumnRenamed("factors", "_q"), "movie_id"))
+        raw = F.lit(mu) + F.col("_bu") + F.col("_bi") + dot(F.col("_p"), F.col("_q")) + w * F.col("content")
+        err = F.pow(clip(raw) - F.col("rating"), 2)
+        both = j.agg(F.sqrt(F.avg(F.when(F.col("split") == "train", err))).alias("tr"),
+                     F.sqrt(F.avg(F.when(F.col("split") == "test", err))).alias("va")).first()
+        tr, va = both["tr"], both["va"]
         if va is not None:
             best = min(best, va)
         history.append((rnd, float(tr) if tr is not None else None, float(va) if va is not None else None,
                         None if best == float("inf") else float(best)))
+        u_keep, i_keep = users, items
+    users, items = cut_lineage(u_keep), cut_lineage(i_keep)
     params = spark.createDataFrame(
         [("hybrid", float(mu), int(cfg.n_factors), float(cfg.content_weight), cfg.as_json())],
         "algorithm string, mu double, n_factors int, content_weight double, config string")

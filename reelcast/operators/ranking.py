@@ -17,14 +17,17 @@ from reelcast.operators.common import attach_scalars
 from reelcast.session import cut_lineage
 
 
-def global_rank(df: DataFrame, order_cols: list[Column | str], rank_col: str = "rank0") -> DataFrame:
+def global_rank(df: DataFrame, order_cols: list[Column | str] | None, rank_col: str = "rank0") -> DataFrame:
     """Add a 0-based position of each row in the total order ``order_cols``.
 
-    ``order_cols`` must order the rows completely (break every tie). The sort
-    runs once; each row's sorted partition and position are stored with it,
-    so the result never depends on how the table is later partitioned.
+    ``order_cols`` must order the rows completely (break every tie); with
+    ``None`` the rows are numbered densely in no particular order, without a
+    sort. The sort runs once; each row's sorted partition and position are
+    stored with it, so the result never depends on how the table is later
+    partitioned.
     """
-    tagged = cut_lineage(df.orderBy(*order_cols).select(
+    source = df if order_cols is None else df.orderBy(*order_cols)
+    tagged = cut_lineage(source.select(
         "*", F.spark_partition_id().alias("_rk_pid"), F.monotonically_increasing_id().alias("_rk_mid")))
     counts = tagged.groupBy("_rk_pid").agg(F.count(F.lit(1)).alias("_rk_cnt"), F.min("_rk_mid").alias("_rk_first"))
     # one row per sorted partition: a tiny ordered running sum
