@@ -51,7 +51,7 @@ def implicit_rating(minutes: Column, runtime: Column) -> tuple[Column, Column]:
     return rating.cast("int"), method
 
 
-def merge_watch_ratings(events: DataFrame) -> DataFrame:
+def merge_watch_ratings(events: DataFrame, materialize=cut_lineage) -> DataFrame:
     """Pairs watched, with their latest explicit rating (rated-only pairs drop).
 
     Watches and ratings are summarised per (user, movie) in one aggregation
@@ -68,7 +68,7 @@ def merge_watch_ratings(events: DataFrame) -> DataFrame:
                   F.max(F.when(is_watch, F.col("ts"))).alias("last_ts"),
                   F.max(F.when(is_rating, F.struct("ts", "rating"))).alias("_latest")))
     # One row per pair: far smaller than the stream and read more than once.
-    pairs = cut_lineage(pairs)
+    pairs = materialize(pairs)
     flag = pairs.agg((F.count("_latest") > 0).alias("_has_ratings"))
     watched = pairs.where(F.col("_watch_rows") > 0)
     rating = F.when(F.col("_has_ratings"), F.coalesce(F.col("_latest.rating"), F.lit(1))).otherwise(
@@ -102,10 +102,14 @@ def smart_filter(df: DataFrame, min_interactions: int) -> DataFrame:
                      "movie_id", min_interactions, counted_on=df)
 
 
-def silver_interactions(events: DataFrame, min_user: int = 2,
-                        min_item: int = 2) -> tuple[DataFrame, DataFrame]:
-    """(before_filter, silver): merged pairs and the sparsity-filtered table."""
-    merged = merge_watch_ratings(events)
+def silver_interactions(events: DataFrame, min_user: int = 2, min_item: int = 2,
+                        materialize=cut_lineage) -> tuple[DataFrame, DataFrame]:
+    """(before_filter, silver): merged pairs and the sparsity-filtered table.
+
+    ``materialize`` stores the per-pair aggregate (by default in the shared
+    checkpoint folder) before the filters read it.
+    """
+    merged = merge_watch_ratings(events, materialize)
     require_columns(merged, "user_id", "movie_id")
     return merged, sparse_filter_sequential(merged, min_user, min_item).select(*SILVER_COLUMNS)
 

@@ -8,9 +8,9 @@ from reelcast.operators import documents as docs
 from reelcast.operators import interactions as ix
 from reelcast.operators.events import latest_ratings as latest_of
 from reelcast.operators.events import watch_minutes_per_pair as minutes_of
-from reelcast.plans.stream_events import events, ratings, watches
+from reelcast.plans.stream_events import events, log_key, ratings, watches
 from reelcast.session import work_path
-from reelcast.sources.sinks import write_version
+from reelcast.sources.sinks import derived_table, write_version
 from reelcast.sources.tables import read_table
 
 
@@ -19,12 +19,21 @@ def movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(rows before the sparsity filter, silver interactions), lazily."""
-    return ix.silver_interactions(events(spark, data_dir))
+    """(rows before the sparsity filter, silver interactions).
+
+    The per-pair aggregate is kept per version of the log files, like the
+    parsed events, so jobs over the same input share it.
+    """
+    root = work_path(spark, "pairs_cache", log_key(spark, data_dir))
+    return ix.silver_interactions(events(spark, data_dir),
+                                  materialize=lambda df: derived_table(spark, root, lambda: df))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_frames(spark, data_dir)[1]
+    """Silver interactions, kept per version of the log files: drift,
+    feature and model jobs all read the same stored table."""
+    root = work_path(spark, "silver_cache", log_key(spark, data_dir))
+    return derived_table(spark, root, lambda: silver_frames(spark, data_dir)[1])
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import json
 from datetime import datetime, timezone
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from reelcast.operators.ranking import random_split as random_split_op
 from reelcast.operators.ranking import temporal_split as temporal_split_op
 from reelcast.plans.layers import gold, movies, silver
 from reelcast.session import cut_lineage, run_id, work_path
-from reelcast.sources.sinks import write_version
+from reelcast.plans.stream_events import log_key
+from reelcast.sources.sinks import derived_table, write_version
 from reelcast.sources.tables import read_table
 
 K_VALUES = (5, 10, 20)
@@ -32,9 +32,15 @@ RELEVANT_RATING = 3.5
 # ---------------------------------------------------------------- splits and features
 
 def split_rows(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
-    """Silver rows with the temporal 'train'/'test' label, materialised once."""
-    rows = silver(spark, data_dir).select("user_id", "movie_id", "rating", "timestamp")
-    return cut_lineage(temporal_split_op(rows, test_size))
+    """Silver rows with the temporal 'train'/'test' label, kept per version of
+    the log files so that every model job splits identically."""
+    root = work_path(spark, "split_cache", f"{log_key(spark, data_dir)}-{test_size}")
+
+    def build() -> DataFrame:
+        rows = silver(spark, data_dir).select("user_id", "movie_id", "rating", "timestamp")
+        return temporal_split_op(rows, test_size)
+
+    return derived_table(spark, root, build)
 
 
 def temporal_split(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
@@ -492,10 +498,8 @@ def training_run(spark: SparkSession, data_dir: str, model_type: str = "hybrid",
 
 def code_commit() -> str:
     """A 40-hex fingerprint of this package's source code."""
-    digest = hashlib.sha1()
-    for path in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
+    from reelcast.sources.sinks import code_version
+    return code_version()
 
 
 def retraining_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,

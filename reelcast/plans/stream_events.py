@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from reelcast.functions.arms import arm_of
 from reelcast.operators import events as ev
 from reelcast.session import cut_lineage, work_path
-from reelcast.sources.sinks import MICRO_FORMAT, append_rows, write_version
-from reelcast.sources.tables import read_table
+from reelcast.sources.sinks import MICRO_FORMAT, append_rows, derived_table, input_fingerprint, write_version
+from reelcast.sources.tables import read_table, table_path
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,25 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return df
 
 
+def classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line classified once per version of the input: the bronze layer.
+
+    Parsing is the most expensive step shared by nearly every job, so its
+    result is kept as a table in the shared work folder, keyed by the
+    identity of the log files; later jobs over the same files read it instead
+    of parsing again. The raw text is kept only for rejected lines.
+    """
+    key = log_key(spark, data_dir)
+
+    def build() -> DataFrame:
+        out = ev.classify_lines(lines(spark, data_dir))
+        return out.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+    return derived_table(spark, work_path(spark, "bronze_cache", key), build)
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.parse_events(lines(spark, data_dir))
+    return classified(spark, data_dir).where(F.col("reason").isNull()).select(*ev.EVENT_COLUMNS)
 
 
 def watches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +77,8 @@ def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the parser rejects, with reason split / time / kind."""
-    return ev.reject_lines(lines(spark, data_dir))
+    return (classified(spark, data_dir).where(F.col("reason").isNotNull())
+            .select("msg_offset", "reason", "value"))
 
 
 def recommendation_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +118,7 @@ def ingest_log_batch(spark: SparkSession, data_dir: str, n: int = 10000,
     it as a top-n by offset, so no full sort happens. Fails when no event of
     the chosen kinds exists.
     """
-    picked = cut_lineage(ev.parse_events(lines(spark, data_dir), kinds)
+    picked = cut_lineage(events(spark, data_dir).where(F.col("event_type").isin(*kinds))
                          .orderBy("msg_offset").limit(n))
     if picked.limit(1).count() == 0:
         raise ValueError(f"no event of kinds {kinds} in the stream")
@@ -141,6 +159,11 @@ def prediction_log_from_requests(spark: SparkSession, data_dir: str,
     return out
 
 
+def log_key(spark: SparkSession, data_dir: str) -> str:
+    """Identity of the log files in ``data_dir`` (keys derived tables)."""
+    return input_fingerprint(spark, [table_path(data_dir, "log_lines")])
+
+
 def latest_log_files(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
     """Parsed events of only the newest ``n`` log files by name."""
     from reelcast.sources.tables import read_newest

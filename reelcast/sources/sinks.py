@@ -63,3 +63,49 @@ def append_rows(df: DataFrame, table_dir: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(table_dir)
+
+
+def code_version() -> str:
+    """Hash of this package's source, so derived tables follow code changes."""
+    import hashlib
+    from pathlib import Path
+
+    digest = hashlib.sha1()
+    for path in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Identity of input files (names, sizes, modification times) and of the
+    code, hashed. Any rewrite, added file or code change gives a new key, so
+    derived tables keyed by it are never served stale.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    parts.append(code_version())
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
+
+
+def derived_table(spark: SparkSession, table_dir: str, build) -> DataFrame:
+    """Newest complete version of a derived table, building it first if none.
+
+    ``table_dir`` must encode everything the table depends on (see
+    ``input_fingerprint``); ``build`` returns the DataFrame to write. Writers
+    racing on the same key each write their own version; readers take the
+    newest complete one.
+    """
+    path = latest_version(spark, table_dir)
+    if path is None:
+        path = write_version(build(), table_dir)
+    return spark.read.parquet(path)
