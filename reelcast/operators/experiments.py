@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.functions.distributions import normal_two_sided_p, t_p_value_udf, t_quantile_udf
-from reelcast.operators.common import attach_scalars
+from reelcast.operators.common import attach_scalars, per_arm_and_total
 
 ARMS = ("A", "B")
 
@@ -148,22 +148,21 @@ def mark_items(items: DataFrame, responses: DataFrame, clicks_only: bool) -> Dat
                       F.coalesce(F.col("g_arm"), F.lit(0.0)).alias("g_arm"))
 
 
-def _arm_rows(spark: SparkSession, per_arm: DataFrame, overall: DataFrame, defaults: dict) -> DataFrame:
-    spine = spark.createDataFrame([(a,) for a in (*ARMS, "all")], ["arm"])
-    rows = per_arm.where(F.col("arm").isin(*ARMS)).unionByName(overall.select(F.lit("all").alias("arm"), *[
-        c for c in overall.columns]))
-    out = spine.join(rows, "arm", "left")
-    return out.select("arm", *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in defaults.items()])
+def _pick(arm_col: str, total_col: str) -> Column:
+    """The per-arm value on arm rows, the overall value on the total row."""
+    return F.when(F.col("_total"), F.col(total_col)).otherwise(F.col(arm_col))
 
 
 def ctr_by_arm(spark: SparkSession, ab_log: DataFrame, responses: DataFrame) -> DataFrame:
     marked = mark_items(list_items(ab_log), responses, clicks_only=True)
-    per_arm = marked.groupBy(F.col("model").alias("arm")).agg(
-        F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("g_arm") > 0).alias("clicks"))
-    overall = marked.agg(F.count(F.lit(1)).alias("impressions"),
-                         F.count_if(F.col("g_all") > 0).alias("clicks"))
-    rows = _arm_rows(spark, per_arm, overall, {"impressions": 0, "clicks": 0})
-    return rows.select("arm", F.col("impressions").cast("long"), F.col("clicks").cast("long"),
+    rows = per_arm_and_total(marked, "model", [
+        F.count(F.lit(1)).alias("impressions"),
+        F.count_if(F.col("g_arm") > 0).alias("c_arm"),
+        F.count_if(F.col("g_all") > 0).alias("c_all")], [*ARMS, "all"])
+    rows = rows.select("arm", F.coalesce("impressions", F.lit(0)).cast("long").alias("impressions"),
+                       F.coalesce(F.when(F.col("_total"), F.col("c_all")).otherwise(F.col("c_arm")),
+                                  F.lit(0)).cast("long").alias("clicks"))
+    return rows.select("arm", "impressions", "clicks",
                        F.when(F.col("impressions") > 0,
                               F.round(100.0 * F.col("clicks") / F.col("impressions"), 2))
                         .otherwise(F.lit(0.0)).alias("ctr"))
@@ -199,13 +198,13 @@ def per_list_precision(ab_log: DataFrame, responses: DataFrame, k: int = 10) ->
 def online_precision_at_k(spark: SparkSession, ab_log: DataFrame, responses: DataFrame,
                           k: int = 10) -> DataFrame:
     per_list = per_list_precision(ab_log, responses, k)
-    per_arm = per_list.groupBy(F.col("model").alias("arm")).agg(
-        F.count(F.lit(1)).alias("lists"), F.avg("p_arm").alias("m"), F.stddev_pop("p_arm").alias("s"))
-    overall = per_list.agg(F.count(F.lit(1)).alias("lists"), F.avg("p_all").alias("m"),
-                           F.stddev_pop("p_all").alias("s"))
-    rows = _arm_rows(spark, per_arm, overall, {"lists": 0, "m": 0.0, "s": 0.0})
-    return rows.select("arm", F.col("lists").cast("long"),
-                       F.round("m", 4).alias("mean_precision"), F.round("s", 4).alias("std_precision"))
+    rows = per_arm_and_total(per_list, "model", [
+        F.count(F.lit(1)).alias("lists"),
+        F.avg("p_arm").alias("m_arm"), F.stddev_pop("p_arm").alias("s_arm"),
+        F.avg("p_all").alias("m_all"), F.stddev_pop("p_all").alias("s_all")], [*ARMS, "all"])
+    return rows.select("arm", F.coalesce("lists", F.lit(0)).cast("long").alias("lists"),
+                       F.round(F.coalesce(_pick("m_arm", "m_all"), F.lit(0.0)), 4).alias("mean_precision"),
+                       F.round(F.coalesce(_pick("s_arm", "s_all"), F.lit(0.0)), 4).alias("std_precision"))
 
 
 def _ndcg(gains: Column) -> Column:
@@ -233,13 +232,13 @@ def online_ndcg_at_k(spark: SparkSession, ab_log: DataFrame, responses: DataFram
         F.collect_list(F.struct(F.col("position").cast("double").alias("position"),
                                 F.col("g_all").alias("gain"))).alias("gl"))
     per_list = per_list.select("model", _ndcg(F.col("ga")).alias("n_arm"), _ndcg(F.col("gl")).alias("n_all"))
-    per_arm = per_list.groupBy(F.col("model").alias("arm")).agg(
-        F.count(F.lit(1)).alias("lists"), F.avg("n_arm").alias("mean_ndcg"),
-        F.stddev_pop("n_arm").alias("std_ndcg"))
-    overall = per_list.agg(F.count(F.lit(1)).alias("lists"), F.avg("n_all").alias("mean_ndcg"),
-                           F.stddev_pop("n_all").alias("std_ndcg"))
-    rows = _arm_rows(spark, per_arm, overall, {"lists": 0, "mean_ndcg": 0.0, "std_ndcg": 0.0})
-    return rows.select("arm", F.col("lists").cast("long"), "mean_ndcg", "std_ndcg")
+    rows = per_arm_and_total(per_list, "model", [
+        F.count(F.lit(1)).alias("lists"),
+        F.avg("n_arm").alias("m_arm"), F.stddev_pop("n_arm").alias("s_arm"),
+        F.avg("n_all").alias("m_all"), F.stddev_pop("n_all").alias("s_all")], [*ARMS, "all"])
+    return rows.select("arm", F.coalesce("lists", F.lit(0)).cast("long").alias("lists"),
+                       F.coalesce(_pick("m_arm", "m_all"), F.lit(0.0)).alias("mean_ndcg"),
+                       F.coalesce(_pick("s_arm", "s_all"), F.lit(0.0)).alias("std_ndcg"))
 
 
 def precision_t_test(ab_log: DataFrame, responses: DataFrame, k: int = 10) -> DataFrame:
@@ -286,10 +285,9 @@ def wtr_by_arm(spark: SparkSession, impressions: DataFrame, viewings: DataFrame,
     flagged = joined.select("model", watched.alias("w"), in_window.alias("iw"), "duration")
     aggs = [F.count(F.lit(1)).alias("impressions"), F.count_if("w").alias("watched"),
             F.count_if("iw").alias("in_window"), F.avg(F.when(F.col("iw"), F.col("duration"))).alias("mean_minutes")]
-    per_arm = flagged.groupBy(F.col("model").alias("arm")).agg(*aggs)
-    overall = flagged.agg(*aggs)
-    rows = _arm_rows(spark, per_arm, overall, {"impressions": 0, "watched": 0, "in_window": 0,
-                                                "mean_minutes": None})
+    rows = per_arm_and_total(flagged, "model", aggs, [*ARMS, "all"])
+    rows = rows.select("arm", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("impressions", "watched", "in_window")],
+                       "mean_minutes")
 
     def pct(c: str) -> Column:
         return F.when(F.col("impressions") > 0, 100.0 * F.col(c) / F.col("impressions")).otherwise(0.0)
@@ -324,9 +322,8 @@ def feedback_by_arm(spark: SparkSession, ab_log: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"),
             F.avg("rating").alias("mean_rating"),
             F.avg(F.when(F.col("rating") >= 4, 1.0).otherwise(0.0)).alias("high_share")]
-    per_arm = fb.groupBy(F.col("model").alias("arm")).agg(*aggs)
-    overall = fb.agg(*aggs)
-    rows = _arm_rows(spark, per_arm, overall, {"ratings": 0, "users": 0, "mean_rating": None,
-                                                "high_share": None})
+    rows = per_arm_and_total(fb, "model", aggs, [*ARMS, "all"])
+    rows = rows.select("arm", F.coalesce("ratings", F.lit(0)).alias("ratings"),
+                       F.coalesce("users", F.lit(0)).alias("users"), "mean_rating", "high_share")
     return rows.select("arm", F.col("ratings").cast("long"), F.col("users").cast("long"),
                        F.col("mean_rating").cast("double"), F.col("high_share").cast("double"))

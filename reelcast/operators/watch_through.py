@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.arms import arm_of
 from reelcast.functions.times import seconds_between, within_days_after
+from reelcast.operators.common import per_arm_and_total
 from reelcast.operators.events import plausible_time, watch_summary
 
 ARMS = ("A", "B")
@@ -30,21 +31,9 @@ def attribute_impressions(impressions: DataFrame, summary: DataFrame,
     )
 
 
-def rate_rows(spark: SparkSession, counts: DataFrame, group_col: str, labels: tuple[str, ...],
-              total_label: str = "all") -> DataFrame:
-    """Per-label impressions/watched plus an overall row; rate in percent.
-
-    ``counts`` holds (group_col, impressions, watched) already aggregated, so
-    the overall row and the label spine are tiny local operations.
-    """
-    spine = spark.createDataFrame([(x,) for x in (*labels, total_label)], [group_col])
-    per = counts.where(F.col(group_col).isin(*labels))
-    total = counts.agg(F.sum("impressions").alias("impressions"),
-                       F.sum("watched").alias("watched")).select(
-        F.lit(total_label).alias(group_col), "impressions", "watched")
-    rows = per.unionByName(total)
-    out = spine.join(rows, group_col, "left").select(
-        group_col,
+def rate_from_counts(rows: DataFrame, group_col: str) -> DataFrame:
+    out = rows.select(
+        F.col("arm").alias(group_col),
         F.coalesce(F.col("impressions"), F.lit(0)).cast("long").alias("impressions"),
         F.coalesce(F.col("watched"), F.lit(0)).cast("long").alias("watched"),
     )
@@ -56,12 +45,14 @@ def rate_rows(spark: SparkSession, counts: DataFrame, group_col: str, labels: tu
 
 def watch_through_by_arm(spark: SparkSession, impressions: DataFrame, watches: DataFrame,
                          min_minutes: int = 20, window_days: int = 7) -> DataFrame:
+    """Impressions and watched-through impressions per arm and overall."""
     imps = impressions.where(plausible_time(F.col("ts")))
     attributed = attribute_impressions(imps, watch_summary(watches, min_minutes), window_days)
-    counts = (attributed.groupBy(arm_of(F.col("user_id")).alias("arm"))
-              .agg(F.count(F.lit(1)).alias("impressions"),
-                   F.count_if(F.col("watched_through")).alias("watched")))
-    return rate_rows(spark, counts, "arm", ARMS)
+    rows = per_arm_and_total(attributed, arm_of(F.col("user_id")),
+                             [F.count(F.lit(1)).alias("impressions"),
+                              F.count_if(F.col("watched_through")).alias("watched")],
+                             [*ARMS, "all"])
+    return rate_from_counts(rows, "arm")
 
 
 def attribution_rows(impressions: DataFrame, watches: DataFrame, min_minutes: int = 20,
