@@ -63,3 +63,22 @@ def test_hybrid_lists_exclude_seen(spark, data_root):
     assert lists.join(train, ["user_id", "movie_id"], "left_semi").count() == 0
     assert lists.groupBy("user_id").agg(F.max("rank").alias("k"), F.count("*").alias("n")) \
         .where(F.col("k") != F.col("n")).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job", [
+    ("VALIDATE_USER_DOCS_SQL", layers.validate_user_docs),
+    ("USER_DIMENSION_SQL", layers.user_dimension),
+    ("COMMON_ISSUES_SQL", layers.common_issues),
+    ("TEMPORAL_SPLIT_SQL", modeling.temporal_split),
+    ("INDEX_MAPPINGS_SQL", modeling.index_mappings),
+    ("GLOBAL_BIAS_STATS_SQL", modeling.global_bias_stats),
+    ("POPULAR_MOVIES_SQL", modeling.popular_movies),
+    ("SVD_PREDICT_RATINGS_SQL", modeling.svd_predict_ratings),
+    ("SVD_TOP_N_SQL", modeling.svd_top_n),
+    ("COLD_START_LISTS_SQL", modeling.cold_start_lists),
+])
+def test_models_against_reference_sql(spark, data_root, scale, name, job):
+    from reelcast.plans import layers_sql
+    d = f"{data_root}/{scale}"
+    assert_same(job(spark, d), duck(d), getattr(layers_sql, name))
