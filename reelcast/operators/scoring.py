@@ -2,11 +2,11 @@
 
 Pair predictions (a known list of (user, movie) rows) are joins and one
 native expression. All-item ranking scores every candidate movie for every
-user without materialising the user x movie product as rows: users and
-movies are hashed into blocks, each (user block, movie block) pair meets in
-one grouped pandas task, scores are a dense matrix product there, and only
-each user's best ``n`` of that movie block leave the task. A final top-n per
-user merges the blocks (at most blocks x n rows per user).
+user without materialising the user x movie product as rows: scores are
+dense matrix products over bounded chunks of users inside pandas tasks, and
+only each user's best ``n`` leave the task. A catalogue of bounded size is
+broadcast; a larger one is cut into movie blocks that meet user blocks in a
+grouped table, merged by a final top-n per user (at most blocks x n rows).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,6 +106,12 @@ OUT_SCHEMA = T.StructType([
 
 
 def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, use_content: bool):
+    def chunked(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        # bound the dense score matrix: at most USERS_PER_BLOCK users at a time
+        parts = [score(users.iloc[i:i + USERS_PER_BLOCK].reset_index(drop=True), items)
+                 for i in range(0, len(users), USERS_PER_BLOCK)]
+        return pd.concat(parts, ignore_index=True) if parts else _frame([], [], [])
+
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return _frame([], [], [])
@@ -154,7 +160,7 @@ def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, u
             out_m.extend(item_ids[keep].tolist())
             out_s.extend(row[keep].tolist())
         return _frame(out_u, out_m, out_s)
-    return score
+    return chunked
 
 
 def _frame(users: list, movies: list, scores: list) -> pd.DataFrame:
@@ -175,6 +181,9 @@ def _block_rows(df: DataFrame, kind: str, id_col: str, content: bool, x1: str, x
     return df.select("ub", "ib", *cols)
 
 
+MAX_BROADCAST_ITEMS = 100_000
+
+
 def top_n_all_items(users: DataFrame, items: DataFrame, mu: float, n: int = 20,
                     content_weight: float = 0.0, pop_penalty: float = 0.0,
                     use_content: bool = False) -> DataFrame:
@@ -182,13 +191,37 @@ def top_n_all_items(users: DataFrame, items: DataFrame, mu: float, n: int = 20,
 
     users: user_id, bias, factors[, genre_vector, quality, user_popularity][, seen]
     items: movie_id, bias, factors[, genre_vector, vote_average, popularity]
-    Ties are broken by movie_id ascending. Users and movies travel in one
-    grouped table keyed by (user block, movie block).
+    Ties are broken by movie_id ascending.
+
+    A catalogue of at most ``MAX_BROADCAST_ITEMS`` movies (checked by count)
+    is broadcast and users are scored where they lie, in Arrow batches, with
+    no shuffle of the users. A larger catalogue is split into movie blocks;
+    users and movies then travel in one grouped table keyed by (user block,
+    movie block), and a top-n per user merges the blocks.
     """
-    n_users = users.count()
     n_items = items.count()
-    if n_users == 0 or n_items == 0:
-        spark = users.sparkSession
+    spark = users.sparkSession
+    if n_items == 0:
+        return spark.createDataFrame([], "user_id string, rank int, movie_id string, score double")
+    fn = _block_top_n(n, float(mu), float(content_weight), float(pop_penalty), use_content)
+    if n_items <= MAX_BROADCAST_ITEMS:
+        cols = ["movie_id", "bias", "factors"] + (["genre_vector", "vote_average", "popularity"] if use_content else [])
+        catalogue = spark.sparkContext.broadcast(items.select(*cols).toPandas())
+        user_cols = ["user_id", "bias", "factors"] + (
+            ["genre_vector", "quality", "user_popularity"] if use_content else []) + (
+            ["seen"] if "seen" in users.columns else [])
+
+        def score_batches(batches):
+            its = catalogue.value
+            for pdf in batches:
+                yield fn(pdf.reset_index(drop=True), its)
+
+        cands = users.select(*user_cols).mapInPandas(score_batches, OUT_SCHEMA)
+        w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+        # candidates already hold each user's top n in one batch; the window only numbers them
+        return cands.select("user_id", F.row_number().over(w).cast("int").alias("rank"), "movie_id", "score")
+    n_users = users.count()
+    if n_users == 0:
         return spark.createDataFrame([], "user_id string, rank int, movie_id string, score double")
     ub = max(1, math.ceil(n_users / USERS_PER_BLOCK))
     ib = max(1, math.ceil(n_items / ITEMS_PER_BLOCK))
@@ -198,7 +231,6 @@ def top_n_all_items(users: DataFrame, items: DataFrame, mu: float, n: int = 20,
          .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(ub - 1)))))
     rows = (_block_rows(u, "u", "user_id", use_content, "quality", "user_popularity")
             .unionByName(_block_rows(i, "i", "movie_id", use_content, "vote_average", "popularity")))
-    fn = _block_top_n(n, float(mu), float(content_weight), float(pop_penalty), use_content)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         us = pdf[pdf["kind"] == "u"].rename(columns={"id": "user_id", "x1": "quality", "x2": "user_popularity"})
