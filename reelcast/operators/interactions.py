@@ -109,7 +109,7 @@ def silver_interactions(events: DataFrame, min_user: int = 2, min_item: int = 2,
     ``materialize`` stores the per-pair aggregate (by default in the shared
     checkpoint folder) before the filters read it.
     """
-    merged = merge_watch_ratings(events, materialize)
+    merged = clean_types(merge_watch_ratings(events, materialize)).select(*SILVER_COLUMNS)
     require_columns(merged, "user_id", "movie_id")
     return merged, sparse_filter_sequential(merged, min_user, min_item).select(*SILVER_COLUMNS)
 
@@ -175,3 +175,15 @@ def ratings_from_interactions(minutes: DataFrame, latest: DataFrame, movies: Dat
     rated = joined.select("user_id", "movie_id", chosen.cast("int").alias("rating")).where(
         F.col("rating").isNotNull())
     return smart_filter(rated, min_interactions)
+
+
+def clean_types(df: DataFrame, min_rating: int = 1, max_rating: int = 5) -> DataFrame:
+    """Drop rows without ids, ids as text, minutes default 0, rating coerced
+    to a whole number in [min_rating, max_rating] (missing -> min_rating)."""
+    rating = F.coalesce(F.col("rating").try_cast("double"), F.lit(float(min_rating)))
+    rating = F.least(F.greatest(rating, F.lit(float(min_rating))), F.lit(float(max_rating)))
+    return (df.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+            .withColumn("user_id", F.col("user_id").cast("string"))
+            .withColumn("movie_id", F.col("movie_id").cast("string"))
+            .withColumn("watch_minutes", F.coalesce(F.col("watch_minutes"), F.lit(0)).cast("long"))
+            .withColumn("rating", F.floor(rating).cast("int")))

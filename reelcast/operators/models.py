@@ -151,7 +151,7 @@ class HybridConfig:
     regularization: float = 0.005   # L2 weight on the biases
     als_reg: float = 1.0            # ALS regParam (scaled by counts); factors are shrunk hard
     content_weight: float = 0.25
-    rounds: int = 3
+    rounds: int = 2
     als_iterations: int = 5
     validation_size: float = 0.2
     seed: int = 42

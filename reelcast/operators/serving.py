@@ -144,3 +144,35 @@ def refresh_movie_cache(cache: DataFrame, seen_ids: DataFrame, source: DataFrame
     fetched = source.join(missing, "movie_id", "left_semi").select("movie_id", "fetched_at", "doc")
     checks = validate_movie_docs(fetched).select(F.col("entity_id").alias("movie_id"), "is_valid", "errors")
     return fetched.join(checks, "movie_id", "left")
+
+
+def experiment_records(served: DataFrame, arm_col: str = "arm", n_logged: int = 10) -> DataFrame:
+    """Experiment-log records from served lists: the first ``n_logged`` ids,
+    the full list length, latency to two decimals, success when non-empty.
+
+    ``served`` holds ts, user_id, the serving arm, requested size ``n``, the
+    ranked ``items`` (array of ids), latency_ms and an optional error text.
+    """
+    size = F.coalesce(F.size("items"), F.lit(0))
+    return served.select(
+        F.col("ts").alias("timestamp"), F.lit(None).cast("string").alias("event_type"), "user_id",
+        F.col(arm_col).alias("model"), F.col("n").cast("int").alias("n_requested"),
+        size.cast("int").alias("n_returned"),
+        F.round(F.col("latency_ms").cast("double"), 2).alias("response_time_ms"),
+        ((size > 0) & F.col("error").isNull()).alias("success"),
+        F.slice(F.coalesce("items", F.array().cast("array<string>")), 1, n_logged).alias("recommendations"),
+        "error", F.lit(None).cast("string").alias("movie_id"), F.lit(None).cast("double").alias("rating"))
+
+
+def impression_records(experiment_log: DataFrame) -> DataFrame:
+    """One impression per logged recommendation with its position and a
+    session id derived from the list record (stable across reruns)."""
+    lists = experiment_log.where(F.col("event_type").isNull() & (F.coalesce(F.size("recommendations"), F.lit(0)) > 0))
+    session = F.substring(F.sha2(F.concat_ws("|", F.col("timestamp").cast("string"), "user_id",
+                                             F.coalesce("model", F.lit("")),
+                                             F.array_join("recommendations", ",")), 256), 1, 32)
+    return lists.select("timestamp", F.lit("impression").alias("event_type"), "user_id", "model",
+                        session.alias("session_id"),
+                        F.posexplode("recommendations").alias("p", "movie_id")).select(
+        "timestamp", "event_type", "user_id", "movie_id", "model",
+        (F.col("p") + 1).cast("int").alias("position"), "session_id")
