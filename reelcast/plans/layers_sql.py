@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for document, split, feature and drift jobs."""
 
-from reelcast.plans.stream_events_sql import CLASSIFIED_LINES_SQL, SILVER_CTE
+from reelcast.plans.stream_events_sql import CLASSIFIED_LINES_SQL, MOVIES_CTE, SILVER_CTE
 
 _UNUM = ("CASE WHEN json_type(j, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN (j->>'$.{f}')::DOUBLE "
          "WHEN json_type(j, '$.{f}') = 'VARCHAR' THEN TRY_CAST(j->>'$.{f}' AS DOUBLE) END")
@@ -161,3 +161,74 @@ SELECT user_id, rank::INTEGER AS rank, movie_id FROM (
     CASE WHEN k <= 20 THEN prank ELSE row_number() OVER (PARTITION BY user_id ORDER BY h) END AS rank FROM drawn)
 WHERE rank <= 20
 """
+
+CONTENT_CTE = MOVIES_CTE + """
+, gold_train AS (
+  SELECT t.user_id, t.movie_id, t.rating, m.genres, m.vote_average, m.popularity
+  FROM train t LEFT JOIN movies m USING (movie_id))
+, gsum AS (
+  SELECT user_id, g AS genre, sum(greatest(coalesce(rating, 3), 3)) AS s
+  FROM (SELECT user_id, rating, unnest(genres) AS g FROM gold_train) GROUP BY 1, 2)
+, gw AS (SELECT user_id, genre, s / sum(s) OVER (PARTITION BY user_id) AS weight FROM gsum)
+, prof AS (
+  SELECT user_id, genre, weight FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY weight DESC, genre) AS rk FROM gw) WHERE rk <= 10)
+, taste AS (
+  SELECT user_id,
+    avg(vote_average) FILTER (WHERE vote_average > 0 AND NOT isnan(vote_average)) AS q,
+    avg(popularity) FILTER (WHERE popularity > 0 AND NOT isnan(popularity)) AS p
+  FROM gold_train GROUP BY 1)
+, gpart AS (
+  SELECT t.user_id, t.movie_id, sum(coalesce(pr.weight, 0)) AS gs
+  FROM test t JOIN movies m USING (movie_id) CROSS JOIN unnest(m.genres) AS u(g)
+  LEFT JOIN prof pr ON pr.user_id = t.user_id AND pr.genre = u.g
+  GROUP BY 1, 2)
+, content AS (
+  SELECT t.user_id, t.movie_id, t.rating,
+    CASE WHEN m.movie_id IS NULL THEN 0.0 ELSE
+      2 * coalesce(gp.gs, 0)
+      + CASE WHEN ta.q IS NOT NULL AND m.vote_average > 0 AND NOT isnan(m.vote_average)
+             THEN 0.5 * greatest(0, 1 - abs(m.vote_average - ta.q) / 5) ELSE 0 END
+      + CASE WHEN ta.p IS NOT NULL AND m.popularity > 0 AND NOT isnan(m.popularity)
+             THEN 0.3 * greatest(0, 1 - abs(ln(1 + m.popularity) - ln(1 + ta.p)) / 5) ELSE 0 END
+    END AS score
+  FROM test t LEFT JOIN movies m USING (movie_id) LEFT JOIN gpart gp USING (user_id, movie_id)
+  LEFT JOIN taste ta USING (user_id))
+"""
+
+CONTENT_SCORES_SQL = CLASSIFIED_LINES_SQL + SPLIT_CTE + CONTENT_CTE + """
+SELECT user_id, movie_id, score FROM content
+"""
+
+HYBRID_PREDICT_RATINGS_SQL = CLASSIFIED_LINES_SQL + STAND_IN_CTE + CONTENT_CTE + """
+SELECT c.user_id, c.movie_id, c.rating,
+  CASE WHEN ub.bu IS NULL OR ib.bi IS NULL THEN mu.mu
+       ELSE least(greatest(mu.mu + ub.bu + ib.bi + list_dot_product(ub.pu, ib.qi) + 0.25 * c.score, 1), 5)
+  END AS prediction
+FROM content c CROSS JOIN mu LEFT JOIN ub USING (user_id) LEFT JOIN ib USING (movie_id)
+"""
+
+HYBRID_TOP_N_SQL = CLASSIFIED_LINES_SQL + STAND_IN_CTE + CONTENT_CTE + """
+, users AS (SELECT DISTINCT user_id FROM test WHERE user_id IN (SELECT user_id FROM train))
+, cand AS (
+  SELECT u.user_id, ib.movie_id FROM users u CROSS JOIN ib
+  WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = u.user_id AND t.movie_id = ib.movie_id))
+, cg AS (
+  SELECT c.user_id, c.movie_id, sum(coalesce(pr.weight, 0)) AS gs
+  FROM cand c JOIN movies m USING (movie_id) CROSS JOIN unnest(m.genres) AS u(g)
+  LEFT JOIN prof pr ON pr.user_id = c.user_id AND pr.genre = u.g GROUP BY 1, 2)
+, scored AS (
+  SELECT c.user_id, c.movie_id,
+    mu.mu + ub.bu + ib.bi + list_dot_product(ub.pu, ib.qi) + 0.25 * (
+      2 * coalesce(cg.gs, 0)
+      + CASE WHEN m.vote_average > 0 AND NOT isnan(m.vote_average)
+             THEN 0.5 * greatest(0, 1 - abs(m.vote_average - coalesce(ta.q, 5.0)) / 5) ELSE 0 END
+      + CASE WHEN m.popularity > 0 AND NOT isnan(m.popularity)
+             THEN 0.3 * greatest(0, 1 - abs(ln(1 + m.popularity) - ln(1 + coalesce(ta.p, 1.0))) / 5) ELSE 0 END)
+    - 0.2 * ln(1 + greatest(coalesce(m.popularity, 0), 0)) AS score
+  FROM cand c CROSS JOIN mu JOIN ub USING (user_id) JOIN ib USING (movie_id)
+  LEFT JOIN movies m USING (movie_id) LEFT JOIN cg USING (user_id, movie_id) LEFT JOIN taste ta USING (user_id))
+SELECT user_id, rank::INTEGER AS rank, movie_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM scored)
+WHERE rank <= 20
+"""

@@ -77,6 +77,9 @@ def test_hybrid_lists_exclude_seen(spark, data_root):
     ("SVD_PREDICT_RATINGS_SQL", modeling.svd_predict_ratings),
     ("SVD_TOP_N_SQL", modeling.svd_top_n),
     ("COLD_START_LISTS_SQL", modeling.cold_start_lists),
+    ("CONTENT_SCORES_SQL", modeling.content_scores),
+    ("HYBRID_PREDICT_RATINGS_SQL", modeling.hybrid_predict_ratings),
+    ("HYBRID_TOP_N_SQL", modeling.hybrid_top_n),
 ])
 def test_models_against_reference_sql(spark, data_root, scale, name, job):
     from reelcast.plans import layers_sql
