@@ -232,3 +232,77 @@ SELECT user_id, rank::INTEGER AS rank, movie_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM scored)
 WHERE rank <= 20
 """
+
+_GOLD = """
+, gold AS (SELECT s.user_id, s.movie_id, s.rating, m.genres, m.vote_average, m.popularity
+           FROM silver s LEFT JOIN movies m USING (movie_id))
+"""
+
+GENRE_PROFILES_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + MOVIES_CTE + _GOLD + """
+, gs AS (
+  SELECT user_id, g AS genre, sum(greatest(coalesce(rating, 3), 3)) AS s
+  FROM (SELECT user_id, rating, unnest(genres) AS g FROM gold) GROUP BY 1, 2)
+SELECT user_id, genre, weight, rank::INTEGER AS rank FROM (
+  SELECT user_id, genre, weight, row_number() OVER (PARTITION BY user_id ORDER BY weight DESC, genre) AS rank
+  FROM (SELECT user_id, genre, s / sum(s) OVER (PARTITION BY user_id) AS weight FROM gs))
+WHERE rank <= 10
+"""
+
+TASTE_PROFILES_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + MOVIES_CTE + _GOLD + """
+SELECT user_id,
+  avg(vote_average) FILTER (WHERE vote_average > 0 AND NOT isnan(vote_average)) AS avg_quality,
+  avg(popularity) FILTER (WHERE popularity > 0 AND NOT isnan(popularity)) AS avg_popularity
+FROM gold GROUP BY user_id
+"""
+
+_INDEXES = """
+, umap AS (SELECT user_id, (row_number() OVER (ORDER BY f, user_id) - 1)::INTEGER AS user_idx
+           FROM (SELECT user_id, min("timestamp") AS f FROM silver GROUP BY 1))
+, imap AS (SELECT movie_id, (row_number() OVER (ORDER BY f, movie_id) - 1)::INTEGER AS item_idx
+           FROM (SELECT movie_id, min("timestamp") AS f FROM silver GROUP BY 1))
+, matrix AS (SELECT user_idx, item_idx, sum(rating)::DOUBLE AS value
+             FROM silver JOIN umap USING (user_id) JOIN imap USING (movie_id) GROUP BY 1, 2)
+"""
+
+RATING_MATRIX_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + _INDEXES + "SELECT * FROM matrix"
+
+RESIDUAL_MATRIX_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + _INDEXES + """
+, mu AS (SELECT avg(rating) AS mu FROM silver)
+, bu AS (SELECT user_idx, avg(rating) - any_value(mu) AS bu FROM silver JOIN umap USING (user_id), mu GROUP BY 1)
+, bi AS (SELECT item_idx, avg(rating) - any_value(mu) AS bi FROM silver JOIN imap USING (movie_id), mu GROUP BY 1)
+SELECT user_idx, item_idx, value - mu - bu - bi AS residual FROM matrix JOIN bu USING (user_idx)
+  JOIN bi USING (item_idx) CROSS JOIN mu
+"""
+
+USER_HISTORY_SQL = CLASSIFIED_LINES_SQL + SPLIT_CTE + "SELECT user_id, movie_id, rating FROM train"
+
+_VALID_USERS = """
+, vreq AS (
+  SELECT CASE WHEN regexp_matches(trim(raw_user_id), '^[0-9]+$') AND TRY_CAST(trim(raw_user_id) AS HUGEINT) > 0
+              AND TRY_CAST(trim(raw_user_id) AS HUGEINT) <= 9223372036854775807
+              THEN TRY_CAST(trim(raw_user_id) AS BIGINT) END AS uid,
+    CASE WHEN raw_n IS NULL THEN 20 WHEN regexp_matches(trim(raw_n), '^[+-]?[0-9]+$')
+         THEN TRY_CAST(trim(raw_n) AS INTEGER) END AS n
+  FROM rec_requests)
+, valid_users AS (SELECT DISTINCT CAST(uid AS VARCHAR) AS user_id FROM vreq
+                  WHERE uid IS NOT NULL AND n BETWEEN 1 AND 100)
+"""
+
+METADATA_POPULAR_COLD_START_SQL = CLASSIFIED_LINES_SQL + SPLIT_CTE + MOVIES_CTE + _VALID_USERS + """
+, top AS (
+  SELECT movie_id, popularity, row_number() OVER (ORDER BY popularity DESC, movie_id) AS rank FROM (
+    SELECT DISTINCT t.movie_id, coalesce(m.popularity, 0.0) AS popularity FROM train t LEFT JOIN movies m USING (movie_id)))
+SELECT v.user_id, top.rank::INTEGER AS rank, top.movie_id, top.popularity
+FROM valid_users v CROSS JOIN top
+WHERE top.rank <= 20 AND v.user_id NOT IN (SELECT user_id FROM train)
+"""
+
+POPULAR_FALLBACK_SQL = CLASSIFIED_LINES_SQL + STAND_IN_CTE + _VALID_USERS + """
+, listed AS (SELECT DISTINCT user_id FROM test WHERE user_id IN (SELECT user_id FROM train))
+, pop AS (
+  SELECT row_number() OVER (ORDER BY score DESC, movie_id) AS rank, movie_id FROM (
+    SELECT movie_id, count(*) * round_even(sum(rating)::DECIMAL(38, 10) / count(*), 2)::DOUBLE AS score
+    FROM silver GROUP BY movie_id))
+SELECT v.user_id, pop.rank::INTEGER AS rank, pop.movie_id FROM valid_users v CROSS JOIN pop
+WHERE pop.rank <= 20 AND v.user_id NOT IN (SELECT user_id FROM listed)
+"""

@@ -80,6 +80,11 @@ def test_hybrid_lists_exclude_seen(spark, data_root):
     ("CONTENT_SCORES_SQL", modeling.content_scores),
     ("HYBRID_PREDICT_RATINGS_SQL", modeling.hybrid_predict_ratings),
     ("HYBRID_TOP_N_SQL", modeling.hybrid_top_n),
+    ("GENRE_PROFILES_SQL", modeling.genre_profiles),
+    ("TASTE_PROFILES_SQL", modeling.taste_profiles),
+    ("RESIDUAL_MATRIX_SQL", modeling.residual_matrix),
+    ("METADATA_POPULAR_COLD_START_SQL", modeling.metadata_popular_cold_start),
+    ("POPULAR_FALLBACK_SQL", modeling.popular_fallback),
 ])
 def test_models_against_reference_sql(spark, data_root, scale, name, job):
     from reelcast.plans import layers_sql
