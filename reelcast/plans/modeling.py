@@ -301,18 +301,16 @@ def precision_recall(test: DataFrame, lists: DataFrame, ks=K_VALUES) -> DataFram
     n_rel = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rel"))
     kmax = max(ks)
     listed = lists.where(F.col("rank") <= kmax).select("user_id", "movie_id", "rank")
-    hits = listed.join(relevant, ["user_id", "movie_id"], "left_semi")
-    first_rank = hits.groupBy("user_id", "movie_id").agg(F.min("rank").alias("r"))
+    hit_rows = listed.join(relevant, ["user_id", "movie_id"], "left_semi")
+    first_rank = hit_rows.groupBy("user_id", "movie_id").agg(F.min("rank").alias("r"))
     per_user = n_rel.join(first_rank, "user_id", "left")
-    rows = []
-    for k in ks:
-        rows.append(per_user.groupBy("user_id", "n_rel").agg(
-            F.count_if(F.col("r") <= k).alias("hits")).select(
-            F.lit(k).alias("k"), "user_id", (F.col("hits") / F.lit(float(k))).alias("p"),
-            (F.col("hits") / F.col("n_rel")).alias("rc")))
-    allk = rows[0]
-    for r in rows[1:]:
-        allk = allk.unionByName(r)
+    # hits at every k in one aggregation, then one row per (k, user)
+    hits = per_user.groupBy("user_id", "n_rel").agg(
+        *[F.count_if(F.col("r") <= k).alias(f"h{k}") for k in ks])
+    allk = hits.select("user_id", "n_rel", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"h{k}").alias("hits")) for k in ks])).alias("x"))
+    allk = allk.select(F.col("x.k").alias("k"), "user_id", (F.col("x.hits") / F.col("x.k")).alias("p"),
+                       (F.col("x.hits") / F.col("n_rel")).alias("rc"))
     agg = allk.groupBy("k").agg(F.count(F.lit(1)).alias("users"), F.avg("p").alias("precision"),
                                 F.avg("rc").alias("recall"))
     spine = test.sparkSession.createDataFrame([(k,) for k in ks], "k int")

@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A union of identically partitioned inputs may otherwise zip partitions
+    # whose counts adaptive execution has coalesced differently.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
