@@ -276,12 +276,15 @@ def route_by_arm(spark: SparkSession, data_dir: str, available: tuple[str, ...]
         lists["B"] = hybrid_top_n_for(model, users, movies(spark, data_dir))
     arms = users.select("user_id", arm_of(F.col("user_id")).alias("arm"))
     other = {"A": "B", "B": "A"}
-    parts = []
-    for arm in ("A", "B"):
-        served_by = arm if arm in lists else other[arm]
-        chosen = arms.where(F.col("arm") == arm).join(lists[served_by], "user_id")
-        parts.append(chosen.select("user_id", "arm", F.lit(served_by).alias("served_by"), "rank", "movie_id"))
-    return parts[0].unionByName(parts[1])
+    served_by = F.when(F.col("arm").isin(*lists), F.col("arm")).otherwise(
+        F.when(F.col("arm") == "A", F.lit(other["A"])).otherwise(F.lit(other["B"])))
+    tagged = None
+    for model_arm, df in lists.items():
+        part = df.select("user_id", F.lit(model_arm).alias("served_by"), "rank", "movie_id")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return (arms.withColumn("served_by", served_by)
+            .join(tagged, ["user_id", "served_by"])
+            .select("user_id", "arm", "served_by", "rank", "movie_id"))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -329,17 +332,20 @@ def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_rows(rmse: DataFrame, pr: DataFrame, test: DataFrame, train: DataFrame) -> DataFrame:
-    r = rmse.select(F.lit("rmse").alias("metric"), F.lit(0).alias("k"), F.col("rmse").alias("value"))
-    p = pr.select(F.lit("precision").alias("metric"), "k", F.col("precision").alias("value"))
-    c = pr.select(F.lit("recall").alias("metric"), "k", F.col("recall").alias("value"))
-    sizes = attach_scalars(test.agg(F.count(F.lit(1)).alias("n_test")),
-                           train.agg(F.count_distinct("user_id").alias("n_users"),
-                                     F.count_distinct("movie_id").alias("n_items")))
-    s = sizes.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(0).alias("k"),
-                                                   F.col(m).cast("double").alias("value"))
-                                         for m in ("n_test", "n_users", "n_items")])).alias("x")).select("x.*")
-    return r.unionByName(p).unionByName(c).unionByName(s).select(
-        "metric", F.col("k").cast("int"), F.col("value").cast("double"))
+    """(metric, k, value) rows: rmse, precision and recall per k, sizes."""
+    ranking = pr.select(F.explode(F.array(
+        F.struct(F.lit("precision").alias("metric"), F.col("k").cast("int").alias("k"),
+                 F.col("precision").cast("double").alias("value")),
+        F.struct(F.lit("recall").alias("metric"), F.col("k").cast("int").alias("k"),
+                 F.col("recall").cast("double").alias("value")))).alias("x")).select("x.*")
+    scalars = attach_scalars(attach_scalars(rmse.select("rmse"), test.agg(F.count(F.lit(1)).alias("n_test"))),
+                             train.agg(F.count_distinct("user_id").alias("n_users"),
+                                       F.count_distinct("movie_id").alias("n_items")))
+    singles = scalars.select(F.explode(F.array(
+        F.struct(F.lit("rmse").alias("metric"), F.lit(0).alias("k"), F.col("rmse").cast("double").alias("value")),
+        *[F.struct(F.lit(m).alias("metric"), F.lit(0).alias("k"), F.col(m).cast("double").alias("value"))
+          for m in ("n_test", "n_users", "n_items")])).alias("x")).select("x.*")
+    return singles.unionByName(ranking)
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
