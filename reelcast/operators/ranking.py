@@ -73,3 +73,18 @@ def dense_index(ids: DataFrame, id_col: str, order_cols: list[Column | str], idx
     """Dense 0-based integer index of distinct ids in the given order."""
     return global_rank(ids, order_cols, "_r").select(
         *[c for c in ids.columns], F.col("_r").cast("int").alias(idx_col))
+
+
+def exact_median(values: DataFrame, col: str) -> DataFrame:
+    """One row: the exact median of ``col`` (mean of the two middle values
+    when the count is even; null without values).
+
+    Built on the distributed rank, so no task has to hold every distinct
+    value, as an in-memory percentile buffer would for continuous data.
+    """
+    present = values.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    ranked = global_rank(present, ["_v"], "_r")
+    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    lo, hi = F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
+    middle = attach_scalars(ranked, n).where((F.col("_r") == lo) | (F.col("_r") == hi))
+    return middle.agg(F.avg("_v").alias("median"))

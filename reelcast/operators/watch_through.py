@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.arms import arm_of
 from reelcast.functions.times import seconds_between, within_days_after
-from reelcast.operators.common import per_arm_and_total
+from reelcast.operators.common import attach_scalars, per_arm_and_total
+from reelcast.operators.ranking import exact_median
 from reelcast.operators.events import plausible_time, watch_summary
 
 ARMS = ("A", "B")
@@ -62,19 +63,25 @@ def attribution_rows(impressions: DataFrame, watches: DataFrame, min_minutes: in
 
 
 def watch_through_insights(attributed: DataFrame) -> DataFrame:
-    """Users, movies, impressions per user; minutes and median delay of credits."""
+    """Users, movies, impressions per user; minutes and median delay of credits.
+
+    The median delay is exact and computed with a distributed rank, since
+    delays are continuous and could not be buffered per distinct value.
+    """
     credited = F.col("watched_through")
-    return attributed.agg(
+    summary = attributed.agg(
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("movie_id").alias("movies"),
         F.count(F.lit(1)).alias("_impressions"),
         F.avg(F.when(credited, F.col("minutes"))).alias("mean_minutes"),
-        F.median(F.when(credited, F.col("delay_s") / 3600.0)).alias("median_delay_h"),
-    ).select(
+    )
+    delays = attributed.where(credited).select((F.col("delay_s") / 3600.0).alias("delay_h"))
+    median = exact_median(delays, "delay_h")
+    return attach_scalars(summary, median).select(
         "users", "movies",
         F.when(F.col("users") > 0, F.col("_impressions") / F.col("users")).alias("impressions_per_user"),
         F.col("mean_minutes").cast("double").alias("mean_minutes"),
-        F.col("median_delay_h").cast("double").alias("median_delay_h"),
+        F.col("median").cast("double").alias("median_delay_h"),
     )
 
 

@@ -73,3 +73,10 @@ def test_pool_lists(spark):
         [("a", k, f"m{k}") for k in range(1, 6)]
     drawn = scoring.pool_lists(users, pool, n=3).collect()
     assert len(drawn) == 6 and len({(r["user_id"], r["movie_id"]) for r in drawn}) == 6
+
+
+@pytest.mark.parametrize("values,expected", [
+    ([3.0, 1.0, 2.0], 2.0), ([4.0, 1.0, 3.0, 2.0], 2.5), ([5.0], 5.0), ([], None), ([1.0, None, 1.0, 9.0], 1.0)])
+def test_exact_median(spark, values, expected):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert ranking.exact_median(df, "x").first()["median"] == expected
