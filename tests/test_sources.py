@@ -79,3 +79,31 @@ def test_experiment_and_impression_records(spark):
     imps = serving.impression_records(log).collect()
     assert len(imps) == 10 and sorted(r["position"] for r in imps) == list(range(1, 11))
     assert len({r["session_id"] for r in imps}) == 1
+
+
+def test_fingerprint_follows_the_files(spark, folder):
+    from reelcast.sources.sinks import derived_table, input_fingerprint
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{folder}/t1")
+    first = input_fingerprint(spark, [f"{folder}/t1"])
+    assert input_fingerprint(spark, [f"{folder}/t1"]) == first
+    spark.createDataFrame([(2,)], "x int").write.mode("append").parquet(f"{folder}/t1")
+    assert input_fingerprint(spark, [f"{folder}/t1"]) != first
+    built = []
+
+    def build():
+        built.append(1)
+        return spark.createDataFrame([(7,)], "y int")
+
+    assert derived_table(spark, f"{folder}/d", build).first()["y"] == 7
+    assert derived_table(spark, f"{folder}/d", build).first()["y"] == 7
+    assert len(built) == 1
+
+
+def test_per_arm_and_total_single_pass(spark):
+    from pyspark.sql import functions as F
+
+    from reelcast.operators.common import per_arm_and_total
+    df = spark.createDataFrame([("A", 1), ("A", 2), ("B", 5), (None, 7)], "arm string, v int")
+    rows = per_arm_and_total(df, "arm", [F.count(F.lit(1)).alias("n"), F.sum("v").alias("s")], ["A", "B", "C", "all"])
+    got = {r["arm"]: (r["n"], r["s"]) for r in rows.collect()}
+    assert got == {"A": (2, 3), "B": (1, 5), "C": (None, None), "all": (4, 15)}
