@@ -83,7 +83,10 @@ def exact_median(values: DataFrame, col: str) -> DataFrame:
     value, as an in-memory percentile buffer would for continuous data.
     """
     present = values.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_rank(present, ["_v"], "_r")
+    # a row id breaks ties, so a value repeated very often still spreads over
+    # several sorted partitions; the median does not depend on that order
+    present = present.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = global_rank(present, ["_v", "_tie"], "_r")
     n = ranked.agg(F.count(F.lit(1)).alias("_n"))
     lo, hi = F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
     middle = attach_scalars(ranked, n).where((F.col("_r") == lo) | (F.col("_r") == hi))
