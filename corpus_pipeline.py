@@ -9,7 +9,11 @@ from reelcast.llm.jobs import table
 from reelcast.session import cut_lineage
 
 STAGES = [
+    ("toxicity", stages.drop_toxic),
     ("near documents", stages.drop_near_documents),
+    ("benchmark passages", stages.drop_contaminated),
+    ("source mixture", stages.mix_to_weights),
+    ("shards", stages.place_in_shards),
 ]
 
 

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelcast.llm.decontaminate import benchmark_hits, is_contaminated
+from reelcast.llm.mixing import mix_sources
 from reelcast.llm.near_documents import near_documents
+from reelcast.llm.sharding import shard_documents
+from reelcast.llm.top_k import top_k
+from reelcast.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+
+# Toxicity is learned from at most this many labelled documents, half of them toxic.
+LABELLED_ROWS = 12_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +23,52 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_documents(table(spark, data_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the source mixture takes."""
+    return mix_sources(table(spark, data_dir, "documents")).taken().drop("source")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, for 40 shards of nearly equal bytes."""
+    return shard_documents(table(spark, data_dir, "documents"), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _remainder() -> Column:
+    """Documents are held out by the remainder of their id's checksum."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+
+
+def toxicity_lexicon(spark: SparkSession, documents: DataFrame, data_dir: str) -> Lexicon:
+    """Lexicon learned from the labelled documents that are not held out."""
+    labels = table(spark, data_dir, "labels").where(_remainder() != 0).where("toxic in (0, 1)").select("doc_id", "toxic")
+    chosen = [labels.where(F.col("toxic") == k).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS // 2)
+              for k in (0, 1)]
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    return learn_lexicon(rows, LABELLED_ROWS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, with a fifth of the labels held out."""
+    documents = table(spark, data_dir, "documents")
+    scores = score_toxicity(documents, toxicity_lexicon(spark, documents, data_dir))
+    return scores.select("doc_id", (_remainder() == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of benchmark items, and of which."""
+    hits = benchmark_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return hits.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

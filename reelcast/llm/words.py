@@ -31,7 +31,7 @@ def byte_class(separators: bytes) -> np.ndarray:
 # Words end at ASCII white space only.
 SPACED = byte_class(bytes([0x20, *range(0x09, 0x0E)]))
 # Words are runs of letters, digits and non-ASCII characters.
-ALPHANUMERIC = byte_class(bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
+ALPHANUMERIC = byte_class(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -133,3 +133,20 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray
             yield windows(words.hashes[start:end], end - start)
         else:
             yield np.zeros(0, dtype=np.uint64)
+
+
+def count_words(column: pa.Array, is_word: np.ndarray = SPACED) -> np.ndarray:
+    """Number of words of each text."""
+    data, offsets = text_buffers(column)
+    out, first = np.zeros(len(column), dtype=np.int64), 0
+    while first < len(column):
+        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = min(max(last, first + 1), len(column))
+        edges = offsets[first: last + 1] - offsets[first]
+        inside = np.r_[False, is_word[data[offsets[first]: offsets[last]]]]
+        begins = inside[1:] & ~inside[:-1]
+        inner = edges[(edges > 0) & (edges < len(begins))]
+        begins[inner] = inside[1:][inner]
+        out[first:last] = np.diff(np.searchsorted(np.flatnonzero(begins), edges))
+        first = last
+    return out
