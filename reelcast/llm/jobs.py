@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.decontaminate import benchmark_hits, is_contaminated
+from reelcast.llm.license_texts import LICENSE_TEXTS
+from reelcast.llm.licenses import license_matches
+from reelcast.llm.lines import repeated_lines
 from reelcast.llm.mixing import mix_sources
 from reelcast.llm.near_documents import near_documents
 from reelcast.llm.sharding import shard_documents
@@ -72,3 +75,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of all documents to keep so that near-duplicate lines stay once."""
+    return repeated_lines(table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licence texts and notices in all documents."""
+    known = spark.createDataFrame(LICENSE_TEXTS, "license_id string, text string")
+    return license_matches(table(spark, data_dir, "documents"), known)
