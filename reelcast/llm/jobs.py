@@ -11,6 +11,7 @@ from reelcast.llm.licenses import license_matches
 from reelcast.llm.lines import repeated_lines
 from reelcast.llm.mixing import mix_sources
 from reelcast.llm.near_documents import near_documents
+from reelcast.llm.passages import shared_passages
 from reelcast.llm.sharding import shard_documents
 from reelcast.llm.top_k import top_k
 from reelcast.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
@@ -86,3 +87,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known licence texts and notices in all documents."""
     known = spark.createDataFrame(LICENSE_TEXTS, "license_id string, text string")
     return license_matches(table(spark, data_dir, "documents"), known)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, exactly or nearly."""
+    return shared_passages(table(spark, data_dir, "documents"))
