@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.decontaminate import benchmark_hits, is_contaminated
+from reelcast.llm.language_model import score_texts, train
 from reelcast.llm.license_texts import LICENSE_TEXTS
 from reelcast.llm.licenses import license_matches
 from reelcast.llm.lines import repeated_lines
@@ -92,3 +93,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, exactly or nearly."""
     return shared_passages(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the four fifths that are not held out."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder() == 1, F.lit(False))
+    model = train(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
