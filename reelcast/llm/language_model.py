@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.llm.words import Words, split_words
 from reelcast.session import cut_lineage
@@ -50,19 +51,9 @@ class Level:
     def __init__(self, shift: int, parts: dict[str, np.ndarray]):
         self.shift, self.parts = shift, parts
 
-    @staticmethod
-    def split(keys: np.ndarray, universe: int) -> tuple[int, np.ndarray, np.ndarray]:
-        bits = max(1, int(universe - 1).bit_length())
-        shift = min(32, max(0, bits - max(4, len(keys) // 4).bit_length()))
-        high = (keys >> np.uint64(shift)).astype(np.int64)
-        pointers = np.searchsorted(high, np.arange((universe - 1 >> shift) + 2)).astype(np.uint32 if len(keys) < 1 << 32 else np.uint64)
-        return shift, pointers, (keys & np.uint64((1 << shift) - 1)).astype(np.uint32)
-
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Number of each key, or -1: the successor of its low part within the range of its high part."""
         pointers, low = self.parts["pointers"], self.parts["low"]
-        if not len(low):
-            return np.full(len(keys), -1)
         high = (keys >> np.uint64(self.shift)).astype(np.int64)
         wanted = (keys & np.uint64((1 << self.shift) - 1)).astype(np.uint32)
         first, last = pointers[high].astype(np.int64), pointers[high + 1].astype(np.int64)
@@ -77,22 +68,56 @@ class Level:
 class Model:
     """Names and sizes of the level files; executors open them on first use in a task."""
 
-    def __init__(self, tokens: int):
-        self.tokens, self.vocabulary, self.files = tokens, 0, []
+    def __init__(self):
+        self.tokens, self.vocabulary, self.files = 0, 0, []
+        self.folder, self.counts = tempfile.mkdtemp(prefix="levels-"), None
 
-    def add_level(self, spark: SparkSession, keys: np.ndarray, universe: int, **parts: np.ndarray) -> None:
-        self.vocabulary = self.vocabulary or len(keys)
-        shift, pointers, low = Level.split(keys, universe)
-        self.files.append((f"level{len(self.files) + 1}-{uuid.uuid4().hex}", shift, []))
-        self.add_parts(spark, pointers=pointers, low=low, **parts)
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"counts": None}  # only needed while levels are added
 
-    def add_parts(self, spark: SparkSession, **parts: np.ndarray) -> None:
-        """Send more arrays of the last level to the executors."""
-        folder, (name, _, held) = tempfile.mkdtemp(prefix="levels-"), self.files[-1]
-        for part, values in parts.items():
-            np.save(path := os.path.join(folder, f"{name}-{part}.npy"), values)
-            spark.sparkContext.addFile(path)
-            held.append(part)
+    def add_level(self, rows: DataFrame, universe: int) -> None:
+        """Write the level of ``rows`` (key ranges with their counts) to files, one range at a time, and send them."""
+        n = int(rows.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
+        shift = min(32, max(0, int(universe - 1).bit_length() - max(4, n // 4).bit_length()))
+        self.files.append((f"level{len(self.files) + 1}-{uuid.uuid4().hex}", shift, []))
+        pointers = self._array("pointers", (universe - 1 >> shift) + 2, np.uint64 if n >> 32 else np.uint32)
+        low, counts = self._array("low", n + 1, np.uint32), self._array("counts", n + 1, np.uint32)
+        longer = self.counts is not None
+        share = self._array("share", n + 1, np.uint8) if longer else None
+        rest = np.ones(0) if not longer else self._array("unsent", len(self.counts), np.float32)
+        rest[:] = 1
+        at, opened = 0, 0
+        for row in rows.orderBy("slice").toLocalIterator():
+            keys, seen = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.uint32)
+            if not len(keys):
+                continue
+            high, end = (keys >> np.uint64(shift)).astype(np.int64), at + len(keys)
+            pointers[opened: high[-1] + 1] = at + np.searchsorted(high, np.arange(opened, high[-1] + 1))
+            opened = int(high[-1]) + 1
+            low[at:end], counts[at:end] = keys & np.uint64((1 << shift) - 1), seen
+            if longer:
+                context = (keys // np.uint64(self.vocabulary)).astype(np.int64)
+                share[at:end] = encode((seen - DISCOUNT) / self.counts[context])
+                first = int(context[0])
+                rest[first: context[-1] + 1] -= np.bincount(context - first, DECODED[share[at:end]])
+            at = end
+        pointers[opened:] = at
+        if longer:
+            codes = self._array("rest", len(rest), np.uint8, level=-2)
+            for k in range(0, len(rest), 1 << 20):
+                codes[k: k + (1 << 20)] = encode(np.maximum(rest[k: k + (1 << 20)], 1e-7))
+            self._send(rows.sparkSession, "rest", level=-2)
+        for part in ("pointers", "low", *(("share",) if longer else ("counts",))):
+            self._send(rows.sparkSession, part)
+        self.counts, self.vocabulary = counts, self.vocabulary or n
+
+    def _array(self, part: str, size: int, kind: type, level: int = -1) -> np.ndarray:
+        return np.lib.format.open_memmap(os.path.join(self.folder, f"{self.files[level][0]}-{part}.npy"), "w+", kind, (size,))
+
+    def _send(self, spark: SparkSession, part: str, level: int = -1) -> None:
+        name, _, held = self.files[level]
+        spark.sparkContext.addFile(os.path.join(self.folder, f"{name}-{part}.npy"))
+        held.append(part)
 
     def levels(self) -> list[Level]:
         return [Level(shift, {p: np.load(SparkFiles.get(f"{name}-{p}.npy"), mmap_mode="r") for p in parts})
@@ -168,13 +193,11 @@ def _summed(least: int):
     return add
 
 
-def _counted(texts: DataFrame, model: Model | None, universe: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """All keys in order with their counts."""
+def _counted(texts: DataFrame, model: Model | None, universe: int, least: int) -> DataFrame:
+    """Keys with their counts, in ranges of keys."""
     slices = max(16, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     schema = "slice int, keys binary, counts binary"
-    rows = cut_lineage(texts.mapInArrow(_count(model, universe, slices), schema).groupBy("slice").applyInArrow(_summed(least), schema))
-    parts = sorted((r.slice, r["keys"], r["counts"]) for r in rows.toLocalIterator())
-    return (np.frombuffer(b"".join(p[1] for p in parts), np.uint64), np.frombuffer(b"".join(p[2] for p in parts), np.uint32))
+    return cut_lineage(texts.mapInArrow(_count(model, universe, slices), schema).groupBy("slice").applyInArrow(_summed(least), schema))
 
 
 def train(texts: DataFrame, order: int = 3, least_count: int = 2) -> Model:
@@ -182,19 +205,12 @@ def train(texts: DataFrame, order: int = 3, least_count: int = 2) -> Model:
 
     A null text is an empty one. Without any text every word is unknown.
     """
-    spark, texts = texts.sparkSession, texts.select("text")
-    keys, counts = _counted(texts, None, 1 << WORD_BITS, 1)
-    model = Model(int(counts.sum(dtype=np.int64)))
-    universe, parts = 1 << WORD_BITS, {"counts": counts}
+    texts, model, universe = texts.select("text"), Model(), 1 << WORD_BITS
+    model.add_level(_counted(texts, None, universe, 1), universe)
+    model.tokens = int(sum(int(model.counts[k: k + (1 << 20)].sum(dtype=np.int64)) for k in range(0, len(model.counts), 1 << 20)))
     for _ in range(2, order + 1):
-        model.add_level(spark, keys, universe, **parts)
-        universe = max(1, len(keys)) * max(1, model.vocabulary)
-        longer, seen = _counted(texts, model, universe, least_count)
-        context = (longer // np.uint64(max(1, model.vocabulary))).astype(np.int64)
-        share = encode((seen - DISCOUNT) / counts[context])
-        model.add_parts(spark, rest=encode(np.maximum(1 - np.bincount(context, DECODED[share], minlength=len(keys)), 1e-7)))
-        keys, counts, parts = longer, seen, {"share": share}
-    model.add_level(spark, keys, universe, **parts)
+        universe = len(model.counts) * max(1, model.vocabulary)
+        model.add_level(_counted(texts, model, universe, least_count), universe)
     return model
 
 
