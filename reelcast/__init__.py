@@ -1,0 +1,8 @@
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Spark's Python workers travel with their code, so the
+# package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
