@@ -103,13 +103,22 @@ def _candidates(table: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, hashes, cuts in line_shingles(batch.column(1)):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(cuts)),
-                 pa.array([np.unique(hashes[a:b]).view(np.int64) for a, b in cuts.tolist()], pa.list_(pa.int64()))],
-                ["line", "shingles"])
+def _linked(threshold_percent: int):
+    """The pairs whose texts reach the threshold. Texts travel, as their shingles are eight times larger."""
+
+    def sets(column: pa.Array) -> list[np.ndarray]:
+        return [np.unique(hashes[a:b]) for _, hashes, cuts in line_shingles(column) for a, b in cuts.tolist()]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part, keep = batch.slice(at, 512), []
+                for x, y in zip(sets(part.column(2)), sets(part.column(3))):
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * common >= threshold_percent * (len(x) + len(y) - common))
+                yield part.select(["a", "b"]).filter(pa.array(keep))
+
+    return compare
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
@@ -134,11 +143,10 @@ def repeated_lines(documents: DataFrame, threshold_percent: int = 80) -> DataFra
     pairs = cut_lineage(lines.select("line", "text").mapInArrow(_signed(slices), "slice int, bands binary, lines binary")
                         .groupBy("slice").applyInArrow(_candidates, "a long, b long").distinct())
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    texts = lines.select("line", "text").join(small_side(wanted), "line").groupBy("line").agg(F.min("text").alias("text"))
-    sets = cut_lineage(texts.mapInArrow(_shingle_lists, "line long, shingles array<long>"))
-    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    links = (pairs.join(sets.alias("x"), F.col("x.line") == F.col("a")).join(sets.alias("y"), F.col("y.line") == F.col("b"))
-             .where(100 * common >= threshold_percent * (F.size("x.shingles") + F.size("y.shingles") - common)).select("a", "b"))
+    texts = cut_lineage(lines.select("line", "text").join(small_side(wanted), "line").groupBy("line").agg(F.min("text").alias("text")))
+    links = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
+             .join(texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
+             .select("a", "b", "x", "y").mapInArrow(_linked(threshold_percent), "a long, b long"))
     families = connected_components(links, "a", "b").withColumnRenamed("node", "line")
     found = places.join(families, "line", "left").select(
         "doc_id", "line_no", F.coalesce("component", "line").alias("component"))
