@@ -170,7 +170,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
             F.floor(F.col("start") / size), F.floor((F.col("start") + F.col("size") - 1) / size))).alias("block"))
     begin = F.greatest(F.col("block") * size, F.col("start"))
     end = F.least((F.col("block") + 1) * size, F.col("start") + F.col("size"))
-    spans = parts.join(picks, ["key", "block"]).select(
+    # a plan sees few rows before they are unfolded and would broadcast the picks
+    spans = parts.join(picks.hint("merge"), ["key", "block"]).select(
         "shard", "slot", (begin - F.col("block") * size).alias("place"), "doc_id",
         (begin - F.col("start")).alias("from_word"), (end - F.col("start")).alias("to_word"), "turn", "key", "start")
     return Mix(docs.join(sources, "key"), spans)
