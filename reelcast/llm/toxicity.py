@@ -184,7 +184,7 @@ def _fit(sample: DataFrame, table: np.ndarray, least_toxic: int, least_weight: f
         lexicon.weights = {t: w for t, w in kept.items() if t in sure}
         lexicon.weights |= {r.phrase: -kept[r.term] for r in harmless if r.term in sure and r.phrase not in kept}
     values = sample.mapInPandas(_values(table, lexicon), "value double, toxic int").toPandas()  # at most most_rows rows
-    if toxic and clean:
+    if lexicon.weights and toxic and clean:
         lexicon.slope, lexicon.level = _curve(values["value"].to_numpy(), values["toxic"].to_numpy())
     return lexicon
 
