@@ -35,13 +35,21 @@ def normal_two_sided_p(z: Column) -> Column:
 
 
 def kolmogorov_p(t: Column, terms: int = 100) -> Column:
-    """Asymptotic Kolmogorov tail Q(t) = 2 sum_{j>=1} (-1)^(j-1) exp(-2 j^2 t^2); 1 at t = 0."""
+    """Asymptotic Kolmogorov tail Q(t) = 2 sum_{j>=1} (-1)^(j-1) exp(-2 j^2 t^2); 1 at t = 0.
+
+    Below t = 1 that series converges slowly, and its equal
+    1 - sqrt(2 pi) / t * sum_{j>=1} exp(-(2j - 1)^2 pi^2 / (8 t^2)) is used.
+    """
     js = F.sequence(F.lit(1), F.lit(terms))
     series = F.aggregate(
         js, F.lit(0.0),
         lambda acc, j: acc + F.pow(F.lit(-1.0), j - 1) * F.exp(F.lit(-2.0) * j * j * t * t))
     q = F.least(F.greatest(2.0 * series, F.lit(0.0)), F.lit(1.0))
-    return F.when(t <= 0, F.lit(1.0)).otherwise(q)
+    small = F.aggregate(
+        F.sequence(F.lit(1), F.lit(5)), F.lit(0.0),
+        lambda acc, j: acc + F.exp(-F.pow(2 * j - 1, F.lit(2)) * (math.pi ** 2 / 8) / (t * t)))
+    return (F.when(t <= 0, F.lit(1.0))
+            .when(t < 1, 1.0 - math.sqrt(2 * math.pi) / t * small).otherwise(q))
 
 
 # ---------------------------------------------------------------- Student t

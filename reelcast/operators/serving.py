@@ -88,7 +88,7 @@ def model_version_labels(predictions: DataFrame, model_cards: DataFrame,
     logged version, or 'unknown'. ``known_card`` tells whether a model card
     exists for the label.
     """
-    from_path = F.regexp_extract(F.col(path_col), r"(?:^|/)(recsys-[^/]+)(?:/[^/]*)*$", 1)
+    from_path = F.regexp_extract(F.col(path_col), r"^(?:.*/)?(recsys-[^/]+)(?:/.*)?$", 1)
     label = F.coalesce(F.nullif(from_path, F.lit("")), F.lit(production_version),
                        F.when(F.col("model_version") != "unknown", F.col("model_version")),
                        F.lit("unknown"))
