@@ -258,10 +258,11 @@ def ab_verdict(ctr: DataFrame, z: DataFrame, precision: DataFrame, audit: DataFr
     lat = latency.select(F.col("p_value").alias("latency_p"))
     rates = ctr.agg(F.max(F.when(F.col("arm") == "A", F.col("ctr"))).alias("ctr_a"),
                     F.max(F.when(F.col("arm") == "B", F.col("ctr"))).alias("ctr_b"))
-    zz = attach_scalars(rates, z.select(F.col("p_value").alias("ctr_p")))
+    zz = attach_scalars(rates, z.select(F.col("p_value").alias("ctr_p"), F.col("z").alias("ctr_z")))
     row = attach_scalars(attach_scalars(attach_scalars(attach_scalars(zz, prec), aud), tel), lat)
-    decision = (F.when((F.col("ctr_p") < 0.05) & (F.col("ctr_b") > F.col("ctr_a")), F.lit("B"))
-                .when((F.col("ctr_p") < 0.05) & (F.col("ctr_a") > F.col("ctr_b")), F.lit("A"))
+    # the sign of z, as the reported rates are rounded
+    decision = (F.when((F.col("ctr_p") < 0.05) & (F.col("ctr_z") > 0), F.lit("B"))
+                .when((F.col("ctr_p") < 0.05) & (F.col("ctr_z") < 0), F.lit("A"))
                 .otherwise(F.lit("continue")))
     return row.select("ctr_a", "ctr_b", "ctr_p", "precision_a", "precision_b", "latency_p",
                       "assignment_pass", "telemetry_pass", decision.alias("decision"))

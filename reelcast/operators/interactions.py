@@ -162,7 +162,10 @@ def implicit_ratings(minutes: DataFrame, movies: DataFrame) -> DataFrame:
 
 def ratings_from_interactions(minutes: DataFrame, latest: DataFrame, movies: DataFrame,
                               strategy: str = "hybrid", min_interactions: int = 3) -> DataFrame:
-    """Model ratings: explicit where valid, else implicit; then the activity filter."""
+    """Model ratings: explicit where given, else implicit; then the activity filter.
+
+    An explicit rating outside 1 to 5 is dropped, not replaced by an implicit one.
+    """
     if strategy not in ("hybrid", "explicit_only", "implicit_only"):
         raise ValueError(f"unknown strategy {strategy!r}")
     joined = (minutes.join(latest.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"], "left")
@@ -170,7 +173,7 @@ def ratings_from_interactions(minutes: DataFrame, latest: DataFrame, movies: Dat
     explicit = F.when(F.col("rating").between(1, 5), F.col("rating"))
     implicit = F.when(F.col("watch_minutes") > 0,
                       implicit_rating(F.col("watch_minutes"), F.col("runtime"))[0])
-    chosen = {"hybrid": F.coalesce(explicit, implicit), "explicit_only": explicit,
+    chosen = {"hybrid": F.when(F.col("rating").isNull(), implicit).otherwise(explicit), "explicit_only": explicit,
               "implicit_only": implicit}[strategy]
     rated = joined.select("user_id", "movie_id", chosen.cast("int").alias("rating")).where(
         F.col("rating").isNotNull())

@@ -2,6 +2,8 @@ from pyspark.sql import functions as F
 import pytest
 
 from reelcast.functions.distributions import kolmogorov_p
+from reelcast.operators.experiments import ab_verdict
+from reelcast.operators.interactions import ratings_from_interactions
 from reelcast.operators.serving import model_version_labels
 
 
@@ -16,3 +18,20 @@ def test_the_nearest_model_folder_names_the_version(spark):
     cards = spark.createDataFrame([("recsys-B",)], "model_version string")
     row = model_version_labels(rows, cards).first()
     assert (row.version_label, row.known_card) == ("recsys-B", True)
+
+
+def test_verdict_follows_the_sign_of_z_when_rounded_rates_agree(spark):
+    one = lambda row, schema: spark.createDataFrame([row], schema)
+    ctr = spark.createDataFrame([("A", 5.0), ("B", 5.0)], "arm string, ctr double")
+    precision = spark.createDataFrame([("A", 0.1), ("B", 0.1)], "arm string, mean_precision double")
+    row = ab_verdict(ctr, one((0.00002, 4.3), "p_value double, z double"), precision, one((True,), "pass boolean"),
+                     one((True,), "present boolean"), one((0.5,), "p_value double")).first()
+    assert row.decision == "B"
+
+
+def test_ratings_out_of_range_are_dropped(spark):
+    minutes = spark.createDataFrame([("u", "a", 90), ("u", "b", 90)], "user_id string, movie_id string, watch_minutes long")
+    latest = spark.createDataFrame([("u", "a", 7)], "user_id string, movie_id string, rating int")
+    movies = spark.createDataFrame([("a", 100), ("b", 100)], "movie_id string, runtime int")
+    found = ratings_from_interactions(minutes, latest, movies, min_interactions=1).collect()
+    assert [r.movie_id for r in found] == ["b"]
