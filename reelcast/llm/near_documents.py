@@ -47,10 +47,11 @@ def document_sets(documents: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for words in split_words(batch.column(1)) for s in shingle_sets(words)]
+            found = [(set_identity(s) if len(s) else None, len(s))
+                     for words in split_words(batch.column(1)) for s in shingle_sets(words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([set_identity(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "set_id", "n_shingles"])
+                [batch.column(0), pa.array([x for x, _ in found], pa.int64()), pa.array([n for _, n in found], pa.int64())],
+                ["doc_id", "set_id", "n_shingles"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         read, "doc_id long, set_id long, n_shingles long")

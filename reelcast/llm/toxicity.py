@@ -102,13 +102,13 @@ def _terms(text: str) -> set[str]:
 def _count_terms(table: np.ndarray):
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(fold(frame["text"].tolist(), table), frame["toxic"]):
-                found[int(toxic)].update(_terms(text))
-            terms = [t for t in found[1]]  # terms of clean texts alone weigh nothing
-            yield pd.DataFrame({"term": terms, "toxic": [found[1][t] for t in terms], "clean": [found[0][t] for t in terms]})
-            rest = [t for t in found[0] if t not in found[1]]
-            yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [found[0][t] for t in rest]})
+            for at in range(0, len(frame), 128):  # bounds the terms held at once
+                part = frame.iloc[at: at + 128]
+                found = {0: Counter(), 1: Counter()}
+                for text, toxic in zip(fold(part["text"].tolist(), table), part["toxic"]):
+                    found[int(toxic)].update(_terms(text))
+                terms = list(found[0].keys() | found[1].keys())
+                yield pd.DataFrame({"term": terms, "toxic": [found[1][t] for t in terms], "clean": [found[0][t] for t in terms]})
 
     return count
 
