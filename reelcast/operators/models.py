@@ -9,7 +9,7 @@ loading reads them back, so a loaded model predicts exactly as before.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,7 +149,8 @@ def train_svd(spark: SparkSession, train: DataFrame, n_factors: int = 100) -> tu
 class HybridConfig:
     n_factors: int = 100
     regularization: float = 0.005   # L2 weight on the biases
-    als_reg: float = 1.0            # ALS regParam (scaled by counts); factors are shrunk hard
+    als_reg: float | None = None    # ALS regParam (scaled by counts); None: the best of als_reg_choices on the validation rows
+    als_reg_choices: tuple[float, ...] = (0.05, 0.2, 1.0)
     content_weight: float = 0.25
     rounds: int = 2
     als_iterations: int = 5
@@ -160,8 +161,48 @@ class HybridConfig:
         return json.dumps(self.__dict__, sort_keys=True)
 
 
-def _rmse(df: DataFrame, pred: str, actual: str = "rating") -> DataFrame:
-    return df.agg(F.sqrt(F.avg(F.pow(F.col(pred) - F.col(actual), 2))).alias("rmse"))
+def _fitting_rows(rows: DataFrame, mu: float, content_weight: float) -> DataFrame:
+    """Rating rows with what is left to explain, and the parts explained so far."""
+    # ALS needs integer ids; any dense numbering will do, so no sort is needed
+    uidx = dense_index(rows.select("user_id").distinct(), "user_id", None, "uidx")
+    iidx = dense_index(rows.select("movie_id").distinct(), "movie_id", None, "iidx")
+    return cut_lineage(rows.join(uidx, "user_id").join(iidx, "movie_id").select(
+        "user_id", "movie_id", "uidx", "iidx",
+        (F.col("rating") - F.lit(mu) - content_weight * F.col("content")).alias("target"),
+        F.lit(0.0).alias("bu"), F.lit(0.0).alias("bi"), F.lit(0.0).alias("interaction")))
+
+
+def _update_biases(rows: DataFrame, weight: float) -> DataFrame:
+    """Movie biases, then user biases, refitted on what the other parts leave."""
+    for key, own, other in (("movie_id", "bi", "bu"), ("user_id", "bu", "bi")):
+        bias = rows.groupBy(key).agg(
+            (F.sum(F.col("target") - F.col(other) - F.col("interaction")) / (F.count(F.lit(1)) + weight)).alias(own))
+        rows = rows.drop(own).join(bias, key)
+    return cut_lineage(rows)
+
+
+def _fit_factors(rows: DataFrame, cfg: HybridConfig, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """User and movie tables (id, bias, factors), the factors fitted on what the biases leave."""
+    from pyspark.ml.recommendation import ALS
+
+    als = ALS(rank=cfg.n_factors, maxIter=cfg.als_iterations, regParam=penalty, userCol="uidx", itemCol="iidx",
+              ratingCol="left", seed=cfg.seed, coldStartStrategy="nan")
+    fitted = als.fit(rows.select("uidx", "iidx", (F.col("target") - F.col("bu") - F.col("bi")).alias("left")))
+
+    def table(factors: DataFrame, key: str, index: str, bias: str) -> DataFrame:
+        known = rows.select(key, F.col(index).alias("id"), F.col(bias).alias("bias")).distinct()
+        return cut_lineage(known.join(factors, "id").select(
+            key, "bias", F.col("features").cast("array<double>").alias("factors")))
+
+    return table(fitted.userFactors, "user_id", "uidx", "bu"), table(fitted.itemFactors, "movie_id", "iidx", "bi")
+
+
+def _with_model(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows whose user and movie are in the model, with ``biases`` and ``interaction``."""
+    return (rows.drop("interaction").join(users.withColumnsRenamed({"bias": "_bu", "factors": "_p"}), "user_id")
+            .join(items.withColumnsRenamed({"bias": "_bi", "factors": "_q"}), "movie_id")
+            .select("*", (F.col("_bu") + F.col("_bi")).alias("biases"), dot(F.col("_p"), F.col("_q")).alias("interaction"))
+            .drop("_bu", "_bi", "_p", "_q"))
 
 
 def train_hybrid(spark: SparkSession, train: DataFrame, movies: DataFrame,
@@ -170,75 +211,53 @@ def train_hybrid(spark: SparkSession, train: DataFrame, movies: DataFrame,
     content offset (content_weight x content score), fitted by alternating
     bias updates with ALS on the remaining residual.
 
-    Returns the model and the per-round history (round, train_rmse,
-    val_rmse, best_val_rmse); validation is a seeded 20% random split of the
-    training rows, scored on rows whose user and movie were fitted.
+    A first fit leaves out a seeded random part of the training rows
+    (``validation_size``), chooses the factors' penalty on it and gives the
+    per-round history (round, train_rmse, val_rmse, best_val_rmse), scored on
+    rows whose user and movie were fitted. The returned model is then fitted
+    with that penalty on all training rows.
     """
-    from pyspark.ml.recommendation import ALS
-
     cfg = config or HybridConfig()
     profiles, taste, content = content_inputs(train, movies)
     split = random_split(train.select("user_id", "movie_id", "rating"), cfg.validation_size, cfg.seed)
-    with_c = pair_content_scores(split, profiles, taste, content)
-    with_c = cut_lineage(with_c.withColumn("rating", F.col("rating").cast("double")))
-    fit = with_c.where(F.col("split") == "train")
-    val = with_c.where(F.col("split") == "test")
-    mu = fit.agg(F.avg("rating")).first()[0]
+    scored = pair_content_scores(split, profiles, taste, content)
+    scored = cut_lineage(scored.withColumn("rating", F.col("rating").cast("double")))
     w = cfg.content_weight
-    # ALS needs integer ids; any dense numbering will do, so no sort is needed
-    uidx = dense_index(fit.select("user_id").distinct(), "user_id", None, "uidx")
-    iidx = dense_index(fit.select("movie_id").distinct(), "movie_id", None, "iidx")
-    rows = cut_lineage(fit.join(uidx, "user_id").join(iidx, "movie_id")
-                       .withColumn("e0", F.col("rating") - F.lit(mu) - w * F.col("content")))
-    lam = cfg.regularization
-    dot_rows = rows.select("user_id", "movie_id", F.lit(0.0).alias("d"))
-    bu = rows.select("user_id").distinct().withColumn("bu", F.lit(0.0))
-    history = []
-    best = float("inf")
+
+    fit = scored.where(F.col("split") == "train")
+    mu = fit.agg(F.avg("rating")).first()[0]
+    rows = _fitting_rows(fit, mu, w)
+    choices = cfg.als_reg_choices if cfg.als_reg is None else (cfg.als_reg,)
+    history, best = [], None
     for rnd in range(1, cfg.rounds + 1):
-        r = rows.join(dot_rows, ["user_id", "movie_id"]).join(bu, "user_id")
-        bi = r.groupBy("movie_id").agg(
-            (F.sum(F.col("e0") - F.col("bu") - F.col("d")) / (F.count(F.lit(1)) + lam)).alias("bi"))
-        bi = cut_lineage(bi)
-        r = rows.join(dot_rows, ["user_id", "movie_id"]).join(bi, "movie_id")
-        bu = cut_lineage(r.groupBy("user_id").agg(
-            (F.sum(F.col("e0") - F.col("bi") - F.col("d")) / (F.count(F.lit(1)) + lam)).alias("bu")))
-        target = (rows.join(bu, "user_id").join(bi, "movie_id")
-                  .select("uidx", "iidx", (F.col("e0") - F.col("bu") - F.col("bi")).alias("t")))
-        als = ALS(rank=cfg.n_factors, maxIter=cfg.als_iterations, regParam=cfg.als_reg,
-                  userCol="uidx", itemCol="iidx", ratingCol="t", seed=cfg.seed,
-                  nonnegative=False, implicitPrefs=False, coldStartStrategy="nan")
-        fitted = als.fit(target)
-        # the fitted factor tables are already materialised by ALS
-        u_fac = (fitted.userFactors.select(F.col("id").alias("uidx"),
-                                           F.col("features").cast("array<double>").alias("factors"))
-                 .join(uidx, "uidx").select("user_id", "factors"))
-        i_fac = (fitted.itemFactors.select(F.col("id").alias("iidx"),
-                                           F.col("features").cast("array<double>").alias("factors"))
-                 .join(iidx, "iidx").select("movie_id", "factors"))
-        dot_rows = cut_lineage(rows.select("user_id", "movie_id").join(u_fac, "user_id")
-                               .join(i_fac.withColumnRenamed("factors", "q"), "movie_id")
-                               .select("user_id", "movie_id", dot(F.col("factors"), F.col("q")).alias("d")))
-        users = bu.join(u_fac, "user_id").select("user_id", F.col("bu").alias("bias"), "factors")
-        items = bi.join(i_fac, "movie_id").select("movie_id", F.col("bi").alias("bias"), "factors")
-        j = (with_c.join(users.withColumnRenamed("bias", "_bu").withColumnRenamed("factors", "_p"), "user_id")
-             .join(items.withColumnRenamed("bias", "_bi").withColumnRenamed("factors", "_q"), "movie_id"))
-        raw = F.lit(mu) + F.col("_bu") + F.col("_bi") + dot(F.col("_p"), F.col("_q")) + w * F.col("content")
-        err = F.pow(clip(raw) - F.col("rating"), 2)
-        both = j.agg(F.sqrt(F.avg(F.when(F.col("split") == "train", err))).alias("tr"),
-                     F.sqrt(F.avg(F.when(F.col("split") == "test", err))).alias("va")).first()
-        tr, va = both["tr"], both["va"]
-        if va is not None:
-            best = min(best, va)
-        history.append((rnd, float(tr) if tr is not None else None, float(va) if va is not None else None,
-                        None if best == float("inf") else float(best)))
-        u_keep, i_keep = users, items
-    users, items = cut_lineage(u_keep), cut_lineage(i_keep)
+        rows = _update_biases(rows, cfg.regularization)
+        tried = []
+        for penalty in choices:
+            users, items = _fit_factors(rows, cfg, penalty)
+            error = F.pow(clip(F.lit(mu) + F.col("biases") + F.col("interaction") + w * F.col("content"))
+                          - F.col("rating"), 2)
+            rmse = _with_model(scored, users, items).agg(
+                F.sqrt(F.avg(F.when(F.col("split") == "train", error))).alias("train"),
+                F.sqrt(F.avg(F.when(F.col("split") == "test", error))).alias("val")).first()
+            tried.append((float("inf") if rmse["val"] is None else rmse["val"], penalty, rmse, users, items))
+        _, penalty, rmse, users, items = min(tried, key=lambda t: t[:2])
+        choices = (penalty,)
+        best = min((x for x in (best, rmse["val"]) if x is not None), default=None)
+        history.append((rnd, rmse["train"], rmse["val"], best))
+        rows = _with_model(rows, users, items).drop("biases")
+
+    mu = scored.agg(F.avg("rating")).first()[0]
+    rows = _fitting_rows(scored, mu, w)
+    for rnd in range(cfg.rounds):
+        if rnd:
+            rows = _with_model(rows, users, items).drop("biases")
+        rows = _update_biases(rows, cfg.regularization)
+        users, items = _fit_factors(rows, cfg, choices[0])
     params = spark.createDataFrame(
-        [("hybrid", float(mu), int(cfg.n_factors), float(cfg.content_weight), cfg.as_json())],
+        [("hybrid", float(mu), int(cfg.n_factors), float(w), replace(cfg, als_reg=choices[0]).as_json())],
         "algorithm string, mu double, n_factors int, content_weight double, config string")
     model = FactorModel(params, users, items, profiles, taste, content,
-                        fit.select("user_id", "movie_id", F.col("rating").cast("int").alias("rating")),
+                        scored.select("user_id", "movie_id", F.col("rating").cast("int").alias("rating")),
                         fe.popular_movies(train))
     hist = spark.createDataFrame(history, "round int, train_rmse double, val_rmse double, best_val_rmse double")
     return model, hist
@@ -248,7 +267,8 @@ def model_info(model: FactorModel) -> DataFrame:
     """Algorithm, parameters, sizes and an integrity flag for a model."""
     counts = model.seen.agg(F.count_distinct("user_id").alias("n_users"),
                             F.count_distinct("movie_id").alias("n_items"))
-    prof = (model.genre_profiles.select("user_id").unionByName(model.taste.select("user_id"))
+    prof = (model.genre_profiles.select("user_id").unionByName(
+        model.taste.where("avg_quality is not null or avg_popularity is not null").select("user_id"))
             .agg(F.count_distinct("user_id").alias("n_profiles")))
     row = attach_scalars(attach_scalars(model.params.select("algorithm", "n_factors", "content_weight"),
                                         counts), prof)

@@ -1,5 +1,7 @@
 """Fitted models on planted low-rank ratings (generated by the test)."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,20 @@ def test_hybrid_beats_biases_on_low_rank_data(spark, planted):
     assert [x["round"] for x in h] == [1, 2] and all(x["val_rmse"] >= 0 for x in h)
 
 
+def test_factors_matter_at_default_settings(spark, planted):
+    train, test, movies = planted
+    model, _ = models.train_hybrid(spark, train, movies)
+    rmse = lambda m: models.predict_ratings(m, test, with_content=True).agg(
+        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))).first()[0]
+    without = replace(model, users=model.users.withColumn("factors", F.transform("factors", lambda x: x * 0)))
+    assert rmse(model) < 0.9 * rmse(without)
+    info = models.model_info(model).first()
+    whole = train.agg(F.count_distinct("user_id"), F.count_distinct("movie_id")).first()
+    assert (info.n_users, info.n_items) == tuple(whole)
+    assert model.users.count() == whole[0]
+    assert model.seen.count() == train.count()
+
+
 def test_unknown_pairs_predict_the_mean(spark, planted):
     train, _, movies = planted
     model = models.stand_in_model(spark, train, movies)
