@@ -127,14 +127,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def newest_files(spark: SparkSession, folder: str, pattern: str, n: int) -> list[str]:
     """Paths of the ``n`` files in ``folder`` whose names match ``pattern``,
-    newest first by name (names carry their write time)."""
+    newest first by name (names carry their write time). A matching folder
+    counts as the part files in it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     glob = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
     fs = glob.getFileSystem(conf)
     statuses = fs.globStatus(glob) or []
-    names = sorted((s.getPath().toString() for s in statuses if s.isFile()), reverse=True)
-    return names[:n]
+    names = []
+    for status in statuses:
+        found = fs.listFiles(status.getPath(), True)
+        while found.hasNext():
+            path = found.next().getPath()
+            if not path.getName().startswith(("_", ".")):
+                names.append(path.toString())
+    return sorted(names, reverse=True)[:n]
 
 
 def read_newest(spark: SparkSession, folder: str, table: str, n: int = 10000) -> DataFrame:

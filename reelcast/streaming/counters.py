@@ -3,7 +3,8 @@
 A streaming aggregation keyed by arm keeps totals, successes, latency and
 list-size sums in the state store (one row per arm, so the state stays
 tiny). Every micro-batch writes the complete current table as a new snapshot;
-readers take the newest. A reset never touches the log: a new query with a
+readers take the newest. A batch repeated after a crash writes a further
+snapshot of the same number, so a restart needs no clean-up. A reset never touches the log: a new query with a
 ``since`` time and a fresh checkpoint simply ignores older records.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelcast.session import run_id
+
 
 def arm_counters(log: DataFrame, since: str | None = None) -> DataFrame:
     served = log.where(F.col("event_type").isNull() & F.col("model").isNotNull())
@@ -42,7 +45,7 @@ def start_counters(log_stream: DataFrame, snapshot_dir: str, checkpoint_dir: str
                    since: str | None = None, available_now: bool = True,
                    processing_time: str = "10 seconds") -> StreamingQuery:
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("errorifexists").parquet(f"{snapshot_dir}/batch={batch_id:012d}")
+        finish(batch).write.mode("errorifexists").parquet(f"{snapshot_dir}/batch={batch_id:012d}-{run_id()}")
 
     writer = (arm_counters(log_stream, since).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write_snapshot))

@@ -21,12 +21,12 @@ from reelcast.sources.tables import SCHEMAS
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>*.parquet``) landing in ``folder``."""
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream the Parquet files of ``table`` landing in ``folder``, as files
+    ``<table>*.parquet`` or as part files in folders of such names."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int = 5000) -> DataFrame:
