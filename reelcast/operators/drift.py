@@ -87,7 +87,7 @@ def ks_from_histograms(base_hist: DataFrame, recent_hist: DataFrame, alpha: floa
 
     D = max |F_base(x) - F_recent(x)| over the union of values; the p-value
     is the asymptotic Kolmogorov tail at sqrt(n m / (n + m)) D. Groups
-    without recent rows produce no row.
+    without baseline or without recent rows produce no row.
     """
     g = group_cols or []
     b = base_hist.select(*g, "value", F.col("n").alias("nb"))
@@ -100,11 +100,11 @@ def ks_from_histograms(base_hist: DataFrame, recent_hist: DataFrame, alpha: floa
                  F.sum("nb").over(w).alias("cb"), F.sum("nr").over(w).alias("cr"),
                  F.sum("nb").over(wall).alias("n"), F.sum("nr").over(wall).alias("m"))
     res = j.groupBy(*g).agg(
-        F.max(F.abs(F.col("cb") / F.col("n") - F.col("cr") / F.col("m"))).alias("statistic"),
+        F.max(F.abs(F.try_divide("cb", "n") - F.try_divide("cr", "m"))).alias("statistic"),
         F.first("n").alias("n_baseline"), F.first("m").alias("n_recent"),
-        (F.sum(F.col("value") * F.col("nb")) / F.first("n")).alias("mean_baseline"),
-        (F.sum(F.col("value") * F.col("nr")) / F.first("m")).alias("mean_recent"))
-    res = res.where(F.col("n_recent") > 0)
+        F.try_divide(F.sum(F.col("value") * F.col("nb")), F.first("n")).alias("mean_baseline"),
+        F.try_divide(F.sum(F.col("value") * F.col("nr")), F.first("m")).alias("mean_recent"))
+    res = res.where((F.col("n_baseline") > 0) & (F.col("n_recent") > 0))
     n, m = F.col("n_baseline"), F.col("n_recent")
     arg = F.sqrt(n * m / (n + m)) * F.col("statistic")
     p = kolmogorov_p(arg)

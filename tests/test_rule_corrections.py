@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from reelcast.functions.distributions import kolmogorov_p
+from reelcast.operators.drift import ks_from_histograms
 from reelcast.operators.experiments import ab_verdict
 from reelcast.operators.interactions import ratings_from_interactions
 from reelcast.operators.serving import model_version_labels
@@ -13,6 +14,14 @@ def test_kolmogorov_tail_at_small_and_large_arguments(spark):
     assert found == pytest.approx([1.0, 0.99999, 0.5, 0.27, 0.05], abs=2e-4)
 
 
+def test_drift_needs_rows_on_both_sides(spark):
+    some = spark.createDataFrame([(1, 5), (4, 5)], "value int, n long")
+    assert ks_from_histograms(some, some.limit(0)).collect() == []
+    assert ks_from_histograms(some.limit(0), some).collect() == []
+    row = ks_from_histograms(some, some).first()
+    assert (row.statistic, row.p_value, row.drift) == (0.0, 1.0, False)
+
+
 def test_the_nearest_model_folder_names_the_version(spark):
     rows = spark.createDataFrame([("/m/recsys-A/x/recsys-B/model.pkl", "unknown")], "model_path string, model_version string")
     cards = spark.createDataFrame([("recsys-B",)], "model_version string")
