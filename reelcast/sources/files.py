@@ -77,10 +77,7 @@ def read_keyed_json(spark: SparkSession, path: str, key_name: str = "movie_id",
     starting with ``user_`` are dropped unless ``keep_users``.
     """
     whole = spark.read.text(path, wholetext=True)
-    keys = whole.select("value", F.explode(F.json_object_keys("value")).alias(key_name))
-    # the JSON path is built per key, so it is an expression, not a literal
-    path = f"concat('$[''', `{key_name}`, ''']')"
-    entries = keys.select(key_name, F.expr(f"get_json_object(value, {path})").alias("doc"))
+    entries = whole.select(F.explode(F.from_json("value", "map<string,string>")).alias(key_name, "doc"))
     if not keep_users:
         entries = entries.where(~F.col(key_name).startswith("user_"))
     return entries

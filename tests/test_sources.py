@@ -51,6 +51,14 @@ def test_keyed_json_documents(spark, folder):
     assert files.read_keyed_json(spark, path, keep_users=True).count() == 3
 
 
+def test_keyed_json_takes_any_key(spark, folder):
+    path = os.path.join(folder, "cache.json")
+    with open(path, "w") as f:
+        json.dump({"ocean's+eleven+2001": {"title": "Ocean's Eleven"}, 'a"]b': {"title": "Odd"}}, f)
+    found = {r["movie_id"]: json.loads(r["doc"])["title"] for r in files.read_keyed_json(spark, path).collect()}
+    assert found == {"ocean's+eleven+2001": "Ocean's Eleven", 'a"]b': "Odd"}
+
+
 def test_tolerant_scan_drops_implausible_times(spark, folder):
     rows = [(dt.datetime(1969, 7, 20),), (dt.datetime(2026, 1, 5),), (None,)]
     spark.createDataFrame(rows, "ts timestamp_ntz").write.parquet(f"{folder}/t")
