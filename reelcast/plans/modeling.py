@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,8 +245,8 @@ def _valid_request_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_fallback(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Popular list for requested users the factor model produced no list for."""
-    listed = svd_top_n(spark, data_dir).select("user_id").distinct()
-    users = _valid_request_users(spark, data_dir).join(listed, "user_id", "left_anti")
+    model, _, test = stand_in(spark, data_dir)
+    users = _valid_request_users(spark, data_dir).join(_known_test_users(model, test), "user_id", "left_anti")
     return sc.pool_lists(users, popular_movies(spark, data_dir), n, seeded=False)
 
 
@@ -269,22 +270,15 @@ def route_by_arm(spark: SparkSession, data_dir: str, available: tuple[str, ...]
         raise ValueError("no model available to serve")
     model, _, test = stand_in(spark, data_dir)
     users = _known_test_users(model, test)
-    lists = {}
-    if "A" in available:
-        lists["A"] = factor_top_n(model, users)
-    if "B" in available:
-        lists["B"] = hybrid_top_n_for(model, users, movies(spark, data_dir))
-    arms = users.select("user_id", arm_of(F.col("user_id")).alias("arm"))
-    other = {"A": "B", "B": "A"}
-    served_by = F.when(F.col("arm").isin(*lists), F.col("arm")).otherwise(
-        F.when(F.col("arm") == "A", F.lit(other["A"])).otherwise(F.lit(other["B"])))
-    tagged = None
-    for model_arm, df in lists.items():
-        part = df.select("user_id", F.lit(model_arm).alias("served_by"), "rank", "movie_id")
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return (arms.withColumn("served_by", served_by)
-            .join(tagged, ["user_id", "served_by"])
-            .select("user_id", "arm", "served_by", "rank", "movie_id"))
+    served_by = F.when(F.col("arm").isin(*available), F.col("arm")).otherwise(
+        F.when(F.col("arm") == "A", F.lit("B")).otherwise(F.lit("A")))
+    arms = users.select("user_id", arm_of(F.col("user_id")).alias("arm")).withColumn("served_by", served_by)
+    rank = {"A": lambda own: factor_top_n(model, own),
+            "B": lambda own: hybrid_top_n_for(model, own, movies(spark, data_dir))}
+    lists = [rank[arm](arms.where(F.col("served_by") == arm).select("user_id")).select("user_id", "rank", "movie_id")
+             for arm in rank if arm in available]
+    return arms.join(reduce(DataFrame.unionByName, lists), "user_id").select(
+        "user_id", "arm", "served_by", "rank", "movie_id")
 
 
 # ---------------------------------------------------------------- evaluation
