@@ -59,7 +59,7 @@ def folding_table() -> np.ndarray:
 def fold(texts: list[str | None], table: np.ndarray) -> list[str]:
     """Folded texts, each with a space before and after; null is empty."""
     # the separator lies outside the basic plane and stays as it is
-    joined = "\U0010FFFF".join(x or "" for x in texts)
+    joined = "\U0010FFFF".join((x or "").replace("\U0010FFFF", " ") for x in texts)
     codes = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32)
     out = np.where(codes < 65536, table[np.minimum(codes, 65535)], codes)
     return [f" {x} " for x in out[out != 0].tobytes().decode("utf-32-le").split("\U0010FFFF")]
