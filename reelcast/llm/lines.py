@@ -158,7 +158,8 @@ def repeated_lines(documents: DataFrame, threshold_percent: int = 80) -> DataFra
 
 def without_repeated_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """``documents`` with only the kept and the blank lines of every text, given the result of ``repeated_lines``."""
-    dropped = lines.where("not kept").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_dropped"))
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_dropped", at))
-    return documents.join(dropped, F.col("doc_id") == F.col("_id"), "left").withColumn(
-        "text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(*documents.columns)
+    dropped = lines.where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    kept = F.filter(F.split("d.text", "\n"), lambda _, at: ~F.array_contains("x.line_nos", at))
+    text = F.when(F.col("x.line_nos").isNull(), F.col("d.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return documents.alias("d").join(dropped.alias("x"), F.col("d.doc_id") == F.col("x.doc_id"), "left").select(
+        *(text if c == "text" else F.col(f"d.`{c}`") for c in documents.columns))
