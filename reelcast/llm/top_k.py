@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from reelcast.session import cut_lineage
 
 BLOCK_ROWS = 16_384
+# Stands for a null vec_id inside the index; the largest number, so that it loses ties.
+NO_ID = 2**63 - 1
 QUERY_ROWS = 16_384
 
 
@@ -141,10 +143,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     holds are compared with every other row of equal length, in groups of about
     ``QUERY_ROWS`` queries. Ties go to the smaller ``vec_id``. Vectors that are
     null, empty, or hold null or non-finite components take no part. A repeated
-    row is a row of its own, and finds its copies.
+    row is a row of its own, and finds its copies. A row without ``vec_id`` is
+    found like any other and comes last among ties.
     """
     spark = vectors.sparkSession
-    rows = cut_lineage(vectors.select(F.col("vec_id").cast("long"), quantised(F.col("embedding")).alias("v"), is_query.alias("q"))
+    ids = F.coalesce(F.col("vec_id").cast("long"), F.lit(NO_ID))
+    rows = cut_lineage(vectors.select(ids.alias("vec_id"), quantised(F.col("embedding")).alias("v"), is_query.alias("q"))
                        .where("v is not null").select(F.monotonically_increasing_id().alias("row"), "*"))
     total, asked = rows.agg(F.count(F.lit(1)), F.count_if("q")).first()
     blocks = cut_lineage(rows.select("row", "vec_id", "v").repartition(-(-total // BLOCK_ROWS) or 1).mapInArrow(
@@ -162,4 +166,5 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     if found is None:
         found = spark.createDataFrame([], "row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        F.nullif("query_id", F.lit(NO_ID)).alias("query_id"), "rank", F.nullif("vec_id", F.lit(NO_ID)).alias("vec_id"), "score")
