@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 
 from reelcast.operators.common import attach_scalars
 
-MAX_CARD_ROWS = 100_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for ``df`` only when it holds at most ``max_rows`` rows.
-
-    The bound is checked with a ``limit`` count, which stops early; beyond it
-    the planner keeps its ordinary shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def latency_summary(served_lists: DataFrame, slow_ms: int = 600) -> DataFrame:
     lat = F.col("latency_ms")
@@ -72,8 +59,7 @@ def prediction_lineage(served_lists: DataFrame, model_cards: DataFrame) -> DataF
     """Each request's logged prediction with its model card (null when none)."""
     one = one_per_request(served_lists).select(
         "request_id", "ts", "user_id", "model_version", "pipeline_git_commit")
-    cards = sized_broadcast(model_cards.select(
-        "model_version", "training_commit", "training_data_manifest", "created_at"), MAX_CARD_ROWS)
+    cards = model_cards.select("model_version", "training_commit", "training_data_manifest", "created_at")
     return one.join(cards, "model_version", "left").select(
         "request_id", "ts", "user_id", "model_version", "pipeline_git_commit",
         "training_commit", "training_data_manifest", "created_at")
@@ -93,8 +79,7 @@ def model_version_labels(predictions: DataFrame, model_cards: DataFrame,
                        F.when(F.col("model_version") != "unknown", F.col("model_version")),
                        F.lit("unknown"))
     labelled = predictions.withColumn("version_label", label)
-    cards = sized_broadcast(model_cards.select(F.col("model_version").alias("version_label"),
-                                               F.lit(True).alias("known_card")), MAX_CARD_ROWS)
+    cards = model_cards.select(F.col("model_version").alias("version_label"), F.lit(True).alias("known_card"))
     return (labelled.join(cards, "version_label", "left")
             .withColumn("known_card", F.coalesce(F.col("known_card"), F.lit(False))))
 
