@@ -16,6 +16,10 @@ from reelcast.session import run_id
 # Text exports keep full microsecond precision of wall-clock times.
 MICRO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Raise this when a change to the parsing or cleaning rules changes stored
+# derived tables; other code changes then reuse what is stored.
+RULES_VERSION = 1
+
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None, **options) -> str:
@@ -66,7 +70,7 @@ def append_rows(df: DataFrame, table_dir: str, fmt: str = "parquet",
 
 
 def code_version() -> str:
-    """Hash of this package's source, so derived tables follow code changes."""
+    """Hash of this package's source, which names the code that trained a model."""
     import hashlib
     from pathlib import Path
 
@@ -77,9 +81,9 @@ def code_version() -> str:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Identity of input files (names, sizes, modification times) and of the
-    code, hashed. Any rewrite, added file or code change gives a new key, so
-    derived tables keyed by it are never served stale.
+    """Identity of input files (names, sizes, modification times) and of
+    ``RULES_VERSION``, hashed. Any rewrite or added file gives a new key, so
+    derived tables keyed by it follow their input.
     """
     import hashlib
 
@@ -93,7 +97,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         while it.hasNext():
             st = it.next()
             parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    parts.append(code_version())
+    parts.append(f"rules {RULES_VERSION}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
