@@ -4,26 +4,29 @@ Pair predictions (a known list of (user, movie) rows) are joins and one
 native expression. All-item ranking scores every candidate movie for every
 user without materialising the user x movie product as rows: scores are
 dense matrix products over bounded chunks of users inside pandas tasks, and
-only each user's best ``n`` leave the task. A catalogue of bounded size is
-broadcast; a larger one is cut into movie blocks that meet user blocks in a
-grouped table, merged by a final top-n per user (at most blocks x n rows).
+only each user's best ``n`` leave the task. The catalogue is broadcast in
+blocks of bounded size; a final top-n per user merges the blocks' results (at
+most blocks x n rows).
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcast.operators.common import attach_scalars
 from reelcast.operators.ranking import top_n_per_key
 
-USERS_PER_BLOCK = 1024
-ITEMS_PER_BLOCK = 4096
+# Movies that are broadcast together: about 50 MB with a hundred factors each.
+ITEMS_PER_BLOCK = 50_000
+# User-movie scores held at once: 32 MB for each matrix of a score's terms.
+SCORES_AT_ONCE = 4_000_000
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -107,9 +110,8 @@ OUT_SCHEMA = T.StructType([
 
 def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, use_content: bool):
     def chunked(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        # bound the dense score matrix: at most USERS_PER_BLOCK users at a time
-        parts = [score(users.iloc[i:i + USERS_PER_BLOCK].reset_index(drop=True), items)
-                 for i in range(0, len(users), USERS_PER_BLOCK)]
+        step = max(1, SCORES_AT_ONCE // max(1, len(items)))
+        parts = [score(users.iloc[i:i + step].reset_index(drop=True), items) for i in range(0, len(users), step)]
         return pd.concat(parts, ignore_index=True) if parts else _frame([], [], [])
 
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
@@ -155,6 +157,8 @@ def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, u
             idx = np.nonzero(valid)[0]
             if idx.size == 0:
                 continue
+            if idx.size > n:  # sort only what reaches the n-th best score
+                idx = idx[row[idx] >= np.partition(row[idx], idx.size - n)[idx.size - n]]
             keep = idx[np.lexsort((rank_of[idx], -row[idx]))][:n]
             out_u.extend([uids[r]] * len(keep))
             out_m.extend(item_ids[keep].tolist())
@@ -169,21 +173,6 @@ def _frame(users: list, movies: list, scores: list) -> pd.DataFrame:
                          "score": pd.Series(scores, dtype="float64")})
 
 
-def _block_rows(df: DataFrame, kind: str, id_col: str, content: bool, x1: str, x2: str) -> DataFrame:
-    """Users or movies in one shared row shape, tagged by ``kind``."""
-    empty_vec = F.array().cast("array<double>")
-    cols = [F.lit(kind).alias("kind"), F.col(id_col).alias("id"), F.col("bias").cast("double").alias("bias"),
-            F.col("factors").cast("array<double>").alias("factors"),
-            (F.col("genre_vector").cast("array<double>") if content else empty_vec).alias("genre_vector"),
-            (F.col(x1).cast("double") if content else F.lit(None).cast("double")).alias("x1"),
-            (F.col(x2).cast("double") if content else F.lit(None).cast("double")).alias("x2"),
-            (F.col("seen") if "seen" in df.columns else F.lit(None).cast("array<string>")).alias("seen")]
-    return df.select("ub", "ib", *cols)
-
-
-MAX_BROADCAST_ITEMS = 100_000
-
-
 def top_n_all_items(users: DataFrame, items: DataFrame, mu: float, n: int = 20,
                     content_weight: float = 0.0, pop_penalty: float = 0.0,
                     use_content: bool = False) -> DataFrame:
@@ -193,51 +182,28 @@ def top_n_all_items(users: DataFrame, items: DataFrame, mu: float, n: int = 20,
     items: movie_id, bias, factors[, genre_vector, vote_average, popularity]
     Ties are broken by movie_id ascending.
 
-    A catalogue of at most ``MAX_BROADCAST_ITEMS`` movies (checked by count)
-    is broadcast and users are scored where they lie, in Arrow batches, with
-    no shuffle of the users. A larger catalogue is split into movie blocks;
-    users and movies then travel in one grouped table keyed by (user block,
-    movie block), and a top-n per user merges the blocks.
+    Movies are broadcast in blocks of about ``ITEMS_PER_BLOCK`` and users are
+    scored where they lie, in Arrow batches, once per block; neither side is
+    shuffled, and memory depends on neither's size.
     """
-    n_items = items.count()
-    spark = users.sparkSession
-    if n_items == 0:
-        return spark.createDataFrame([], "user_id string, rank int, movie_id string, score double")
     fn = _block_top_n(n, float(mu), float(content_weight), float(pop_penalty), use_content)
-    if n_items <= MAX_BROADCAST_ITEMS:
-        cols = ["movie_id", "bias", "factors"] + (["genre_vector", "vote_average", "popularity"] if use_content else [])
-        catalogue = spark.sparkContext.broadcast(items.select(*cols).toPandas())
-        user_cols = ["user_id", "bias", "factors"] + (
-            ["genre_vector", "quality", "user_popularity"] if use_content else []) + (
-            ["seen"] if "seen" in users.columns else [])
+    item_cols = ["movie_id", "bias", "factors"] + (["genre_vector", "vote_average", "popularity"] if use_content else [])
+    user_cols = ["user_id", "bias", "factors"] + (["genre_vector", "quality", "user_popularity"] if use_content else []) + (
+        ["seen"] if "seen" in users.columns else [])
+    spark, users = users.sparkSession, users.select(*user_cols)
+
+    def against(block: DataFrame) -> DataFrame:
+        movies = spark.sparkContext.broadcast(block.select(*item_cols).toPandas())
 
         def score_batches(batches):
-            its = catalogue.value
             for pdf in batches:
-                yield fn(pdf.reset_index(drop=True), its)
-
-        cands = users.select(*user_cols).mapInPandas(score_batches, OUT_SCHEMA)
-        w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-        # candidates already hold each user's top n in one batch; the window only numbers them
-        return cands.select("user_id", F.row_number().over(w).cast("int").alias("rank"), "movie_id", "score")
-    n_users = users.count()
-    if n_users == 0:
-        return spark.createDataFrame([], "user_id string, rank int, movie_id string, score double")
-    ub = max(1, math.ceil(n_users / USERS_PER_BLOCK))
-    ib = max(1, math.ceil(n_items / ITEMS_PER_BLOCK))
-    u = (users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(ub)))
-         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
-    i = (items.withColumn("ib", F.pmod(F.xxhash64("movie_id"), F.lit(ib)))
-         .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(ub - 1)))))
-    rows = (_block_rows(u, "u", "user_id", use_content, "quality", "user_popularity")
-            .unionByName(_block_rows(i, "i", "movie_id", use_content, "vote_average", "popularity")))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        us = pdf[pdf["kind"] == "u"].rename(columns={"id": "user_id", "x1": "quality", "x2": "user_popularity"})
-        its = pdf[pdf["kind"] == "i"].rename(columns={"id": "movie_id", "x1": "vote_average", "x2": "popularity"})
-        return fn(us.reset_index(drop=True), its.reset_index(drop=True))
-
-    cands = rows.groupBy("ub", "ib").applyInPandas(run, OUT_SCHEMA)
+                yield fn(pdf.reset_index(drop=True), movies.value)
+
+        return users.mapInPandas(score_batches, OUT_SCHEMA)
+
+    blocks = max(1, math.ceil(items.count() / ITEMS_PER_BLOCK))
+    of_block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks))
+    cands = reduce(DataFrame.union, [against(items.where(of_block == k)) for k in range(blocks)])
     ranked = top_n_per_key(cands, "user_id", [F.desc("score"), F.asc("movie_id")], n)
     return ranked.select("user_id", "rank", "movie_id", "score")
 

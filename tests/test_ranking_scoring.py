@@ -41,11 +41,10 @@ def test_random_split_exact_and_stable(spark):
     assert sum(v == "train" for v in a.values()) == 400
 
 
-@pytest.mark.parametrize("broadcast_limit", [100_000, 0])
-def test_top_n_all_items_matches_brute_force(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(scoring, "USERS_PER_BLOCK", 3)
-    monkeypatch.setattr(scoring, "ITEMS_PER_BLOCK", 4)
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_ITEMS", broadcast_limit)
+@pytest.mark.parametrize("items_per_block", [50_000, 4])
+def test_top_n_all_items_matches_brute_force(spark, monkeypatch, items_per_block):
+    monkeypatch.setattr(scoring, "SCORES_AT_ONCE", 12)
+    monkeypatch.setattr(scoring, "ITEMS_PER_BLOCK", items_per_block)
     rnd = np.random.default_rng(0)
     users = [(f"u{i}", float(rnd.normal()), [float(x) for x in rnd.normal(size=3)], [f"m{j}" for j in range(i)])
              for i in range(7)]
