@@ -2,7 +2,9 @@
 
 Every line gets a MinHash signature of its eight-character shingles. Lines that
 agree in one of ten bands of the signature are candidates; their exact Jaccard
-similarity decides. Of the lines that links connect, one occurrence is kept.
+similarity decides. A few lines of each band are compared with all others first,
+then every two lines of it that are not connected yet. Of the lines that links
+connect, one occurrence is kept.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from reelcast.session import cut_lineage
 SHINGLE_CHARS = 8
 BANDS, BAND_ROWS = 10, 4
 SLICE_KEYS = 2_000_000
+BLOCK_LINES, BUCKET_LINES = 1000, 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -90,30 +93,44 @@ def _signed(slices: int):
 
 
 def _candidates(table: pa.Table) -> pa.Table:
-    """Each line of a band with the first line of that band and with the one before it."""
+    """Pairs to compare first, and the bands that they do not cover in full.
+
+    Rows without a ``band`` are pairs: each line of a band with the first line of
+    that band and with the one before it. The others list the lines ``a`` of a
+    band of ``b`` lines. Such a band is named by its lines, so that bands of the
+    same lines become one.
+    """
     bands = np.frombuffer(b"".join(table["bands"].to_pylist()), np.uint32)
     lines = np.frombuffer(b"".join(table["lines"].to_pylist()), np.int64)
     order = np.lexsort((lines, bands))
     bands, lines = bands[order], lines[order]
+    fresh = np.r_[True, (bands[1:] != bands[:-1]) | (lines[1:] != lines[:-1])]
+    bands, lines = bands[fresh], lines[fresh]
     begin = np.flatnonzero(np.r_[True, bands[1:] != bands[:-1], True])
-    leader = np.repeat(lines[begin[:-1]], np.diff(begin))
+    sizes = np.diff(begin)
+    leader = np.repeat(lines[begin[:-1]], sizes)
     same = np.r_[False, bands[1:] == bands[:-1]]
     pairs = np.concatenate([np.stack([lines, leader], axis=1)[same], np.stack([lines[1:], lines[:-1]], axis=1)[same[1:]]])
-    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    pairs = np.unique(pairs, axis=0)
+    names = np.repeat(mix(np.add.reduceat(mix(lines.view(np.uint64)), begin[:-1])).view(np.int64), sizes)
+    sizes = np.repeat(sizes, sizes)
+    large = sizes > 3  # of up to three lines, the pairs above are all there are
+    return pa.table({"a": np.r_[pairs[:, 0], lines[large]], "b": np.r_[pairs[:, 1], sizes[large]],
+                     "band": pa.array(np.r_[pairs[:, 0], names[large]], mask=np.arange(len(pairs) + large.sum()) < len(pairs))})
+
+
+def _sets(column: pa.Array) -> list[np.ndarray]:
+    return [np.unique(hashes[a:b]) for _, hashes, cuts in line_shingles(column) for a, b in cuts.tolist()]
 
 
 def _linked(threshold_percent: int):
     """The pairs whose texts reach the threshold. Texts travel, as their shingles are eight times larger."""
 
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        return [np.unique(hashes[a:b]) for _, hashes, cuts in line_shingles(column) for a, b in cuts.tolist()]
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part, keep = batch.slice(at, 512), []
-                for x, y in zip(sets(part.column(2)), sets(part.column(3))):
+                for x, y in zip(_sets(part.column(2)), _sets(part.column(3))):
                     common = len(np.intersect1d(x, y, assume_unique=True))
                     keep.append(100 * common >= threshold_percent * (len(x) + len(y) - common))
                 yield part.select(["a", "b"]).filter(pa.array(keep))
@@ -121,6 +138,90 @@ def _linked(threshold_percent: int):
     return compare
 
 
+def joining_pairs(sets: list[np.ndarray], component: np.ndarray, block: np.ndarray, threshold_percent: int) -> list[tuple[int, int]]:
+    """Links that join the components of some lines as far as their similarities do.
+
+    Lines are compared unless they are connected already. Where lines of two
+    blocks meet, only those of different blocks are compared.
+    """
+    label, sizes, found = component.copy(), np.array([len(s) for s in sets]), []
+    begin, several = np.r_[0, np.cumsum(sizes)], bool((block != block[0]).any())
+    _, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(ids), dtype=np.int32)
+    for k in range(len(sets) - 1):
+        other = label[k + 1:] != label[k]
+        if several:
+            other &= block[k + 1:] != block[k]
+        if not other.any():
+            continue
+        own = ids[begin[k]: begin[k + 1]]
+        held[own] = 1
+        common = np.add.reduceat(held[ids[begin[k + 1]:]], begin[k + 1: -1] - begin[k + 1])
+        held[own] = 0
+        near = other & (100 * common >= threshold_percent * (sizes[k + 1:] + sizes[k] - common))
+        for m in (np.flatnonzero(near) + k + 1).tolist():
+            if label[m] != label[k]:
+                found.append((k, m))
+                label[label == label[m]] = label[k]
+    return found
+
+
+def _joined(threshold_percent: int):
+    """``joining_pairs`` for all groups of lines in a bucket."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("key").combine_chunks()
+        key, line, component, block = (table[c].to_numpy() for c in ("key", "line", "component", "block"))
+        begin, found = np.flatnonzero(np.r_[True, key[1:] != key[:-1], True]), []
+        sets = _sets(table["text"].combine_chunks())
+        for i, j in zip(begin[:-1].tolist(), begin[1:].tolist()):
+            found += [(line[i + k], line[i + m]) for k, m in joining_pairs(sets[i:j], component[i:j], block[i:j], threshold_percent)]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _apart(bands: DataFrame, links: DataFrame) -> DataFrame:
+    """The bands whose lines ``links`` do not all connect, with the component of every line."""
+    families = connected_components(links, "a", "b").withColumnRenamed("node", "line")
+    labelled = cut_lineage(bands.join(families, "line", "left").withColumn("component", F.coalesce("component", "line")))
+    split = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return cut_lineage(labelled.join(split.select("band"), "band", "left_semi"))
+
+
+def _links(found: DataFrame, texts: DataFrame, slices: int, threshold_percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all lines of a band whose similarity reaches the threshold."""
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
+                           .join(texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
+                           .select("a", "b", "x", "y").mapInArrow(_linked(threshold_percent), "a long, b long"))
+
+    bands = found.where("band is not null").select("band", F.col("a").alias("line"), F.col("b").alias("size"))
+    links = linked(found.where("band is null").select("a", "b"))
+
+    # The original of many variants shares more bands with them than they do with each other.
+    apart = _apart(bands, links)
+    if apart.isEmpty():
+        return links
+    weights = apart.groupBy("line").agg(F.sum("size").alias("weight"))
+    typical = apart.join(weights, "line").groupBy("band").agg(
+        F.max_by(F.struct("line", "component"), F.struct("weight", "line")).alias("typical"))
+    links = links.union(linked(apart.join(typical, "band").where("component <> typical.component").select(
+        F.col("line").alias("a"), F.col("typical.line").alias("b")).distinct()))
+
+    # Whatever is still apart is compared in full. Large bands are dealt into blocks, and every two blocks meet.
+    blocks = F.ceil(F.col("size") / BLOCK_LINES).cast("int")
+    rest = _apart(bands, links).withColumn("block", F.pmod(F.xxhash64("line"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rest = cut_lineage(rest.select("line", "component", "block", F.xxhash64(
+        "band", F.least("block", "other"), F.greatest("block", "other")).alias("key")))
+    buckets = max(slices, -(-rest.count() // BUCKET_LINES))
+    return links.union(cut_lineage(rest.join(texts, "line").withColumn("bucket", F.pmod("key", F.lit(buckets)))
+                                   .groupBy("bucket").applyInArrow(_joined(threshold_percent), "a long, b long")))
+
+
 def text_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, line_no, text, line)`` for every line that is not blank; ``line`` identifies equal texts."""
     split = documents.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
@@ -141,12 +242,10 @@ def repeated_lines(documents: DataFrame, threshold_percent: int = 80) -> DataFra
     places = cut_lineage(lines.select("doc_id", "line_no", "line"))
     slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-places.count() * BANDS // SLICE_KEYS))
     pairs = cut_lineage(lines.select("line", "text").mapInArrow(_signed(slices), "slice int, bands binary, lines binary")
-                        .groupBy("slice").applyInArrow(_candidates, "a long, b long").distinct())
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+                        .groupBy("slice").applyInArrow(_candidates, "a long, b long, band long").distinct())
+    wanted = cut_lineage(pairs.where("band is null").select(F.explode(F.array("a", "b")).alias("line")).distinct())
     texts = cut_lineage(lines.select("line", "text").join(small_side(wanted), "line").groupBy("line").agg(F.min("text").alias("text")))
-    links = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
-             .join(texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
-             .select("a", "b", "x", "y").mapInArrow(_linked(threshold_percent), "a long, b long"))
+    links = _links(pairs, texts, slices, threshold_percent)
     families = connected_components(links, "a", "b").withColumnRenamed("node", "line")
     found = places.join(families, "line", "left").select(
         "doc_id", "line_no", F.coalesce("component", "line").alias("component"))

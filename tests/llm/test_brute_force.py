@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelcast.llm.decontaminate import benchmark_hits
+from reelcast.llm.lines import repeated_lines
 from reelcast.llm.near_documents import near_documents
 
 
@@ -74,3 +75,18 @@ def test_benchmark_hits_match_a_word_by_word_search(spark):
     found = benchmark_hits(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
                            spark.createDataFrame(list(items.items()), "item_id long, text string"))
     assert {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in found.collect()} == expected
+
+
+def test_variants_of_a_line_join_it_however_many_there_are(spark):
+    """Each variant is near the original, and most are not near each other."""
+    rng = np.random.default_rng(3)
+
+    def letters(n):
+        return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz     "), n)).replace(" ", "_")
+
+    original = letters(160)
+    lines = [original] + [original[:at] + letters(7) + original[at + 7:] for at in rng.integers(0, 153, 300)]
+    lines += [letters(160) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r.doc_id for r in repeated_lines(docs).collect() if r.kept}
+    assert kept == {0, *range(301, 321)}
