@@ -1,7 +1,7 @@
 """Near-duplicate lines: MinHash over character shingles, exact check, components.
 
-Every line gets a MinHash signature of its eight-character shingles. Lines that
-agree in one of ten bands of the signature are candidates; their exact Jaccard
+Every line gets a MinHash signature of its five-character shingles. Lines that
+agree in one of 17 bands of the signature are candidates; their exact Jaccard
 similarity decides. A few lines of each band are compared with all others first,
 then every two lines of it that are not connected yet. Of the lines that links
 connect, one occurrence is kept.
@@ -21,8 +21,10 @@ from reelcast.llm.components import connected_components, small_side
 from reelcast.llm.words import CHUNK_BYTES, mix, powers
 from reelcast.session import cut_lineage
 
-SHINGLE_CHARS = 8
-BANDS, BAND_ROWS = 10, 4
+# One changed letter alters five shingles, which a line of 33 characters or more can bear at a similarity of 0.7.
+SHINGLE_CHARS = 5
+# Two lines of that similarity agree in one of the bands with a probability of 0.99.
+BANDS, BAND_ROWS = 17, 4
 SLICE_KEYS = 2_000_000
 BLOCK_LINES, BUCKET_LINES = 1000, 10_000
 
@@ -228,10 +230,10 @@ def text_lines(documents: DataFrame) -> DataFrame:
     return split.withColumn("text", F.trim("text")).where("text <> ''").withColumn("line", F.xxhash64("text"))
 
 
-def repeated_lines(documents: DataFrame, threshold_percent: int = 80) -> DataFrame:
+def repeated_lines(documents: DataFrame, threshold_percent: int = 70) -> DataFrame:
     """``(doc_id, line_no, component, kept)`` for every line that is not blank.
 
-    Lines are linked when the Jaccard similarity of their sets of eight-character
+    Lines are linked when the Jaccard similarity of their sets of five-character
     shingles (A-Z in lower case) reaches the threshold; equal lines always are.
     Of each component the occurrence with the smallest ``doc_id`` and
     ``line_no`` is kept. Line numbers count from 0 and include blank lines. A null text has no
