@@ -1,11 +1,16 @@
-"""Wording of common licences and licence notices."""
+"""Wording of common licences and licence notices; ``known_licenses`` holds the long texts, named by licence."""
+
+import re
+from pathlib import Path
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions:
+
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software.
+
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
@@ -19,14 +24,65 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+_APACHE_TERMS = """you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+def _gnu_header(name: str, version: str, later: bool, ending: str) -> str:
+    """The notice that the GNU licences ask for at the start of each source file."""
+    which = f"either version {version} of the License, or (at your option) any later version" if later else f"version {version} of the License"
+    thing = "library" if name.startswith("GNU L") else "program"
+    return f"""This {thing} is free software{":" if version == "3" else ";"} you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation{"," if later else ";"} {which}.
+
+This {thing} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
+
+You should have received a copy of the {name} along with this {thing}{ending}"""
+
+
+_GNU_ENDINGS = [
+    ". If not, see <http://www.gnu.org/licenses/>.",
+    "; if not, see <http://www.gnu.org/licenses/>.",
+    "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+    "; if not, write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+]
+_GNU_LICENSES = [
+    ("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The stored texts, also without what follows their terms, and the BSD texts also with unnumbered conditions."""
+    found = []
+    for path in sorted((Path(__file__).parent / "known_licenses").glob("*.txt")):
+        text, end = path.read_text(encoding="utf-8"), "END OF TERMS AND CONDITIONS"
+        found.append((path.stem, text))
+        if path.stem.startswith("BSD"):
+            found.append((path.stem, re.sub(r"(?m)^\d\. ", "", text)))
+        if end in text:
+            found.append((path.stem, text[: text.index(end) + len(end)]))
+    return found
+
+
 # (licence identifier, text); a licence may have several wordings.
 LICENSE_TEXTS = [
     ("MIT", _MIT_GRANT),
-    ("MIT", "MIT License\n" + _MIT_GRANT),
-    ("MIT", "The MIT License (MIT)\n" + _MIT_GRANT),
-    ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n"
+    ("MIT", "MIT License\n\n" + _MIT_GRANT),
+    ("MIT", "The MIT License (MIT)\n\n" + _MIT_GRANT),
+    ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n"
             + _ISC_DISCLAIMER),
-    ("0BSD", f"{_ISC_GRANT}.\n{_ISC_DISCLAIMER}"),
+    ("0BSD", f"{_ISC_GRANT}.\n\n{_ISC_DISCLAIMER}"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -35,4 +91,9 @@ LICENSE_TEXTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("MIT", "SPDX-License-Identifier: MIT"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); ' + _APACHE_TERMS),
+    ("MPL-2.0", _MPL_HEADER),
+    *((f"{license_id}-{'or-later' if later else 'only'}", _gnu_header(name, version, later, ending))
+      for license_id, name, version in _GNU_LICENSES for later in (True, False) for ending in _GNU_ENDINGS),
+    *_long_texts(),
 ]
