@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.llm.bpe import decode_ids, encode_texts
 from reelcast.llm.decontaminate import benchmark_hits, is_contaminated
+from reelcast.llm.divergence import source_divergence
 from reelcast.llm.language_model import score_texts, train
 from reelcast.llm.license_texts import LICENSE_TEXTS
 from reelcast.llm.licenses import license_matches
 from reelcast.llm.lines import repeated_lines
+from reelcast.llm.manifest import build_manifest, prove_rows, row_digest
 from reelcast.llm.mixing import mix_sources
 from reelcast.llm.near_documents import near_documents
 from reelcast.llm.passages import shared_passages
@@ -103,3 +108,35 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every text's byte-pair tokens and of what they decode to.
+
+    Two tokenizer versions, or two runs, agree on a corpus if these rows do. The
+    tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = decode_ids(encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), file).drop("text"), file)
+    return rows.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and which terms each one overuses."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document against the corpus manifest, with half of them altered.
+
+    Documents whose id has an even checksum claim the digest of their text without
+    line breaks, so the manifest must refuse exactly those that have any.
+    """
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = prove_rows(build_manifest(table(spark, data_dir, "documents"), row_digest(text=text)))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
