@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.distributions import kolmogorov_p
 from reelcast.operators.common import attach_scalars
+from reelcast.operators.events import plausible_time
 
 BASELINE_WINDOW = ("2026-01-05", "2026-02-02")
 RECENT_WINDOW = ("2026-02-02", "2026-03-02")
@@ -231,3 +232,63 @@ def drift_metrics_daily(interactions: DataFrame, base=BASELINE_WINDOW, recent=RE
             F.struct(F.lit("n_recent").alias("metric"), F.col("n_recent").cast("double").alias("value")),
         )).alias("m"))
     return metrics.select("date", F.col("m.metric").alias("metric"), F.col("m.value").alias("value"))
+
+
+def week_of(ts: Column) -> Column:
+    """The Monday that ends the week (Monday 00:00 to the next) of a time."""
+    return F.date_add(F.trunc(ts.cast("date"), "week"), 7)
+
+
+def weekly_samples(interactions: DataFrame) -> DataFrame:
+    """Per week, the distributions that drift tests compare: ``(run_date, sample, value, n)``.
+
+    Samples are 'rating' (ratings), 'activity' (rows per user) and 'popularity'
+    (rows per movie). Rows with implausible times are ignored.
+    """
+    rows = interactions.where(plausible_time(F.col("timestamp"))).withColumn("run_date", week_of(F.col("timestamp")))
+
+    def counted(values: DataFrame, sample: str) -> DataFrame:
+        return values.groupBy("run_date", F.col("value").cast("long").alias("value")).agg(
+            F.count(F.lit(1)).alias("n")).select("run_date", F.lit(sample).alias("sample"), "value", "n")
+
+    per = {key: rows.groupBy("run_date", key).agg(F.count(F.lit(1)).alias("value")) for key in ("user_id", "movie_id")}
+    return (counted(rows.withColumn("value", F.col("rating")), "rating")
+            .unionByName(counted(per["user_id"], "activity")).unionByName(counted(per["movie_id"], "popularity")))
+
+
+def psi_by_group(base: DataFrame, recent: DataFrame, keys: list[str], bins: int = 10, floor: float = 1e-6) -> DataFrame:
+    """``(*keys, psi)`` of histograms ``(*keys, value, n)``, with the bins and floors of ``psi_bins``.
+
+    Bins that are empty on both sides add nothing, so only filled ones are formed.
+    """
+    edges = base.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("n").alias("nb"))
+    half = F.when(F.col("lo") == F.col("hi"), 0.5).otherwise(0.0)
+    edges = edges.select(*keys, "nb", (F.col("lo") - half).alias("lo"), (F.col("hi") + half).alias("hi")).join(
+        recent.groupBy(*keys).agg(F.sum("n").alias("nr")), keys)
+    both = base.select(*keys, "value", F.col("n").alias("b"), F.lit(0).alias("r")).unionByName(
+        recent.select(*keys, "value", F.lit(0).alias("b"), F.col("n").alias("r"))).join(edges, keys)
+    spot = F.least(F.floor((F.col("value") - F.col("lo")) / ((F.col("hi") - F.col("lo")) / bins)) + 1, F.lit(bins))
+    shares = both.where(F.col("value").between(F.col("lo"), F.col("hi"))).groupBy(*keys, spot.alias("bin")).agg(
+        F.greatest(F.sum("b") / F.first("nb"), F.lit(floor)).alias("b"), F.greatest(F.sum("r") / F.first("nr"), F.lit(floor)).alias("r"))
+    return shares.groupBy(*keys).agg(F.sum((F.col("r") - F.col("b")) * F.log(F.col("r") / F.col("b"))).alias("psi"))
+
+
+def weekly_tests(samples: DataFrame) -> DataFrame:
+    """Each week of ``weekly_samples`` tested against every earlier one.
+
+    Returns ``(baseline_date, run_date, rating_p, activity_p, popularity_psi)``.
+    Histograms are small whatever the number of interactions.
+    """
+    keys = ["baseline_date", "run_date"]
+    weeks = samples.select("run_date").distinct()
+    pairs = weeks.select(F.col("run_date").alias("baseline_date")).join(weeks, F.col("baseline_date") < F.col("run_date"))
+    base = pairs.join(samples.withColumnRenamed("run_date", "baseline_date"), "baseline_date")
+    recent = pairs.join(samples, "run_date")
+
+    def of(sample: str) -> list[DataFrame]:
+        return [side.where(F.col("sample") == sample).select(*keys, "value", "n") for side in (base, recent)]
+
+    p = {sample: ks_from_histograms(*of(sample), group_cols=keys).select(*keys, F.col("p_value").alias(f"{sample}_p"))
+         for sample in ("rating", "activity")}
+    return p["rating"].join(p["activity"], keys).join(
+        psi_by_group(*of("popularity"), keys).withColumnRenamed("psi", "popularity_psi"), keys)

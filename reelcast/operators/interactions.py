@@ -190,3 +190,14 @@ def clean_types(df: DataFrame, min_rating: int = 1, max_rating: int = 5) -> Data
             .withColumn("movie_id", F.col("movie_id").cast("string"))
             .withColumn("watch_minutes", F.coalesce(F.col("watch_minutes"), F.lit(0)).cast("long"))
             .withColumn("rating", F.floor(rating).cast("int")))
+
+
+def silver_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """``after`` with ``change``: 'new', 'changed' or 'same' against an earlier silver table (None: no table yet)."""
+    if before is None:
+        return after.withColumn("change", F.lit("new"))
+    values = ["watch_minutes", "timestamp", "rating"]
+    known = before.select("user_id", "movie_id", F.struct(*values).alias("_known"))
+    change = (F.when(F.col("_known").isNull(), "new")
+              .when(F.col("_known").eqNullSafe(F.struct(*values)), "same").otherwise("changed"))
+    return after.join(known, ["user_id", "movie_id"], "left").select(*SILVER_COLUMNS, change.alias("change"))

@@ -3,9 +3,10 @@ validation and host availability."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.functions.arms import arm_of
 from reelcast.operators.common import attach_scalars
 
 
@@ -161,3 +162,36 @@ def impression_records(experiment_log: DataFrame) -> DataFrame:
                         F.posexplode("recommendations").alias("p", "movie_id")).select(
         "timestamp", "event_type", "user_id", "movie_id", "model",
         (F.col("p") + 1).cast("int").alias("position"), "session_id")
+
+
+def response_records(watches: DataFrame, ratings: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Tracker records of watches and ratings, each linked to the last recommendation before it.
+
+    ``watches`` has one row per watched pair (``first_watch``, ``minutes``),
+    ``ratings`` one per rating event. A response belongs to the latest impression
+    of the same user and movie that is not after it; at equal times the highest
+    ``msg_offset`` counts. Recommendations and responses of a pair are merged in
+    time order and the last recommendation is carried forward, so no response is
+    joined with all recommendations of a busy user.
+    """
+    none = F.lit(None).cast("double")
+    watched = watches.select("user_id", "movie_id", F.col("first_watch").alias("timestamp"), F.lit("watch").alias("interaction_type"),
+                             F.col("minutes").cast("double").alias("watch_duration_minutes"), none.alias("rating_value"))
+    rated = ratings.select("user_id", "movie_id", F.col("ts").alias("timestamp"), F.lit("rate").alias("interaction_type"),
+                           none.alias("watch_duration_minutes"), F.col("rating").cast("double").alias("rating_value"))
+    shown = impressions.select("user_id", "movie_id", F.col("ts").alias("timestamp"), "msg_offset")
+    merged = watched.unionByName(rated).unionByName(shown, allowMissingColumns=True)
+    # at equal times recommendations come first, the highest offset last among them
+    order = Window.partitionBy("user_id", "movie_id").orderBy(
+        "timestamp", F.col("interaction_type").isNotNull(), "msg_offset")
+    linked = merged.withColumn("session_id", F.last("msg_offset", ignorenulls=True).over(order).cast("string"))
+    return linked.where(F.col("interaction_type").isNotNull()).select(
+        "timestamp", F.lit("interaction").alias("event_type"), "user_id", "movie_id", "interaction_type",
+        F.when(F.col("session_id").isNotNull(), arm_of(F.col("user_id"))).alias("model"),
+        "session_id", "watch_duration_minutes", "rating_value")
+
+
+def feedback_records(responses: DataFrame) -> DataFrame:
+    """Experiment-log feedback rows for the ratings that follow a recommendation."""
+    return responses.where((F.col("interaction_type") == "rate") & F.col("session_id").isNotNull()).select(
+        "timestamp", F.lit("feedback").alias("event_type"), "user_id", "model", "movie_id", F.col("rating_value").alias("rating"))

@@ -10,8 +10,9 @@ current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcast.session import run_id
+from reelcast.session import cut_lineage, run_id
 
 # Text exports keep full microsecond precision of wall-clock times.
 MICRO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -69,6 +70,27 @@ def append_rows(df: DataFrame, table_dir: str, fmt: str = "parquet",
     writer.save(table_dir)
 
 
+def append_new_rows(df: DataFrame, table_dir: str, key: str, partition_by: list[str] | None = None) -> int:
+    """Append the rows of a delivery whose ``key`` the table does not hold yet; return how many.
+
+    A delivery given twice adds nothing the second time and leaves every file as
+    it is. Stored keys are read only in the delivery's own range, so old files
+    are skipped by their statistics. Rows that share a key within one delivery
+    are all kept; rows without a key cannot be recognised and are always new.
+    """
+    spark = df.sparkSession
+    delivery = cut_lineage(df)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        first, last = delivery.agg(F.min(key), F.max(key)).first()
+        stored = spark.read.schema(df.schema).parquet(table_dir).where(F.col(key).between(first, last)).select(key)
+        delivery = cut_lineage(delivery.join(stored, key, "left_anti").select(*df.columns))
+    added = delivery.count()
+    if added:
+        append_rows(delivery, table_dir, partition_by=partition_by)
+    return added
+
+
 def code_version() -> str:
     """Hash of this package's source, which names the code that trained a model."""
     import hashlib
