@@ -7,7 +7,9 @@ messages that fired, in rule order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.functions import jsondoc as J
@@ -56,14 +58,14 @@ def _messages(*rules):
     return F.array_compact(F.array(*rules))
 
 
-def validate_user_docs(user_docs: DataFrame) -> DataFrame:
-    """One quality record per user document: errors and warnings by rule."""
+def validate_user_docs(user_docs: DataFrame, *keep: str) -> DataFrame:
+    """One quality record per user document: errors and warnings by rule, and the columns ``keep``."""
     entity_id = F.regexp_replace("doc_key", "^user_", "")
-    base = user_docs.select(entity_id.alias("entity_id"), J.parse_object(F.col("doc")).alias("v"))
+    base = user_docs.select(entity_id.alias("entity_id"), J.parse_object(F.col("doc")).alias("v"), *keep)
     v = F.col("v")
     uid = J.field(v, "id")
     age = J.field(v, "age")
-    age_num = J.as_number(age).cast("long")
+    age_num = J.as_number(age)
     age_given = ~J.is_absent_or_null(age)
     gender = J.field(v, "gender")
     gender_text = J.as_text(gender)
@@ -76,8 +78,7 @@ def validate_user_docs(user_docs: DataFrame) -> DataFrame:
     )
     warnings = _messages(
         *[F.when(J.is_absent_or_null(J.field(v, f)), F.lit(f"missing {f}")) for f in USER_OPTIONAL],
-        F.when(age_given & age_num.isNotNull() & (age_num >= 0) & ((age_num < 13) | (age_num > 120)),
-               F.lit("unusual age")),
+        F.when(age_given & age_num.isNotNull() & ((age_num < 13) | (age_num > 120)), F.lit("unusual age")),
         F.when(~J.is_absent_or_null(gender) & (gender_text != "") & ~gender_text.isin(*KNOWN_GENDERS),
                F.lit("unusual gender")),
         F.when(zip_text.isNotNull() & ~F.length(zip_text).isin(5, 10), F.lit("unusual zip")),
@@ -87,9 +88,9 @@ def validate_user_docs(user_docs: DataFrame) -> DataFrame:
     return base.select(
         F.lit("user").alias("entity_type"), "entity_id",
         F.when(no_doc, F.array(F.lit("no document"))).otherwise(errors).alias("errors"),
-        F.when(no_doc, empty).otherwise(warnings).alias("warnings"),
+        F.when(no_doc, empty).otherwise(warnings).alias("warnings"), *keep,
     ).select("entity_type", "entity_id", (F.size("errors") == 0).alias("is_valid"),
-             "errors", "warnings")
+             "errors", "warnings", *keep)
 
 
 def validate_movie_docs(movie_docs: DataFrame, future_years: int = 2) -> DataFrame:
@@ -170,3 +171,50 @@ def common_issues(records: DataFrame, top_n: int = 3) -> DataFrame:
     return (counts.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= top_n)
             .select("severity", F.col("rank").cast("int"), "message", "n"))
+
+
+def _whole_number(value: Column) -> Column:
+    """A JSON number without its fraction, or text of digits, as BIGINT; else null."""
+    text = J.as_text(value)
+    return F.when(J.is_number(value), J.as_number(value).cast("long")).when(
+        J.is_string(value) & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+
+
+def strict_movie_checks(movie_docs: DataFrame, as_of: str) -> DataFrame:
+    """``movie_docs`` with ``is_valid`` (what is there is right) and ``strict_valid`` (complete and plausible too).
+
+    A valid document is a JSON object with an id equal to the cache key and a
+    title, and without wrong year, rating, runtime or genres. The strict check
+    also wants genres, year, rating, director and runtime, a year at most two
+    after ``as_of``, a runtime of 30 to 600 minutes and genres in the list.
+    """
+    v = J.parse_object(F.col("doc"))
+    fields = {name: J.field(v, name) for name in ("id", "title", "genres", "year", "rating", "director", "runtime")}
+    given = {name: ~J.is_absent_or_null(value) for name, value in fields.items()}
+    year, runtime, rating = _whole_number(fields["year"]), _whole_number(fields["runtime"]), J.as_number(fields["rating"])
+    genres = fields["genres"]
+    named = [given[name] & ~F.coalesce(J.is_string(fields[name]) & (J.as_text(fields[name]) == ""), F.lit(False)) for name in ("id", "title")]
+    right = [v.isNotNull(), *named, J.as_text(fields["id"]) == F.col("movie_id"),
+             ~given["year"] | (year >= 1888), ~given["rating"] | rating.between(0, 10), ~given["runtime"] | (runtime >= 1),
+             ~given["genres"] | J.is_array(genres) | J.is_string(genres)]
+    complete = [given[name] for name in ("genres", "year", "rating", "director", "runtime")]
+    plausible = [year <= F.year(F.lit(as_of).cast("date")) + 2, runtime.between(30, 600),
+                 ~J.is_array(genres) | (F.size(F.try_variant_get(genres, "$", "array<variant>")) > 0)]
+
+    def all_of(rules: list[Column]) -> Column:
+        return reduce(Column.__and__, [F.coalesce(rule, F.lit(False)) for rule in rules])
+
+    checked = movie_docs.withColumn("is_valid", all_of(right))
+    return checked.withColumn("strict_valid", F.col("is_valid") & all_of([*complete, *plausible]))
+
+
+def sync_documents(cache: DataFrame, needed: DataFrame, source: DataFrame) -> DataFrame:
+    """The whole cache after fetching what it lacks, with ``fetched`` true for new documents.
+
+    ``cache`` and ``source`` hold ``(entity_type, cache_key, doc)``, ``needed`` the
+    keys in use. Cached documents stay as they are; keys unknown to the source are left out.
+    """
+    key = ["entity_type", "cache_key"]
+    missing = needed.select(*key).distinct().join(cache.select(*key), key, "left_anti")
+    fetched = source.join(missing, key, "left_semi").dropDuplicates(key)
+    return cache.withColumn("fetched", F.lit(False)).unionByName(fetched.withColumn("fetched", F.lit(True)))

@@ -270,10 +270,9 @@ def ab_verdict(ctr: DataFrame, z: DataFrame, precision: DataFrame, audit: DataFr
 
 # ---------------------------------------------------------------- tracker watch-through
 
-def wtr_by_arm(spark: SparkSession, impressions: DataFrame, viewings: DataFrame,
-               min_minutes: float = 20, window_days: int = 7) -> DataFrame:
-    """Impressions whose pair's longest viewing reached ``min_minutes``, and
-    those whose viewing came at most ``window_days`` after (no lower bound)."""
+def credited_impressions(impressions: DataFrame, viewings: DataFrame, min_minutes: float, window_days: int) -> DataFrame:
+    """Impressions with the length of their pair's longest viewing: ``w`` if it reached
+    ``min_minutes``, ``iw`` if it also came at most ``window_days`` after (no lower bound)."""
     longest = (viewings.groupBy("user_id", "movie_id")
                .agg(F.min(F.struct((-F.col("watch_duration_minutes")).alias("neg"),
                                    F.col("timestamp").alias("vts"))).alias("best"))
@@ -283,7 +282,27 @@ def wtr_by_arm(spark: SparkSession, impressions: DataFrame, viewings: DataFrame,
     watched = F.coalesce(F.col("duration") >= min_minutes, F.lit(False))
     delay = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("view_ts"))
     in_window = watched & F.coalesce(delay <= F.lit(window_days * 86_400_000_000), F.lit(False))
-    flagged = joined.select("model", watched.alias("w"), in_window.alias("iw"), "duration")
+    return joined.select("timestamp", "model", watched.alias("w"), in_window.alias("iw"), "duration")
+
+
+def wtr_by_arm_daily(impressions: DataFrame, viewings: DataFrame, min_minutes: float = 20, window_days: int = 7) -> DataFrame:
+    """Watch-through per day of recommendation for both arms and over all, as a series for monitoring.
+
+    Every day with an impression has all three rows.
+    """
+    flagged = credited_impressions(impressions, viewings, min_minutes, window_days).withColumn("date", F.to_date("timestamp"))
+    of = {**{arm: F.coalesce(F.col("model") == arm, F.lit(False)) for arm in ARMS}, "all": F.lit(True)}
+    counts = [F.struct(F.lit(arm).alias("model"), F.count_if(mine).alias("impressions"), F.count_if(mine & F.col("w")).alias("watched"),
+                       F.count_if(mine & F.col("iw")).alias("in_window")) for arm, mine in of.items()]
+    rows = flagged.where(F.col("date").isNotNull()).groupBy("date").agg(F.array(*counts).alias("arms")).select("date", F.inline("arms"))
+    return rows.select("*", *(F.coalesce(F.try_divide(100.0 * F.col(c), F.col("impressions")), F.lit(0.0)).alias(name)
+                              for c, name in (("watched", "watch_rate"), ("in_window", "wtr"))))
+
+
+def wtr_by_arm(spark: SparkSession, impressions: DataFrame, viewings: DataFrame,
+               min_minutes: float = 20, window_days: int = 7) -> DataFrame:
+    """Per arm and overall, watched impressions, those watched in time and both rates."""
+    flagged = credited_impressions(impressions, viewings, min_minutes, window_days)
     aggs = [F.count(F.lit(1)).alias("impressions"), F.count_if("w").alias("watched"),
             F.count_if("iw").alias("in_window"), F.avg(F.when(F.col("iw"), F.col("duration"))).alias("mean_minutes")]
     rows = per_arm_and_total(flagged, "model", aggs, [*ARMS, "all"])

@@ -160,6 +160,10 @@ class HybridConfig:
     def as_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
 
+    @classmethod
+    def from_json(cls, text: str) -> "HybridConfig":
+        return cls(**json.loads(text))
+
 
 def _fitting_rows(rows: DataFrame, mu: float, content_weight: float) -> DataFrame:
     """Rating rows with what is left to explain, and the parts explained so far."""
@@ -182,7 +186,13 @@ def _update_biases(rows: DataFrame, weight: float) -> DataFrame:
 
 
 def _fit_factors(rows: DataFrame, cfg: HybridConfig, penalty: float) -> tuple[DataFrame, DataFrame]:
-    """User and movie tables (id, bias, factors), the factors fitted on what the biases leave."""
+    """User and movie tables (id, bias, factors), the factors fitted on what the biases leave.
+
+    A model without factors has empty arrays.
+    """
+    if cfg.n_factors == 0:
+        return tuple(cut_lineage(rows.select(key, F.col(bias).alias("bias"), F.array().cast("array<double>").alias("factors")).distinct())
+                     for key, bias in (("user_id", "bu"), ("movie_id", "bi")))
     from pyspark.ml.recommendation import ALS
 
     als = ALS(rank=cfg.n_factors, maxIter=cfg.als_iterations, regParam=penalty, userCol="uidx", itemCol="iidx",
@@ -205,6 +215,70 @@ def _with_model(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFram
             .drop("_bu", "_bi", "_p", "_q"))
 
 
+def validation_rows(train: DataFrame, content: tuple[DataFrame, ...], cfg: HybridConfig) -> DataFrame:
+    """Training rows with their content score; a seeded random part has ``split`` 'test', for validation."""
+    split = random_split(train.select("user_id", "movie_id", "rating"), cfg.validation_size, cfg.seed)
+    return cut_lineage(pair_content_scores(split, *content).withColumn("rating", F.col("rating").cast("double")))
+
+
+def fit_model(train: DataFrame, scored: DataFrame, content: tuple[DataFrame, ...], cfg: HybridConfig) -> FactorModel:
+    """The hybrid model fitted on all rows of ``scored`` (user, movie, rating, content score).
+
+    ``cfg.als_reg`` is the factors' penalty; without factors only biases are fitted.
+    """
+    mu = scored.agg(F.avg("rating")).first()[0]
+    rows = _fitting_rows(scored, mu, cfg.content_weight)
+    for rnd in range(cfg.rounds):
+        if rnd:
+            rows = _with_model(rows, users, items).drop("biases")
+        rows = _update_biases(rows, cfg.regularization)
+        users, items = _fit_factors(rows, cfg, cfg.als_reg)
+    params = train.sparkSession.createDataFrame(
+        [("hybrid", float(mu), int(cfg.n_factors), float(cfg.content_weight), cfg.as_json())],
+        "algorithm string, mu double, n_factors int, content_weight double, config string")
+    seen = scored.select("user_id", "movie_id", F.col("rating").cast("int").alias("rating"))
+    return FactorModel(params, users, items, *content, seen, fe.popular_movies(train))
+
+
+# Sizes and factor penalties tried by default: biases and content alone, then a few factors held back more or less.
+TUNED_SETTINGS = ((0, 1.0), (8, 0.2), (8, 1.0))
+
+
+def tune_hybrid(train: DataFrame, movies: DataFrame, settings: tuple[tuple[int, float], ...] = TUNED_SETTINGS,
+                config: HybridConfig | None = None) -> tuple[list[tuple[int, float, float | None]], FactorModel]:
+    """Fit each setting (factors, penalty) without the validation rows, then the best one on all rows.
+
+    Returns the settings with their validation error, the best first, and the
+    refitted model. Equal errors go to fewer factors, then to the larger penalty.
+    Content scores and the split are prepared once for all fits.
+    """
+    cfg = config or HybridConfig()
+    content = content_inputs(train, movies)
+    scored = validation_rows(train, content, cfg)
+    fitting, held_out = (scored.where(F.col("split") == part) for part in ("train", "test"))
+    tried = []
+    for factors, penalty in settings:
+        model = fit_model(train, fitting, content, replace(cfg, n_factors=factors, als_reg=penalty))
+        mu, weight = model.params.select("mu", "content_weight").first()
+        error = clip(F.lit(mu) + F.col("biases") + F.col("interaction") + weight * F.col("content")) - F.col("rating")
+        tried.append((factors, penalty, _with_model(held_out, model.users, model.items).agg(F.sqrt(F.avg(error * error))).first()[0]))
+    tried.sort(key=lambda t: (float("inf") if t[2] is None else t[2], t[0], -t[1]))
+    factors, penalty, _ = tried[0]
+    return tried, fit_model(train, scored, content, replace(cfg, n_factors=factors, als_reg=penalty))
+
+
+def bias_model(train: DataFrame) -> FactorModel:
+    """Global mean and unshrunk biases alone, the yardstick for fitted models."""
+    stats = fe.global_bias_stats(train)
+    sides = [stats.where(F.col("kind") == kind).select(F.col("id").alias(key), "bias", F.array().cast("array<double>").alias("factors"))
+             for kind, key in (("user", "user_id"), ("movie", "movie_id"))]
+    params = train.agg(F.avg("rating").alias("mu")).select(
+        F.lit("bias").alias("algorithm"), "mu", F.lit(0).alias("n_factors"), F.lit(0.0).alias("content_weight"))
+    empty = content_inputs(train.limit(0), train.sparkSession.createDataFrame(
+        [], "movie_id string, genres array<string>, vote_average double, popularity double"))
+    return FactorModel(params, *sides, *empty, train.select("user_id", "movie_id", "rating"), fe.popular_movies(train))
+
+
 def train_hybrid(spark: SparkSession, train: DataFrame, movies: DataFrame,
                  config: HybridConfig | None = None) -> tuple[FactorModel, DataFrame]:
     """Biases and latent factors under squared error with L2, plus a fixed
@@ -218,10 +292,8 @@ def train_hybrid(spark: SparkSession, train: DataFrame, movies: DataFrame,
     with that penalty on all training rows.
     """
     cfg = config or HybridConfig()
-    profiles, taste, content = content_inputs(train, movies)
-    split = random_split(train.select("user_id", "movie_id", "rating"), cfg.validation_size, cfg.seed)
-    scored = pair_content_scores(split, profiles, taste, content)
-    scored = cut_lineage(scored.withColumn("rating", F.col("rating").cast("double")))
+    content = content_inputs(train, movies)
+    scored = validation_rows(train, content, cfg)
     w = cfg.content_weight
 
     fit = scored.where(F.col("split") == "train")
@@ -246,19 +318,7 @@ def train_hybrid(spark: SparkSession, train: DataFrame, movies: DataFrame,
         history.append((rnd, rmse["train"], rmse["val"], best))
         rows = _with_model(rows, users, items).drop("biases")
 
-    mu = scored.agg(F.avg("rating")).first()[0]
-    rows = _fitting_rows(scored, mu, w)
-    for rnd in range(cfg.rounds):
-        if rnd:
-            rows = _with_model(rows, users, items).drop("biases")
-        rows = _update_biases(rows, cfg.regularization)
-        users, items = _fit_factors(rows, cfg, choices[0])
-    params = spark.createDataFrame(
-        [("hybrid", float(mu), int(cfg.n_factors), float(w), replace(cfg, als_reg=choices[0]).as_json())],
-        "algorithm string, mu double, n_factors int, content_weight double, config string")
-    model = FactorModel(params, users, items, profiles, taste, content,
-                        scored.select("user_id", "movie_id", F.col("rating").cast("int").alias("rating")),
-                        fe.popular_movies(train))
+    model = fit_model(train, scored, content, replace(cfg, als_reg=choices[0]))
     hist = spark.createDataFrame(history, "round int, train_rmse double, val_rmse double, best_val_rmse double")
     return model, hist
 

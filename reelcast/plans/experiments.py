@@ -67,6 +67,10 @@ def wtr_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.wtr_by_arm(spark, _t(spark, data_dir, "impressions"), _t(spark, data_dir, "viewings"))
 
 
+def wtr_by_arm_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.wtr_by_arm_daily(_t(spark, data_dir, "impressions"), _t(spark, data_dir, "viewings"))
+
+
 def wtr_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.wtr_comparison(wtr_by_arm(spark, data_dir))
 

@@ -20,7 +20,7 @@ WITH udocs AS (
   SELECT entity_id, j, trunc({_AGE}) AS age_num,
     CASE WHEN j IS NULL THEN ['no document'] ELSE list_filter([
       CASE WHEN {_absent('id')} OR (json_type(j, '$.id') = 'VARCHAR' AND j->>'$.id' = '') THEN 'missing id' END,
-      CASE WHEN NOT {_absent('age')} AND (trunc({_AGE}) IS NULL OR trunc({_AGE}) < 0) THEN 'invalid age' END,
+      CASE WHEN NOT {_absent('age')} AND ({_AGE} IS NULL OR {_AGE} < 0) THEN 'invalid age' END,
       CASE WHEN NOT {_absent('id')} AND j->>'$.id' <> entity_id THEN 'id mismatch' END
     ], lambda x: x IS NOT NULL) END AS errors,
     CASE WHEN j IS NULL THEN []::VARCHAR[] ELSE list_filter([
@@ -28,7 +28,7 @@ WITH udocs AS (
       CASE WHEN {_absent('gender')} THEN 'missing gender' END,
       CASE WHEN {_absent('occupation')} THEN 'missing occupation' END,
       CASE WHEN {_absent('zip_code')} THEN 'missing zip_code' END,
-      CASE WHEN NOT {_absent('age')} AND trunc({_AGE}) >= 0 AND (trunc({_AGE}) < 13 OR trunc({_AGE}) > 120)
+      CASE WHEN NOT {_absent('age')} AND ({_AGE} < 13 OR {_AGE} > 120)
            THEN 'unusual age' END,
       CASE WHEN NOT {_absent('gender')} AND j->>'$.gender' <> ''
            AND j->>'$.gender' NOT IN ('M', 'F', 'Male', 'Female', 'Other', 'Non-binary') THEN 'unusual gender' END,

@@ -11,11 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.operators import documents as docs
 from reelcast.operators import drift as dr
 from reelcast.operators import events as ev
 from reelcast.operators import interactions as ix
 from reelcast.operators import serving as sv
 from reelcast.plans.layers import movies, silver
+from reelcast.plans.stream_events import events as parsed_events
 from reelcast.plans.stream_events import impressions, ratings, watches
 from reelcast.session import cut_lineage, run_id, work_path
 from reelcast.sources.files import scan_bronze
@@ -128,3 +130,40 @@ def weekly_retraining(interactions: DataFrame, root: str) -> DataFrame:
     write_version(samples.join(runs.where("retrain").select("run_date"), "run_date"), f"{root}/baselines", partition_by=["run_date"])
     write_version(runs.withColumn("day", F.col("run_date")), f"{root}/drift_reports", fmt="json", partition_by=["day"])
     return runs
+
+
+def metadata_cache_sync(spark: SparkSession, data_dir: str, as_of: str = "2026-01-20 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """The document cache after fetching what movies and users of the stream lack, stored with its quality records.
+
+    Documents fetched before ``as_of`` are the cache, later ones what the source would deliver.
+    """
+    root = out_dir or work_path(spark, "metadata_cache", run_id())
+    known = [read_table(spark, data_dir, f"{kind}_docs").select(F.lit(kind).alias("entity_type"), F.col(key).alias("cache_key"), "fetched_at", "doc")
+             for kind, key in (("movie", "movie_id"), ("user", "doc_key"))]
+    documents = known[0].unionByName(known[1])
+    cached = F.coalesce(F.col("fetched_at") < F.lit(as_of).cast("timestamp_ntz"), F.lit(False))
+    used = parsed_events(spark, data_dir).where(F.col("event_type").isin("watch", "rating")).select(F.inline(F.array(
+        F.struct(F.lit("movie").alias("entity_type"), F.col("movie_id").alias("cache_key")),
+        F.struct(F.lit("user").alias("entity_type"), F.concat(F.lit("user_"), F.col("user_id")).alias("cache_key")))))
+    synced = spark.read.parquet(write_version(docs.sync_documents(documents.where(cached), used, documents.where(~cached)), f"{root}/documents"))
+    new = synced.where("fetched").drop("fetched")
+    movie_checks = docs.validate_movie_docs(new.where("entity_type = 'movie'").select(
+        F.col("cache_key").alias("movie_id"), F.lit(as_of).cast("timestamp_ntz").alias("fetched_at"), "doc"))
+    user_checks = docs.validate_user_docs(new.where("entity_type = 'user'").select(F.col("cache_key").alias("doc_key"), "doc"))
+    write_version(movie_checks.unionByName(user_checks), f"{root}/quality_records", fmt="json")
+    return synced.select("entity_type", "cache_key", "doc", "fetched")
+
+
+def strict_document_gate(spark: SparkSession, data_dir: str, as_of: str = "2026-03-02", out_dir: str | None = None) -> DataFrame:
+    """Strict check of all metadata documents: flawless ones are admitted, the others go to quarantine."""
+    root = out_dir or work_path(spark, "document_gate", run_id())
+    flags = ["is_valid", "strict_valid"]
+    films = docs.strict_movie_checks(read_table(spark, data_dir, "movie_docs"), as_of).select(
+        F.lit("movie").alias("entity_type"), F.col("movie_id").alias("entity_id"), "doc", *flags)
+    people = read_table(spark, data_dir, "user_docs")
+    users = docs.validate_user_docs(people, "doc").select(
+        "entity_type", "entity_id", "doc", "is_valid", (F.col("is_valid") & (F.size("warnings") == 0)).alias("strict_valid"))
+    checked = cut_lineage(films.unionByName(users))
+    for name, part in (("admitted", F.col("strict_valid")), ("quarantine", ~F.col("strict_valid"))):
+        write_version(checked.where(part), f"{root}/{name}")
+    return checked.drop("doc")

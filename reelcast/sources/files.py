@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcast.operators.events import plausible_time
+from reelcast.session import cut_lineage
 
 BRONZE_SCHEMAS = {
     "watch": "msg_offset long, ts timestamp_ntz, user_id string, movie_id string, minute int, event_date date",
@@ -64,6 +65,45 @@ def scan_tolerant(spark: SparkSession, path: str, ts_col: str = "ts",
     return observed.where(plausible_time(F.col(ts_col))), obs
 
 
+def scan_health(spark: SparkSession, folder: str, schema: T.StructType | str, ts_col: str = "ts") -> DataFrame:
+    """Health of every Parquet file below ``folder``: ``(path, readable, rows_kept, rows_dropped)``.
+
+    Unreadable files are skipped and never stop the scan. Rows without a
+    plausible time are dropped and counted. A file that gives no row counts as
+    readable only if it ends like a Parquet file; just those files are opened
+    again, by name.
+    """
+    def files(paths) -> DataFrame:
+        return spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(paths)
+
+    kept = F.coalesce(plausible_time(F.col(ts_col)), F.lit(False))
+    read = (spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").parquet(folder)
+            .groupBy(F.col("_metadata.file_path").alias("path"))
+            .agg(F.count_if(kept).alias("rows_kept"), F.count_if(~kept).alias("rows_dropped")))
+    found = cut_lineage(files(folder).select(F.col("_metadata.file_path").alias("path")).join(read, "path", "left"))
+    silent = [r.path for r in found.where("rows_kept is null").select("path").collect()]  # damaged or empty files only
+    if silent:
+        whole = files(silent).select(F.col("_metadata.file_path").alias("path"), (F.substring("content", -4, 4) == F.lit(b"PAR1")).alias("whole"))
+        found = found.join(whole, "path", "left")
+    else:
+        found = found.withColumn("whole", F.lit(True))
+    none = F.lit(0).cast("long")
+    return found.select("path", (F.col("rows_kept").isNotNull() | F.col("whole")).alias("readable"),
+                        F.coalesce("rows_kept", none).alias("rows_kept"), F.coalesce("rows_dropped", none).alias("rows_dropped"))
+
+
+def scan_health_by_date(spark: SparkSession, folder: str, schema: T.StructType | str, ts_col: str = "ts") -> DataFrame:
+    """``scan_health`` per ``event_date`` folder; fails if no row at all is kept."""
+    day = F.to_date(F.regexp_extract("path", "/event_date=([^/]+)/", 1))
+    days = cut_lineage(scan_health(spark, folder, schema, ts_col).groupBy(day.alias("event_date")).agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(~F.col("readable")).alias("skipped_files"),
+        F.sum("rows_kept").alias("rows_kept"), F.sum("rows_dropped").alias("rows_dropped")))
+    if not days.agg(F.sum("rows_kept")).first()[0]:
+        raise ValueError(f"no readable row with a plausible time below {folder}")
+    return days
+
+
 def read_json_log(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """An append-only JSON-lines log, malformed lines dropped."""
     return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)

@@ -1,12 +1,14 @@
 """Fitted models on planted low-rank ratings (generated by the test)."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelcast.operators import features, models
+from reelcast.plans.model_selection import backtest
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +88,27 @@ def test_svd_reconstructs_the_residual_matrix(spark, planted):
     expected = np.linalg.svd(dense, compute_uv=False)[: min(n_u, n_i) - 1]
     got = [r["singular_value"] for r in values.orderBy("component").collect()]
     assert got == pytest.approx(list(expected), rel=1e-6, abs=1e-6)
+
+
+def test_tuning_picks_factors_only_where_they_help(spark, planted):
+    train, test, movies = planted
+    cfg = models.HybridConfig(rounds=1, content_weight=0.0)
+    tried, model = models.tune_hybrid(train, movies, ((0, 1.0), (3, 0.05)), cfg)
+    assert [t[:2] for t in tried] == [(3, 0.05), (0, 1.0)] and tried[0][2] < tried[1][2]
+    assert model.param("n_factors") == 3 and model.users.count() == 60
+    flat = train.withColumn("rating", F.lit(3))
+    tied, _ = models.tune_hybrid(flat, movies, ((0, 0.1), (0, 1.0)), cfg)
+    assert [t[:2] for t in tied] == [(0, 1.0), (0, 0.1)]
+
+
+def test_backtest_sees_only_the_past(spark, planted):
+    train, _, movies = planted
+    start = datetime(2026, 2, 2)
+    week = F.abs(F.xxhash64("user_id", "movie_id")) % 3  # two weeks of history before each test week
+    rows = train.withColumn("timestamp", (F.lit(start) + F.make_dt_interval(days=(week - 1) * 7)).cast("timestamp_ntz"))
+    cfg = models.HybridConfig(n_factors=3, als_reg=0.1, rounds=1, content_weight=0.0)
+    found = backtest(rows, movies, start, cfg).orderBy("cutoff").collect()
+    sizes = {r.w: r.n for r in rows.groupBy(week.alias("w")).agg(F.count("*").alias("n")).collect()}
+    assert [(str(r.cutoff), r.n_train, r.n_test) for r in found] == [
+        ("2026-02-02", sizes[0], sizes[1]), ("2026-02-09", sizes[0] + sizes[1], sizes[2])]
+    assert sum(r.n_test * r.rmse**2 for r in found) < sum(r.n_test * r.baseline_rmse**2 for r in found)
