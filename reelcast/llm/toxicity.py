@@ -22,6 +22,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i",
 }
 LEAST_LETTERS, MOST_LETTERS = 4, 12
+PART = 1 << 19
 
 
 def folding_table() -> np.ndarray:
@@ -77,17 +79,33 @@ class Lexicon:
         if not self.weights:
             return None
         out = ahocorasick.Automaton()
-        for term, weight in self.weights.items():
-            out.add_word(term, weight)
+        for phrase, weight in self.weights.items():
+            # an exception ends with the term that it excepts, or begins with it
+            own = [term for term, other in self.weights.items() if weight < 0 and other == -weight]
+            within = next((term for term in own if phrase.startswith(term)), phrase)
+            further = 0 if any(map(phrase.endswith, own)) else len(phrase) - len(within)
+            out.add_word(phrase, (weight, further))
         out.make_automaton()
         return out
 
 
+def _total(matches: Iterator[tuple[int, tuple[float, int]]]) -> float:
+    """Sum of term weights, each occurrence of a term excepted at most once."""
+    total, excepted = 0.0, set()
+    for end, (weight, further) in matches:
+        if weight < 0:
+            if end - further in excepted:
+                continue
+            excepted.add(end - further)
+        total += weight
+    return max(0.0, total)
+
+
 def weigh(folded: list[str], automaton: ahocorasick.Automaton | None) -> np.ndarray:
     """Summed term weight of each text over the logarithm of its length in words."""
     if automaton is None:
         return np.zeros(len(folded))
-    return np.array([max(0.0, sum(w for _, w in automaton.iter(x))) / np.log2(4 + x.count(" ")) for x in folded])
+    return np.array([_total(automaton.iter(x)) / np.log2(4 + x.count(" ")) for x in folded])
 
 
 def _terms(text: str) -> set[str]:
@@ -99,11 +117,21 @@ def _terms(text: str) -> set[str]:
     return out
 
 
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive texts of about ``PART`` characters or bytes together, which bounds what is held at once."""
+    ends, first = np.cumsum(sizes), 0
+    while first < len(ends):
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + PART, side="right")))
+        yield slice(first, last)
+        first = last
+
+
 def _count_terms(table: np.ndarray):
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 128):  # bounds the terms held at once
-                part = frame.iloc[at: at + 128]
+            for some in _parts(frame["text"].str.len().to_numpy()):
+                part = frame.iloc[some]
                 found = {0: Counter(), 1: Counter()}
                 for text, toxic in zip(fold(part["text"].tolist(), table), part["toxic"]):
                     found[int(toxic)].update(_terms(text))
@@ -222,8 +250,8 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):  # bounds the folded copies
-                part = batch.slice(at, 512)
+            for some in _parts(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)):
+                part = batch.slice(some.start, some.stop - some.start)
                 x = lexicon.slope * weigh(fold(part.column(1).to_pylist(), table), automaton) + lexicon.level
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30))))], ["doc_id", "score"])
