@@ -16,21 +16,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.llm.components import small_side
 from reelcast.session import cut_lineage
 
 FAN_OUT = 3
 # The tree on top of all sources; sources' trees are numbered from 0.
 TOP = -1
+# Up to so many source names are sent to every task.
+NAMED_SOURCES = 100_000
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 # One row per leaf and level: the digest folded so far and the digests beside it.
+# Digests are stored as bytes, half as long as their hex text, and hashed as hex text.
 CLIMB = """
 WITH RECURSIVE climb (leaf_tree, leaf_at, step, tree, level, at, folded, beside) AS (
-    SELECT leaf_tree, leaf_at, 0, tree, 0, at, claimed, '' FROM {leaves}
+    SELECT leaf_tree, leaf_at, 0, tree, 0, at, claimed, X'' FROM {leaves}
     UNION ALL
     SELECT leaf_tree, leaf_at, step + 1, up_tree, up_level, up_at,
-           sha2(concat(before, folded, after), 256), concat(before, after)
+           unhex(sha2(lower(hex(concat(before, folded, after))), 256)), concat(before, after)
     FROM climb JOIN {nodes} AS node
     ON climb.tree = node.tree AND climb.level = node.level AND climb.at = node.at
 )
@@ -41,7 +45,7 @@ SELECT leaf_tree, leaf_at, step, folded, beside FROM climb
 class Manifest(NamedTuple):
     """Stored rows of a manifest.
 
-    ``leaves`` has each row's id, source, place (``tree``, ``at``), digest
+    ``leaves`` has each row's id, place (``tree``, ``at``), digest
     ``leaf`` and the digest ``claimed`` for it; ``nodes`` has the parent of each
     node and the digests before and after it there; ``subroots`` has the digest
     of each source's tree. ``root`` is None for an empty table.
@@ -62,6 +66,15 @@ def row_digest(**changed: Column) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
 
 
+def _hex(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
+def _joined(digests: Column) -> Column:
+    """The bytes of an array of digests, one after the other."""
+    return F.aggregate(digests, F.lit(b""), lambda all_, digest: F.concat(all_, digest))
+
+
 def _numbered(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
     """``rows`` with their place by ``order`` within ``group``, from 0.
 
@@ -95,9 +108,9 @@ def _grow(leaves: DataFrame, crown: bool) -> tuple[DataFrame | None, DataFrame]:
             "tree", F.lit(level).alias("level"), (F.col("up_at") * FAN_OUT + F.col("k")).alias("at"),
             F.when(top, TOP).otherwise(F.col("tree")).alias("up_tree"), F.when(top, 0).otherwise(level + 1).alias("up_level"),
             F.when(top, F.col("tree")).otherwise(F.col("up_at")).alias("up_at"),
-            F.array_join(F.slice("digests", F.lit(1), F.col("k")), "").alias("before"),
-            F.array_join(F.slice("digests", F.col("k") + 2, F.lit(FAN_OUT)), "").alias("after")))
-        leaves = runs.select("tree", F.col("up_at").alias("at"), "last", F.sha2(F.array_join("digests", ""), 256).alias("digest"))
+            _joined(F.slice("digests", F.lit(1), F.col("k"))).alias("before"),
+            _joined(F.slice("digests", F.col("k") + 2, F.lit(FAN_OUT))).alias("after")))
+        leaves = runs.select("tree", F.col("up_at").alias("at"), "last", F.unhex(F.sha2(_hex(_joined(F.col("digests"))), 256)).alias("digest"))
         roots.append(leaves.where("last = 0"))
         level += 1
     return reduce(DataFrame.union, nodes) if nodes else None, reduce(DataFrame.union, roots).select("tree", "digest")
@@ -112,11 +125,12 @@ def build_manifest(documents: DataFrame, claimed: Column | None = None) -> Manif
     row's own. Columns other than the hashed fields are ignored.
     """
     leaf = row_digest()
-    rows = cut_lineage(documents.select("doc_id", "source", leaf.alias("leaf"), (leaf if claimed is None else claimed).alias("claimed")))
+    rows = cut_lineage(documents.select("doc_id", "source", F.unhex(leaf).alias("leaf"), F.unhex(leaf if claimed is None else claimed).alias("claimed")))
     trees = _numbered(rows.select("source").distinct(), [], ["source"], "tree").withColumnRenamed("source", "name")
-    placed = rows.join(trees, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    # one source may hold most rows, so rows are not dealt out by source where its table fits every task
+    placed = rows.join(small_side(cut_lineage(trees), NAMED_SOURCES), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
     leaves = cut_lineage(_numbered(placed, ["tree"], ["doc_id", "leaf", "claimed"], "at"))
-    lasts = leaves.groupBy("tree").agg(F.max("at").alias("last"))
+    lasts = small_side(cut_lineage(leaves.groupBy("tree").agg(F.max("at").alias("last"))))
     nodes, subroots = _grow(leaves.join(lasts, "tree").select("tree", "at", "last", F.col("leaf").alias("digest")), crown=False)
     subroots = cut_lineage(subroots)
     sources = subroots.count()
@@ -124,9 +138,9 @@ def build_manifest(documents: DataFrame, claimed: Column | None = None) -> Manif
                                       F.lit(sources - 1).cast("long").alias("last"), "digest"), crown=True)
     linked = [part for part in (nodes, top) if part is not None]
     empty = leaves.sparkSession.createDataFrame(
-        [], "tree long, level int, at long, up_tree long, up_level int, up_at long, before string, after string")
+        [], "tree long, level int, at long, up_tree long, up_level int, up_at long, before binary, after binary")
     found = root.first()
-    return Manifest(leaves.join(lasts, "tree"), cut_lineage(reduce(DataFrame.unionByName, linked, empty)), subroots, found and found.digest)
+    return Manifest(leaves.join(lasts, "tree"), cut_lineage(reduce(DataFrame.unionByName, linked, empty)), subroots, found and found.digest.hex())
 
 
 def prove_rows(manifest: Manifest) -> DataFrame:
@@ -149,7 +163,8 @@ def prove_rows(manifest: Manifest) -> DataFrame:
         spark.conf.set(_ROW_LIMIT, before)
     beside = F.array_sort(F.collect_list(F.struct("step", "beside")))
     proofs = steps.groupBy(F.col("leaf_tree").alias("tree"), F.col("leaf_at").alias("at")).agg(
-        F.array_join(F.transform(beside, lambda x: x.beside), "").alias("proof"), F.max_by("folded", "step").alias("folded_root"))
+        _joined(F.transform(beside, lambda x: x.beside)).alias("proof"), F.max_by("folded", "step").alias("folded_root"))
     return manifest.leaves.join(proofs, ["tree", "at"]).join(
-        manifest.subroots.withColumnRenamed("digest", "subroot"), "tree").select(
-        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), "proof", "folded_root")
+        small_side(manifest.subroots.withColumnRenamed("digest", "subroot")), "tree").select(
+        "doc_id", _hex(F.col("leaf")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"), F.lit(manifest.root).alias("root"),
+        _hex(F.col("proof")).alias("proof"), _hex(F.col("folded_root")).alias("folded_root"))
