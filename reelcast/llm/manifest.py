@@ -97,12 +97,15 @@ def _grow(leaves: DataFrame, crown: bool) -> tuple[DataFrame | None, DataFrame]:
     """
     level, nodes, roots = 0, [], [leaves.where("last = 0")]
     largest = leaves.agg(F.max("last")).first()[0] or 0
+    parts = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while largest > 0:
         largest //= FAN_OUT
         run = F.floor(F.col("at") / FAN_OUT).alias("up_at")
-        runs = cut_lineage(leaves.where("last > 0").groupBy("tree", run).agg(
+        runs = leaves.where("last > 0").groupBy("tree", run).agg(
             F.floor(F.max("last") / FAN_OUT).alias("last"),
-            F.transform(F.array_sort(F.collect_list(F.struct("at", "digest"))), lambda x: x.digest).alias("digests")))
+            F.transform(F.array_sort(F.collect_list(F.struct("at", "digest"))), lambda x: x.digest).alias("digests"))
+        parts = max(1, parts // FAN_OUT)  # files shrink in number with the level, not in size
+        runs = cut_lineage(runs.coalesce(parts))
         top = (F.col("last") == 0) & F.lit(not crown)
         nodes.append(runs.select("*", F.posexplode("digests").alias("k", "digest")).select(
             "tree", F.lit(level).alias("level"), (F.col("up_at") * FAN_OUT + F.col("k")).alias("at"),
@@ -155,15 +158,15 @@ def prove_rows(manifest: Manifest) -> DataFrame:
     starts = manifest.leaves.select(
         F.col("tree").alias("leaf_tree"), F.col("at").alias("leaf_at"), "claimed",
         F.when(lone, TOP).otherwise(F.col("tree")).alias("tree"), F.when(lone, F.col("tree")).otherwise(F.col("at")).alias("at"))
+    beside = F.array_sort(F.collect_list(F.struct("step", "beside")))
     before = spark.conf.get(_ROW_LIMIT)
     spark.conf.set(_ROW_LIMIT, "-1")
     try:
-        steps = cut_lineage(spark.sql(CLIMB, leaves=starts, nodes=manifest.nodes))
+        steps = spark.sql(CLIMB, leaves=starts, nodes=manifest.nodes)
+        proofs = cut_lineage(steps.groupBy(F.col("leaf_tree").alias("tree"), F.col("leaf_at").alias("at")).agg(
+            _joined(F.transform(beside, lambda x: x.beside)).alias("proof"), F.max_by("folded", "step").alias("folded_root")))
     finally:
         spark.conf.set(_ROW_LIMIT, before)
-    beside = F.array_sort(F.collect_list(F.struct("step", "beside")))
-    proofs = steps.groupBy(F.col("leaf_tree").alias("tree"), F.col("leaf_at").alias("at")).agg(
-        _joined(F.transform(beside, lambda x: x.beside)).alias("proof"), F.max_by("folded", "step").alias("folded_root"))
     return manifest.leaves.join(proofs, ["tree", "at"]).join(
         small_side(manifest.subroots.withColumnRenamed("digest", "subroot")), "tree").select(
         "doc_id", _hex(F.col("leaf")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"), F.lit(manifest.root).alias("root"),
