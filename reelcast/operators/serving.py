@@ -37,11 +37,11 @@ def list_diversity(served_lists: DataFrame) -> DataFrame:
 def one_per_request(served_lists: DataFrame) -> DataFrame:
     """The earliest record of each request id (retries are logged twice).
 
-    Records with equal times are ordered by version, commit and user so the
-    choice never depends on partitioning.
+    Records with equal times are ordered by version, commit and user, null
+    first, so the choice never depends on partitioning.
     """
     cols = [c for c in served_lists.columns if c not in ("request_id", "ts")]
-    order = [F.coalesce(F.col(c), F.lit("")).alias(f"_o_{c}")
+    order = [F.col(c).alias(f"_o_{c}")
              for c in ("model_version", "pipeline_git_commit", "user_id")]
     best = served_lists.groupBy("request_id").agg(
         F.min(F.struct(F.col("ts"), *order, *[F.col(c) for c in cols])).alias("r"))

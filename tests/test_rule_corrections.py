@@ -44,3 +44,11 @@ def test_ratings_out_of_range_are_dropped(spark):
     movies = spark.createDataFrame([("a", 100), ("b", 100)], "movie_id string, runtime int")
     found = ratings_from_interactions(minutes, latest, movies, min_interactions=1).collect()
     assert [r.movie_id for r in found] == ["b"]
+
+
+def test_equal_times_prefer_the_record_without_a_commit(spark):
+    from reelcast.operators.serving import one_per_request
+    rows = [("r", "v", commit, "u") for commit in ("", None, "a")]  # made-up records of one request
+    table = spark.createDataFrame(rows, "request_id string, model_version string, pipeline_git_commit string, user_id string")
+    found = one_per_request(table.selectExpr("timestamp_ntz'2026-01-05 00:00:00' as ts", "*"))
+    assert [r.pipeline_git_commit for r in found.collect()] == [None]
