@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.functions import jsondoc as J
 from reelcast.functions.arms import arm_of
 from reelcast.operators.common import attach_scalars
 
@@ -195,3 +196,26 @@ def feedback_records(responses: DataFrame) -> DataFrame:
     """Experiment-log feedback rows for the ratings that follow a recommendation."""
     return responses.where((F.col("interaction_type") == "rate") & F.col("session_id").isNotNull()).select(
         "timestamp", F.lit("feedback").alias("event_type"), "user_id", "model", "movie_id", F.col("rating_value").alias("rating"))
+
+
+def model_version_outcomes(served_lists: DataFrame, watches: DataFrame, model_cards: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per model version: lists served, latency and watch-through, next to the card's offline error.
+
+    ``watches`` has one row per watched pair with its ``first_watch``. Records
+    equal in every column count once. A recommended item counts as watched when
+    its pair's first watch comes 0 to ``window_days`` days after the list.
+    """
+    lists = served_lists.distinct()
+    shown = lists.select("model_version", "user_id", "ts", F.explode("topk.item_id").alias("movie_id")).where("movie_id is not null")
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("first_watch"))
+    items = shown.join(watches.select("user_id", "movie_id", "first_watch"), ["user_id", "movie_id"], "left").select(
+        "model_version", F.coalesce(delay.between(0, window_days * 86_400_000_000), F.lit(False)).alias("watched"))
+    both = lists.select("model_version", "user_id", "latency_ms", F.lit(True).alias("is_list")).unionByName(items, allowMissingColumns=True)
+    counts = both.groupBy("model_version").agg(
+        F.count("is_list").alias("lists"), F.count_distinct("user_id").alias("users"), F.count("watched").alias("impressions"),
+        F.count_if("watched").alias("watched"), F.avg("latency_ms").alias("mean_latency_ms"))
+    rmse = J.field(J.parse_object(F.col("metrics_offline")), "rmse")
+    cards = model_cards.select("model_version", F.when(J.is_number(rmse), J.as_number(rmse)).alias("offline_rmse"))
+    return counts.join(cards, "model_version", "left").select(
+        "model_version", "lists", "users", "impressions", "watched",
+        F.coalesce(F.try_divide(100.0 * F.col("watched"), F.col("impressions")), F.lit(0.0)).alias("rate"), "mean_latency_ms", "offline_rmse")

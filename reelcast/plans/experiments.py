@@ -9,6 +9,7 @@ from reelcast.operators import experiments as ex
 from reelcast.operators import serving as sv
 from reelcast.session import work_path
 from reelcast.sources.sinks import write_version
+from reelcast.plans.stream_events import watch_summary
 from reelcast.sources.tables import read_table
 
 
@@ -106,3 +107,7 @@ def experiment_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.feedback_by_arm(spark, _t(spark, data_dir, "ab_log"))
+
+
+def model_version_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.model_version_outcomes(_t(spark, data_dir, "served_lists"), watch_summary(spark, data_dir), _t(spark, data_dir, "model_cards"))
