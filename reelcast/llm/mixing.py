@@ -23,6 +23,8 @@ from reelcast.llm.words import count_words, mix
 from reelcast.session import cut_lineage
 
 BLOCK_WORDS = 256
+# A source has at least so many blocks if it has the words, so that small sources meet their targets too.
+LEAST_BLOCKS = 128
 OUTPUT_SHARDS = 64
 ORDER_BUCKETS = 1024
 RUN = 65_536
@@ -137,8 +139,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     ``slot``, ``place`` (word offset in the slot), ``doc_id``, ``from_word``,
     ``to_word`` (exclusive), ``turn`` (which pass over the source) and the
     document's ``key`` and ``start``. The words taken from a source differ from
-    its target by less than a block; no document is taken more than ``most``
-    times, rounded up. Null texts and texts without words are in no span.
+    its target by less than a block. Blocks have ``block_words`` words, or fewer in
+    a source that would have less than LEAST_BLOCKS of them. No document is taken
+    more than ``most`` times, rounded up. Null texts and texts without words are in no span.
     One row per source is kept on Spark's driver, as the weights are. Equal input
     and seed give the same mixture.
     """
@@ -146,13 +149,15 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     docs = cut_lineage(laid_out(documents))
     found = docs.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("size")).collect()
     targets = source_targets([(r.source, r.size) for r in found], weights, share, most)
-    rows = sorted((r.key, r.size, float(targets[r.source]), -(-r.size // block_words)) for r in found)
+    lengths = {r.key: max(1, min(block_words, r.size // LEAST_BLOCKS)) for r in found}
+    rows = sorted((r.key, r.size, float(targets[r.source]), -(-r.size // lengths[r.key])) for r in found)
     quotas = np.array([min(round(t / (n / b)), int(most * b)) if n else 0 for _, n, t, b in rows], dtype=np.int64)
     counts = draw_counts(quotas, shards, seed) if len(rows) else np.zeros((shards, 0), np.int64)
     firsts, places = counts.cumsum(axis=0) - counts, counts.cumsum(axis=1) - counts
     drawn = [(rows[s][0], s, rows[s][3], k, int(counts[k].sum()), int(counts[k, s]), int(firsts[k, s]), int(places[k, s]))
              for k in range(shards) for s in range(len(rows)) if counts[k, s]]
-    sources = F.broadcast(spark.createDataFrame([r[:3] for r in rows], "key string, source_size long, target double"))
+    sources = F.broadcast(spark.createDataFrame(
+        [(*r[:3], lengths[r[0]]) for r in rows], "key string, source_size long, target double, length long"))
     runs = spark.createDataFrame(
         drawn, "key string, s long, blocks long, shard int, slots long, n long, first long, place long").select(
         "*", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(RUN))).alias("run"))
@@ -164,9 +169,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
         "key", "shard", "turn",
         permuted_column((F.col("first") + F.col("i")) % F.col("blocks"), "blocks", order_seed).alias("block"),
         permuted_column(F.col("place") + F.col("i"), "slots", F.abs(F.xxhash64(F.lit(seed), "shard"))).alias("slot"))
-    size = F.lit(block_words)
-    parts = docs.where("size > 0").select(
-        "doc_id", "key", "start", "size", F.explode(F.sequence(
+    size = F.col("length")
+    parts = docs.where("size > 0").join(sources, "key").select(
+        "doc_id", "key", "start", "size", "length", F.explode(F.sequence(
             F.floor(F.col("start") / size), F.floor((F.col("start") + F.col("size") - 1) / size))).alias("block"))
     begin = F.greatest(F.col("block") * size, F.col("start"))
     end = F.least((F.col("block") + 1) * size, F.col("start") + F.col("size"))
@@ -174,4 +179,4 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     spans = parts.join(picks.hint("merge"), ["key", "block"]).select(
         "shard", "slot", (begin - F.col("block") * size).alias("place"), "doc_id",
         (begin - F.col("start")).alias("from_word"), (end - F.col("start")).alias("to_word"), "turn", "key", "start")
-    return Mix(docs.join(sources, "key"), spans)
+    return Mix(docs.join(sources.drop("length"), "key"), spans)
