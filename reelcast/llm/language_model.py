@@ -81,14 +81,14 @@ class Model:
         shift = min(32, max(0, int(universe - 1).bit_length() - max(4, n // 4).bit_length()))
         self.files.append((f"level{len(self.files) + 1}-{uuid.uuid4().hex}", shift, []))
         pointers = self._array("pointers", (universe - 1 >> shift) + 2, np.uint64 if n >> 32 else np.uint32)
-        low, counts = self._array("low", n + 1, np.uint32), self._array("counts", n + 1, np.uint32)
+        low, counts = self._array("low", n + 1, np.uint32), self._array("counts", n + 1, np.int64)
         longer = self.counts is not None
         share = self._array("share", n + 1, np.uint8) if longer else None
         rest = np.ones(0) if not longer else self._array("unsent", len(self.counts), np.float32)
         rest[:] = 1
         at, opened = 0, 0
         for row in rows.orderBy("slice").toLocalIterator():
-            keys, seen = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.uint32)
+            keys, seen = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
             if not len(keys):
                 continue
             high, end = (keys >> np.uint64(shift)).astype(np.int64), at + len(keys)
@@ -188,7 +188,7 @@ def _summed(least: int):
         keys, counts = keys[begin], np.add.reduceat(counts, begin)
         keep = counts >= least
         return pa.table({"slice": table["slice"][:1], "keys": pa.array([keys[keep].tobytes()], pa.binary()),
-                         "counts": pa.array([counts[keep].astype(np.uint32).tobytes()], pa.binary())})
+                         "counts": pa.array([counts[keep].tobytes()], pa.binary())})
 
     return add
 
