@@ -65,7 +65,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, with a fifth of the labels held out."""
     documents = table(spark, data_dir, "documents")
     scores = score_toxicity(documents, toxicity_lexicon(spark, documents, data_dir))
-    return scores.select("doc_id", (_remainder() == 0).alias("held_out"), "score",
+    return scores.select("doc_id", F.coalesce(_remainder() == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
