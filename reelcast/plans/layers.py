@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.operators import documents as docs
 from reelcast.operators import interactions as ix
+from reelcast.operators.audiences import shared_audiences
 from reelcast.operators.events import latest_ratings as latest_of
 from reelcast.operators.events import watch_minutes_per_pair as minutes_of
 from reelcast.plans.stream_events import events, log_key, ratings, watches
@@ -116,3 +117,8 @@ def smart_filter(spark: SparkSession, data_dir: str, min_interactions: int = 3)
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.dataset_shape(silver(spark, data_dir))
+
+
+def also_watched(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` movies whose viewers overlap most with each movie's own, for "viewers also watched" lists."""
+    return shared_audiences(silver(spark, data_dir), n)

@@ -204,6 +204,18 @@ MOVIES_CTE = f"""
 
 SILVER_INTERACTIONS_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + "SELECT * FROM silver"
 
+ALSO_WATCHED_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + """, audience AS (
+  SELECT DISTINCT user_id, movie_id FROM silver), viewers AS (
+  SELECT movie_id, count(*) AS n FROM audience GROUP BY movie_id), shared AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS common_users
+  FROM audience a JOIN audience b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL), scored AS (
+  SELECT s.*, common_users / (v.n + w.n - common_users) AS similarity
+  FROM shared s JOIN viewers v ON v.movie_id = s.movie_id JOIN viewers w ON w.movie_id = s.similar_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS INT) AS rank,
+       similar_id, common_users, similarity
+FROM scored QUALIFY rank <= 20
+"""
+
 MOVIE_DIMENSION_SQL = "WITH _x AS (SELECT 1)" + MOVIES_CTE + "SELECT * FROM movies"
 
 GOLD_INTERACTIONS_SQL = CLASSIFIED_LINES_SQL + SILVER_CTE + MOVIES_CTE + """

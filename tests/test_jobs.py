@@ -16,6 +16,7 @@ from reelcast.plans import experiments, experiments_sql, layers, modeling, strea
     (stream_events_sql, "GOLD_INTERACTIONS_SQL", layers.gold),
     (stream_events_sql, "MOVIE_DIMENSION_SQL", layers.movie_dimension),
     (stream_events_sql, "SILVER_REPORT_SQL", layers.silver_report),
+    (stream_events_sql, "ALSO_WATCHED_SQL", layers.also_watched),
     (stream_events_sql, "SMART_FILTER_SQL", layers.smart_filter),
     (stream_events_sql, "SPARSE_FILTER_SEQUENTIAL_SQL", layers.sparse_filter_sequential),
     (experiments_sql, "CTR_BY_ARM_SQL", experiments.ctr_by_arm),
