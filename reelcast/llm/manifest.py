@@ -2,10 +2,11 @@
 
 Rows are the leaves of a tree per source, the sources' roots those of a tree on
 top. Every three neighbours (the last run may hold fewer) are hashed into one
-node of the next level. The levels are built once and stored as rows that name
-their parent and the digests beside them, so a row is proved by climbing: a
-recursive query takes all leaves up one level at a time and folds each digest
-into its parent's, whatever the number of rows.
+node of the next level. The levels are built once and stored as rows: one for
+every fourth level's nodes, with the digests of the levels below it and its
+parent. A row is proved by climbing: a recursive query takes all leaves up from
+stored node to stored node, appends the digests beside them and folds their own,
+whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -27,18 +28,38 @@ NAMED_SOURCES = 100_000
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-# One row per leaf and level: the digest folded so far and the digests beside it.
+# A stored node covers so many levels, and so many digests of the lowest of them.
+STRIDE = 4
+SPAN = FAN_OUT ** STRIDE
+
 # Digests are stored as bytes, half as long as their hex text, and hashed as hex text.
-CLIMB = """
-WITH RECURSIVE climb (leaf_tree, leaf_at, step, tree, level, at, folded, beside) AS (
-    SELECT leaf_tree, leaf_at, 0, tree, 0, at, claimed, X'' FROM {leaves}
+HASH = "unhex(sha2(lower(hex({0})), 256))"
+JOIN = "aggregate({0}, X'', (all, digest) -> concat(all, digest))"
+# The levels above an array of digests that belongs to a tree level with the last place ``last``.
+LEVELS = f"""
+aggregate(sequence(0, {STRIDE - 1}), array(digests), (levels, k) -> if(last < power({FAN_OUT}, k), levels,
+    concat(levels, array(transform(sequence(0, (size(element_at(levels, -1)) - 1) div {FAN_OUT}), run ->
+        {HASH.format(JOIN.format(f"slice(element_at(levels, -1), int(run * {FAN_OUT} + 1), {FAN_OUT})"))})))))
+"""
+# Place of a digest in level k of its node, from 0.
+PLACE = f"int(climb.at % {SPAN} / power({FAN_OUT}, k))"
+CLIMB = f"""
+WITH RECURSIVE climb (row, tree, step, at, folded, proof) AS (
+    SELECT row, tree, 0, at, claimed, X'' FROM {{leaves}}
     UNION ALL
-    SELECT leaf_tree, leaf_at, step + 1, up_tree, up_level, up_at,
-           unhex(sha2(lower(hex(concat(before, folded, after))), 256)), concat(before, after)
-    FROM climb JOIN {nodes} AS node
-    ON climb.tree = node.tree AND climb.level = node.level AND climb.at = node.at
+    SELECT row, up_tree, up_step, up_at,
+           aggregate(path, folded, (digest, beside) -> {HASH.format("concat(beside.before, digest, beside.after)")}),
+           aggregate(path, proof, (all, beside) -> concat(all, beside.before, beside.after))
+    FROM (
+        SELECT climb.row, climb.folded, climb.proof, up_tree, up_step, up_at,
+               transform(sequence(0, size(levels) - 2), k -> named_struct(
+                   'before', {JOIN.format(f"slice(levels[k], {PLACE} - {PLACE} % {FAN_OUT} + 1, {PLACE} % {FAN_OUT})")},
+                   'after', {JOIN.format(f"slice(levels[k], {PLACE} + 2, {FAN_OUT - 1} - {PLACE} % {FAN_OUT})")})) AS path
+        FROM climb JOIN {{nodes}} AS node
+        ON climb.tree = node.tree AND climb.step = node.step AND climb.at div {SPAN} = node.at
+    )
 )
-SELECT leaf_tree, leaf_at, step, folded, beside FROM climb
+SELECT row, folded, proof FROM climb WHERE tree = {{top}} AND step = {{steps}}
 """
 
 
@@ -46,15 +67,17 @@ class Manifest(NamedTuple):
     """Stored rows of a manifest.
 
     ``leaves`` has each row's id, place (``tree``, ``at``), digest
-    ``leaf`` and the digest ``claimed`` for it; ``nodes`` has the parent of each
-    node and the digests before and after it there; ``subroots`` has the digest
-    of each source's tree. ``root`` is None for an empty table.
+    ``leaf`` and the digest ``claimed`` for it; ``nodes`` has the digests of the
+    ``levels`` below each stored node and its parent; ``subroots`` has the digest
+    of each source's tree. ``root`` is None for an empty table; it lies ``steps``
+    stored nodes above the sources' digests.
     """
 
     leaves: DataFrame
     nodes: DataFrame
     subroots: DataFrame
     root: str | None
+    steps: int
 
 
 def row_digest(**changed: Column) -> Column:
@@ -70,11 +93,6 @@ def _hex(digests: Column) -> Column:
     return F.lower(F.hex(digests))
 
 
-def _joined(digests: Column) -> Column:
-    """The bytes of an array of digests, one after the other."""
-    return F.aggregate(digests, F.lit(b""), lambda all_, digest: F.concat(all_, digest))
-
-
 def _numbered(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
     """``rows`` with their place by ``order`` within ``group``, from 0.
 
@@ -90,32 +108,25 @@ def _numbered(rows: DataFrame, group: list[str], order: list[str], name: str) ->
 
 
 def _grow(leaves: DataFrame, crown: bool) -> tuple[DataFrame | None, DataFrame]:
-    """Hash ``(tree, at, last, digest)`` level by level, where ``last`` is the tree's last place.
+    """Hash ``(tree, at, last, digest)`` upwards, where ``last`` is the tree's last place.
 
-    Returns the linked nodes of all levels and each tree's root. The root of a
+    Returns the stored nodes of all steps and each tree's root. The root of a
     source's tree is a leaf of the tree on top (``crown``).
     """
-    level, nodes, roots = 0, [], [leaves.where("last = 0")]
+    step, nodes, roots = 0, [], [leaves.where("last = 0")]
     largest = leaves.agg(F.max("last")).first()[0] or 0
-    parts = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while largest > 0:
-        largest //= FAN_OUT
-        run = F.floor(F.col("at") / FAN_OUT).alias("up_at")
-        runs = leaves.where("last > 0").groupBy("tree", run).agg(
-            F.floor(F.max("last") / FAN_OUT).alias("last"),
-            F.transform(F.array_sort(F.collect_list(F.struct("at", "digest"))), lambda x: x.digest).alias("digests"))
-        parts = max(1, parts // FAN_OUT)  # files shrink in number with the level, not in size
-        runs = cut_lineage(runs.coalesce(parts))
-        top = (F.col("last") == 0) & F.lit(not crown)
-        nodes.append(runs.select("*", F.posexplode("digests").alias("k", "digest")).select(
-            "tree", F.lit(level).alias("level"), (F.col("up_at") * FAN_OUT + F.col("k")).alias("at"),
-            F.when(top, TOP).otherwise(F.col("tree")).alias("up_tree"), F.when(top, 0).otherwise(level + 1).alias("up_level"),
-            F.when(top, F.col("tree")).otherwise(F.col("up_at")).alias("up_at"),
-            _joined(F.slice("digests", F.lit(1), F.col("k"))).alias("before"),
-            _joined(F.slice("digests", F.col("k") + 2, F.lit(FAN_OUT))).alias("after")))
-        leaves = runs.select("tree", F.col("up_at").alias("at"), "last", F.unhex(F.sha2(_hex(_joined(F.col("digests"))), 256)).alias("digest"))
+        largest //= SPAN
+        stored = cut_lineage(leaves.where("last > 0").groupBy("tree", F.floor(F.col("at") / SPAN).alias("at")).agg(
+            F.max("last").alias("last"), F.transform(F.array_sort(F.collect_list(F.struct("at", "digest"))), lambda x: x.digest).alias("digests")
+        ).select("tree", "at", "last", F.expr(LEVELS).alias("levels")))
+        top = (F.col("last") < SPAN) & F.lit(not crown)
+        nodes.append(stored.select(
+            "tree", F.lit(step).alias("step"), "at", F.when(top, TOP).otherwise(F.col("tree")).cast("long").alias("up_tree"),
+            F.when(top, 0).otherwise(step + 1).alias("up_step"), F.when(top, F.col("tree")).otherwise(F.col("at")).alias("up_at"), "levels"))
+        leaves = stored.select("tree", "at", F.floor(F.col("last") / SPAN).alias("last"), F.expr("element_at(levels, -1)[0]").alias("digest"))
         roots.append(leaves.where("last = 0"))
-        level += 1
+        step += 1
     return reduce(DataFrame.union, nodes) if nodes else None, reduce(DataFrame.union, roots).select("tree", "digest")
 
 
@@ -141,9 +152,11 @@ def build_manifest(documents: DataFrame, claimed: Column | None = None) -> Manif
                                       F.lit(sources - 1).cast("long").alias("last"), "digest"), crown=True)
     linked = [part for part in (nodes, top) if part is not None]
     empty = leaves.sparkSession.createDataFrame(
-        [], "tree long, level int, at long, up_tree long, up_level int, up_at long, before binary, after binary")
-    found = root.first()
-    return Manifest(leaves.join(lasts, "tree"), cut_lineage(reduce(DataFrame.unionByName, linked, empty)), subroots, found and found.digest.hex())
+        [], "tree long, step int, at long, up_tree long, up_step int, up_at long, levels array<array<binary>>")
+    found, steps = root.first(), 0
+    while SPAN ** steps < sources:
+        steps += 1
+    return Manifest(leaves.join(lasts, "tree"), reduce(DataFrame.unionByName, linked, empty), subroots, found and found.digest.hex(), steps)
 
 
 def prove_rows(manifest: Manifest) -> DataFrame:
@@ -156,18 +169,15 @@ def prove_rows(manifest: Manifest) -> DataFrame:
     spark = manifest.leaves.sparkSession
     lone = F.col("last") == 0  # the only row of a source is its tree's root
     starts = manifest.leaves.select(
-        F.col("tree").alias("leaf_tree"), F.col("at").alias("leaf_at"), "claimed",
-        F.when(lone, TOP).otherwise(F.col("tree")).alias("tree"), F.when(lone, F.col("tree")).otherwise(F.col("at")).alias("at"))
-    beside = F.array_sort(F.collect_list(F.struct("step", "beside")))
+        F.struct("doc_id", "leaf", "tree").alias("row"), F.when(lone, TOP).otherwise(F.col("tree")).cast("long").alias("tree"),
+        F.when(lone, F.col("tree")).otherwise(F.col("at")).alias("at"), "claimed")
     before = spark.conf.get(_ROW_LIMIT)
     spark.conf.set(_ROW_LIMIT, "-1")
     try:
-        steps = spark.sql(CLIMB, leaves=starts, nodes=manifest.nodes)
-        proofs = cut_lineage(steps.groupBy(F.col("leaf_tree").alias("tree"), F.col("leaf_at").alias("at")).agg(
-            _joined(F.transform(beside, lambda x: x.beside)).alias("proof"), F.max_by("folded", "step").alias("folded_root")))
+        proved = cut_lineage(spark.sql(CLIMB, leaves=starts, nodes=manifest.nodes, top=TOP, steps=manifest.steps))
     finally:
         spark.conf.set(_ROW_LIMIT, before)
-    return manifest.leaves.join(proofs, ["tree", "at"]).join(
+    return proved.select("row.*", "folded", "proof").join(
         small_side(manifest.subroots.withColumnRenamed("digest", "subroot")), "tree").select(
         "doc_id", _hex(F.col("leaf")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"), F.lit(manifest.root).alias("root"),
-        _hex(F.col("proof")).alias("proof"), _hex(F.col("folded_root")).alias("folded_root"))
+        _hex(F.col("proof")).alias("proof"), _hex(F.col("folded")).alias("folded_root"))

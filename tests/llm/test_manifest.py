@@ -54,7 +54,7 @@ def proofs(table, **changed):
     return sorted((tuple(r) for r in prove_rows(build_manifest(wide, row_digest(**changed))).collect()), key=repr)
 
 
-@pytest.mark.parametrize("sizes", [[1], [3], [4, 1], [28, 9, 10, 1], [2] * 29])
+@pytest.mark.parametrize("sizes", [[1], [3], [4, 1], [28, 9, 10, 1], [2] * 29, [250, 82, 81]])
 def test_equals_plain_version(spark, sizes):
     rows = [(100 * s + k, f"line {k}\nend" if k % 2 else f"line {k}", "en", f"s{s}", k) for s, n in enumerate(sizes) for k in range(n)]
     got = proofs(spark.createDataFrame(rows, COLUMNS), text=F.replace("text", F.lit("\n"), F.lit("")))
