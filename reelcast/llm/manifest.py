@@ -41,20 +41,26 @@ aggregate(sequence(0, {STRIDE - 1}), array(digests), (levels, k) -> if(last < po
     concat(levels, array(transform(sequence(0, (size(element_at(levels, -1)) - 1) div {FAN_OUT}), run ->
         {HASH.format(JOIN.format(f"slice(element_at(levels, -1), int(run * {FAN_OUT} + 1), {FAN_OUT})"))})))))
 """
-# Place of a digest in level k of its node, from 0.
-PLACE = f"int(climb.at % {SPAN} / power({FAN_OUT}, k))"
+
+
+def _path(at: str) -> str:
+    """The digests before and after the path of place ``at`` in each level of its stored node."""
+    place = f"int({at} % {SPAN} / power({FAN_OUT}, k))"
+    before = JOIN.format(f"slice(levels[k], {place} - {place} % {FAN_OUT} + 1, {place} % {FAN_OUT})")
+    after = JOIN.format(f"slice(levels[k], {place} + 2, {FAN_OUT - 1} - {place} % {FAN_OUT})")
+    return f"transform(sequence(0, size(levels) - 2), k -> named_struct('before', {before}, 'after', {after}))"
+
+
+# A null ``proof`` stays null: only the digest is folded.
 CLIMB = f"""
 WITH RECURSIVE climb (row, tree, step, at, folded, proof) AS (
-    SELECT row, tree, 0, at, claimed, X'' FROM {{leaves}}
+    SELECT row, tree, step, at, folded, proof FROM {{starts}}
     UNION ALL
     SELECT row, up_tree, up_step, up_at,
            aggregate(path, folded, (digest, beside) -> {HASH.format("concat(beside.before, digest, beside.after)")}),
            aggregate(path, proof, (all, beside) -> concat(all, beside.before, beside.after))
     FROM (
-        SELECT climb.row, climb.folded, climb.proof, up_tree, up_step, up_at,
-               transform(sequence(0, size(levels) - 2), k -> named_struct(
-                   'before', {JOIN.format(f"slice(levels[k], {PLACE} - {PLACE} % {FAN_OUT} + 1, {PLACE} % {FAN_OUT})")},
-                   'after', {JOIN.format(f"slice(levels[k], {PLACE} + 2, {FAN_OUT - 1} - {PLACE} % {FAN_OUT})")})) AS path
+        SELECT climb.row, climb.folded, climb.proof, up_tree, up_step, up_at, {_path("climb.at")} AS path
         FROM climb JOIN {{nodes}} AS node
         ON climb.tree = node.tree AND climb.step = node.step AND climb.at div {SPAN} = node.at
     )
@@ -159,6 +165,17 @@ def build_manifest(documents: DataFrame, claimed: Column | None = None) -> Manif
     return Manifest(leaves.join(lasts, "tree"), reduce(DataFrame.unionByName, linked, empty), subroots, found and found.digest.hex(), steps)
 
 
+def _climbed(manifest: Manifest, starts: DataFrame) -> DataFrame:
+    """``(row, folded, proof)`` of all ``starts`` at the root, stored."""
+    spark = starts.sparkSession
+    before = spark.conf.get(_ROW_LIMIT)
+    spark.conf.set(_ROW_LIMIT, "-1")
+    try:
+        return cut_lineage(spark.sql(CLIMB, starts=starts, nodes=manifest.nodes, top=TOP, steps=manifest.steps))
+    finally:
+        spark.conf.set(_ROW_LIMIT, before)
+
+
 def prove_rows(manifest: Manifest) -> DataFrame:
     """``(doc_id, leaf, subroot, root, proof, folded_root)`` for every row of the manifest.
 
@@ -166,18 +183,21 @@ def prove_rows(manifest: Manifest) -> DataFrame:
     one text. ``folded_root`` is the root that follows from the claimed digest
     and the proof; it equals ``root`` exactly where the claim is true.
     """
-    spark = manifest.leaves.sparkSession
     lone = F.col("last") == 0  # the only row of a source is its tree's root
-    starts = manifest.leaves.select(
-        F.struct("doc_id", "leaf", "tree").alias("row"), F.when(lone, TOP).otherwise(F.col("tree")).cast("long").alias("tree"),
-        F.when(lone, F.col("tree")).otherwise(F.col("at")).alias("at"), "claimed")
-    before = spark.conf.get(_ROW_LIMIT)
-    spark.conf.set(_ROW_LIMIT, "-1")
-    try:
-        proved = cut_lineage(spark.sql(CLIMB, leaves=starts, nodes=manifest.nodes, top=TOP, steps=manifest.steps))
-    finally:
-        spark.conf.set(_ROW_LIMIT, before)
-    return proved.select("row.*", "folded", "proof").join(
+    tree, at = F.when(lone, TOP).otherwise(F.col("tree")).cast("long"), F.when(lone, F.col("tree")).otherwise(F.col("at"))
+    folded = _climbed(manifest, manifest.leaves.select(
+        F.struct("doc_id", "leaf", "tree", tree.alias("from_tree"), at.alias("from_at")).alias("row"), tree.alias("tree"),
+        F.lit(0).alias("step"), at.alias("at"), F.col("claimed").alias("folded"), F.lit(None).cast("binary").alias("proof")))
+    # rows below one stored node share the proof above it, which is climbed once
+    lowest = manifest.nodes.where("step = 0").select(F.struct("tree", "at").alias("row"), "up_tree", "up_step", "up_at", "levels")
+    above = _climbed(manifest, lowest.select(
+        "row", F.col("up_tree").alias("tree"), F.col("up_step").alias("step"), F.col("up_at").alias("at"),
+        F.lit(b"").alias("folded"), F.lit(b"").alias("proof"))).select("row", "proof")
+    shared = lowest.select("row", "levels").join(above, "row").select(
+        F.col("row.tree").alias("from_tree"), F.col("row.at").alias("node"), "levels", F.col("proof").alias("above"))
+    rows = folded.select("row.*", "folded").withColumn("node", F.floor(F.col("from_at") / SPAN))
+    within = F.expr(f"aggregate({_path('from_at')}, X'', (all, beside) -> concat(all, beside.before, beside.after))")
+    return rows.join(shared, ["from_tree", "node"], "left").withColumn("proof", F.coalesce(F.concat(within, "above"), F.lit(b""))).join(
         small_side(manifest.subroots.withColumnRenamed("digest", "subroot")), "tree").select(
         "doc_id", _hex(F.col("leaf")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"), F.lit(manifest.root).alias("root"),
         _hex(F.col("proof")).alias("proof"), _hex(F.col("folded")).alias("folded_root"))
