@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators import features as fe
 from reelcast.operators.common import attach_scalars
+from reelcast.operators.factors import fit_factors
 from reelcast.operators.ranking import dense_index, random_split
 from reelcast.operators.scoring import clip, dot, pair_content_scores
 from reelcast.session import cut_lineage
@@ -193,18 +194,14 @@ def _fit_factors(rows: DataFrame, cfg: HybridConfig, penalty: float) -> tuple[Da
     if cfg.n_factors == 0:
         return tuple(cut_lineage(rows.select(key, F.col(bias).alias("bias"), F.array().cast("array<double>").alias("factors")).distinct())
                      for key, bias in (("user_id", "bu"), ("movie_id", "bi")))
-    from pyspark.ml.recommendation import ALS
-
-    als = ALS(rank=cfg.n_factors, maxIter=cfg.als_iterations, regParam=penalty, userCol="uidx", itemCol="iidx",
-              ratingCol="left", seed=cfg.seed, coldStartStrategy="nan")
-    fitted = als.fit(rows.select("uidx", "iidx", (F.col("target") - F.col("bu") - F.col("bi")).alias("left")))
+    left = rows.select("uidx", "iidx", (F.col("target") - F.col("bu") - F.col("bi")).alias("left"))
+    user_factors, item_factors = fit_factors(left, cfg.n_factors, cfg.als_iterations, penalty, cfg.seed)
 
     def table(factors: DataFrame, key: str, index: str, bias: str) -> DataFrame:
         known = rows.select(key, F.col(index).alias("id"), F.col(bias).alias("bias")).distinct()
-        return cut_lineage(known.join(factors, "id").select(
-            key, "bias", F.col("features").cast("array<double>").alias("factors")))
+        return cut_lineage(known.join(factors, "id").select(key, "bias", "factors"))
 
-    return table(fitted.userFactors, "user_id", "uidx", "bu"), table(fitted.itemFactors, "movie_id", "iidx", "bi")
+    return table(user_factors, "user_id", "uidx", "bu"), table(item_factors, "movie_id", "iidx", "bi")
 
 
 def _with_model(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
