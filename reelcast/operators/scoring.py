@@ -25,8 +25,8 @@ from reelcast.operators.ranking import top_n_per_key
 
 # Movies that are broadcast together: about 50 MB with a hundred factors each.
 ITEMS_PER_BLOCK = 50_000
-# User-movie scores held at once: 32 MB for each matrix of a score's terms.
-SCORES_AT_ONCE = 4_000_000
+# User-movie scores held at once: 8 MB for each matrix of a score's terms.
+SCORES_AT_ONCE = 1_000_000
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -110,23 +110,25 @@ OUT_SCHEMA = T.StructType([
 
 def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, use_content: bool):
     def chunked(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        step = max(1, SCORES_AT_ONCE // max(1, len(items)))
-        parts = [score(users.iloc[i:i + step].reset_index(drop=True), items) for i in range(0, len(users), step)]
-        return pd.concat(parts, ignore_index=True) if parts else _frame([], [], [])
-
-    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return _frame([], [], [])
         item_ids = items["movie_id"].to_numpy(dtype=object)
         order = np.argsort(item_ids.astype(str), kind="stable")
         rank_of = np.empty(len(order), dtype=np.int64)
         rank_of[order] = np.arange(len(order))
-        P = np.vstack(users["factors"].to_numpy())
+        pos = {m: k for k, m in enumerate(item_ids)} if "seen" in users.columns else {}
         Q = np.vstack(items["factors"].to_numpy())
+        H = np.vstack(items["genre_vector"].to_numpy()) if use_content else None
+        step = max(1, SCORES_AT_ONCE // len(items))
+        return pd.concat([score(users.iloc[i:i + step].reset_index(drop=True), items, item_ids, rank_of, pos, Q, H)
+                          for i in range(0, len(users), step)], ignore_index=True)
+
+    def score(users: pd.DataFrame, items: pd.DataFrame, item_ids: np.ndarray, rank_of: np.ndarray, pos: dict,
+              Q: np.ndarray, H: np.ndarray | None) -> pd.DataFrame:
+        P = np.vstack(users["factors"].to_numpy())
         S = mu + users["bias"].to_numpy()[:, None] + items["bias"].to_numpy()[None, :] + P @ Q.T
         if use_content:
             W = np.vstack(users["genre_vector"].to_numpy())
-            H = np.vstack(items["genre_vector"].to_numpy())
             va = items["vote_average"].to_numpy(dtype=float)
             mp = items["popularity"].to_numpy(dtype=float)
             uq = users["quality"].to_numpy(dtype=float)[:, None]
@@ -143,7 +145,6 @@ def _block_top_n(n: int, mu: float, content_weight: float, pop_penalty: float, u
             pop = np.nan_to_num(mp, nan=0.0)
             S = S + content_weight * content - pop_penalty * np.log1p(np.maximum(pop, 0.0))[None, :]
         if "seen" in users.columns:
-            pos = {m: k for k, m in enumerate(item_ids)}
             for r, seen in enumerate(users["seen"].to_numpy()):
                 if seen is not None and len(seen):
                     cols = [pos[m] for m in seen if m in pos]

@@ -79,3 +79,24 @@ def test_pool_lists(spark):
 def test_exact_median(spark, values, expected):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert ranking.exact_median(df, "x").first()["median"] == expected
+
+
+def test_lists_do_not_depend_on_how_many_scores_are_held(monkeypatch):
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from reelcast.operators import scoring
+
+    rnd, users, movies = np.random.default_rng(5), 900, 4000
+    u = pd.DataFrame({"user_id": [f"u{k}" for k in range(users)], "bias": rnd.random(users), "factors": list(rnd.random((users, 3))),
+                      "seen": [[f"m{k}"] for k in range(users)]})
+    m = pd.DataFrame({"movie_id": [f"m{k}" for k in range(movies)], "bias": rnd.random(movies), "factors": list(rnd.random((movies, 3)))})
+    rank = scoring._block_top_n(5, 3.0, 0.0, 0.0, False)
+    tracemalloc.start()
+    lists = rank(u, m)
+    assert tracemalloc.get_traced_memory()[1] < 60e6
+    tracemalloc.stop()
+    monkeypatch.setattr(scoring, "SCORES_AT_ONCE", 10_000)
+    pd.testing.assert_frame_equal(lists, rank(u, m))
