@@ -123,12 +123,14 @@ def train_svd(spark: SparkSession, train: DataFrame, n_factors: int = 100) -> tu
             cells = sorted((c["item_idx"], c["residual"]) for c in r["cells"])
             return IndexedRow(r["user_idx"], Vectors.sparse(width, [c[0] for c in cells], [c[1] for c in cells]))
 
-        mat = IndexedRowMatrix(rows.rdd.map(to_row), numRows=n_users, numCols=n_items)
-        svd = mat.computeSVD(k, computeU=True)
+        # The decomposition passes over the rows hundreds of times, so they are kept as vectors.
+        kept = rows.rdd.map(to_row).toDF().persist()
+        svd = IndexedRowMatrix(kept, numRows=n_users, numCols=n_items).computeSVD(k, computeU=True)
         s = [float(x) for x in svd.s.toArray()]
         sv = spark.createDataFrame([(i + 1, v) for i, v in enumerate(s)], "component int, singular_value double")
         us = svd.U.rows.map(lambda r: (int(r.index), [float(a) * b for a, b in zip(r.vector.toArray(), s)]))
-        u_fac = spark.createDataFrame(us, "user_idx long, factors array<double>")
+        u_fac = cut_lineage(spark.createDataFrame(us, "user_idx long, factors array<double>"))
+        kept.unpersist()
         v = svd.V.toArray()  # items x k, bounded by the catalogue
         i_fac = spark.createDataFrame([(int(i), [float(x) for x in v[i]]) for i in range(v.shape[0])],
                                       "item_idx long, factors array<double>")

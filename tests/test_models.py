@@ -112,3 +112,18 @@ def test_backtest_sees_only_the_past(spark, planted):
     assert [(str(r.cutoff), r.n_train, r.n_test) for r in found] == [
         ("2026-02-02", sizes[0], sizes[1]), ("2026-02-09", sizes[0] + sizes[1], sizes[2])]
     assert sum(r.n_test * r.rmse**2 for r in found) < sum(r.n_test * r.baseline_rmse**2 for r in found)
+
+
+def test_decomposition_reads_kept_rows(spark, planted, monkeypatch):
+    from pyspark.mllib.linalg import distributed
+
+    kept = []
+
+    class Watched(distributed.IndexedRowMatrix):
+        def __init__(self, rows, *args, **kwargs):
+            kept.append(getattr(rows, "is_cached", None))
+            super().__init__(rows, *args, **kwargs)
+
+    monkeypatch.setattr(distributed, "IndexedRowMatrix", Watched)
+    _, values = models.train_svd(spark, planted[0], 5)
+    assert kept[0] is True and values.count() == 5
