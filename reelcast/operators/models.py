@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators import features as fe
 from reelcast.operators.common import attach_scalars
-from reelcast.operators.factors import fit_factors
+from reelcast.operators.factors import fit_products
 from reelcast.operators.ranking import dense_index, random_split
 from reelcast.operators.scoring import clip, dot, pair_content_scores
 from reelcast.session import cut_lineage
@@ -169,41 +169,47 @@ class HybridConfig:
 
 
 def _fitting_rows(rows: DataFrame, mu: float, content_weight: float) -> DataFrame:
-    """Rating rows with what is left to explain, and the parts explained so far."""
-    # ALS needs integer ids; any dense numbering will do, so no sort is needed
+    """Rating rows with what is left to explain, and the parts explained so far.
+
+    Rows with ``split`` 'test' are only scored, the biases and factors are fitted on the others.
+    """
+    # The factor fit needs integer ids; any dense numbering will do, so no sort is needed
     uidx = dense_index(rows.select("user_id").distinct(), "user_id", None, "uidx")
     iidx = dense_index(rows.select("movie_id").distinct(), "movie_id", None, "iidx")
     return cut_lineage(rows.join(uidx, "user_id").join(iidx, "movie_id").select(
-        "user_id", "movie_id", "uidx", "iidx",
+        "user_id", "movie_id", "uidx", "iidx", "rating", (F.col("split") == "test").alias("held_out"),
         (F.col("rating") - F.lit(mu) - content_weight * F.col("content")).alias("target"),
         F.lit(0.0).alias("bu"), F.lit(0.0).alias("bi"), F.lit(0.0).alias("interaction")))
 
 
 def _update_biases(rows: DataFrame, weight: float) -> DataFrame:
-    """Movie biases, then user biases, refitted on what the other parts leave."""
+    """Movie biases, then user biases, refitted on what the other parts leave. Rows without fitted ones get null."""
     for key, own, other in (("movie_id", "bi", "bu"), ("user_id", "bu", "bi")):
-        bias = rows.groupBy(key).agg(
-            (F.sum(F.col("target") - F.col(other) - F.col("interaction")) / (F.count(F.lit(1)) + weight)).alias(own))
+        left = F.when(~F.col("held_out"), F.col("target") - F.col(other) - F.col("interaction"))
+        bias = rows.groupBy(key).agg((F.sum(left) / (F.count_if(~F.col("held_out")) + weight)).alias(own))
         rows = rows.drop(own).join(bias, key)
     return cut_lineage(rows)
 
 
-def _fit_factors(rows: DataFrame, cfg: HybridConfig, penalty: float) -> tuple[DataFrame, DataFrame]:
-    """User and movie tables (id, bias, factors), the factors fitted on what the biases leave.
+def _fit_factors(rows: DataFrame, cfg: HybridConfig, penalty: float) -> tuple[DataFrame, DataFrame | None]:
+    """Rows with the ``interaction`` of factors fitted on what the biases leave, see ``fit_products``, and the movies' factors.
 
-    A model without factors has empty arrays.
+    Rows whose user or movie was not fitted are left out.
     """
     if cfg.n_factors == 0:
-        return tuple(cut_lineage(rows.select(key, F.col(bias).alias("bias"), F.array().cast("array<double>").alias("factors")).distinct())
-                     for key, bias in (("user_id", "bu"), ("movie_id", "bi")))
-    left = rows.select("uidx", "iidx", (F.col("target") - F.col("bu") - F.col("bi")).alias("left"))
-    user_factors, item_factors = fit_factors(left, cfg.n_factors, cfg.als_iterations, penalty, cfg.seed)
+        return rows.where("bu is not null and bi is not null"), None
+    left = F.when(~F.col("held_out"), F.col("target") - F.col("bu") - F.col("bi"))
+    return fit_products(rows.drop("interaction", "factors").withColumn("left", left), cfg.n_factors, cfg.als_iterations, penalty, cfg.seed)
 
-    def table(factors: DataFrame, key: str, index: str, bias: str) -> DataFrame:
-        known = rows.select(key, F.col(index).alias("id"), F.col(bias).alias("bias")).distinct()
-        return cut_lineage(known.join(factors, "id").select(key, "bias", "factors"))
 
-    return table(user_factors, "user_id", "uidx", "bu"), table(item_factors, "movie_id", "iidx", "bi")
+def _model_tables(rows: DataFrame, item_factors: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """User and movie tables (id, bias, factors) of fitted rows. A model without factors has empty arrays."""
+    if item_factors is None:
+        return tuple(cut_lineage(rows.select(key, F.col(bias).alias("bias"), F.array().cast("array<double>").alias("factors")).distinct())
+                     for key, bias in (("user_id", "bu"), ("movie_id", "bi")))
+    known = rows.where("not held_out").select("movie_id", F.col("iidx").alias("id"), F.col("bi").alias("bias")).distinct()
+    return (cut_lineage(rows.where("factors is not null").select("user_id", F.col("bu").alias("bias"), "factors")),
+            cut_lineage(known.join(item_factors, "id").select("movie_id", "bias", "factors")))
 
 
 def _with_model(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -226,12 +232,10 @@ def fit_model(train: DataFrame, scored: DataFrame, content: tuple[DataFrame, ...
     ``cfg.als_reg`` is the factors' penalty; without factors only biases are fitted.
     """
     mu = scored.agg(F.avg("rating")).first()[0]
-    rows = _fitting_rows(scored, mu, cfg.content_weight)
-    for rnd in range(cfg.rounds):
-        if rnd:
-            rows = _with_model(rows, users, items).drop("biases")
-        rows = _update_biases(rows, cfg.regularization)
-        users, items = _fit_factors(rows, cfg, cfg.als_reg)
+    rows = _fitting_rows(scored.withColumn("split", F.lit("train")), mu, cfg.content_weight)
+    for _ in range(cfg.rounds):
+        rows, item_factors = _fit_factors(_update_biases(rows, cfg.regularization), cfg, cfg.als_reg)
+    users, items = _model_tables(rows, item_factors)
     params = train.sparkSession.createDataFrame(
         [("hybrid", float(mu), int(cfg.n_factors), float(cfg.content_weight), cfg.as_json())],
         "algorithm string, mu double, n_factors int, content_weight double, config string")
@@ -291,31 +295,27 @@ def train_hybrid(spark: SparkSession, train: DataFrame, movies: DataFrame,
     with that penalty on all training rows.
     """
     cfg = config or HybridConfig()
-    content = content_inputs(train, movies)
+    profiles, taste, movie_content = content_inputs(train, movies)
+    content = cut_lineage(profiles), cut_lineage(taste), movie_content
     scored = validation_rows(train, content, cfg)
-    w = cfg.content_weight
-
-    fit = scored.where(F.col("split") == "train")
-    mu = fit.agg(F.avg("rating")).first()[0]
-    rows = _fitting_rows(fit, mu, w)
+    mu = scored.where(F.col("split") == "train").agg(F.avg("rating")).first()[0]
+    rows = _fitting_rows(scored, mu, cfg.content_weight)
+    explained = F.col("rating") - F.col("target") + F.col("bu") + F.col("bi") + F.col("interaction")
+    error = F.pow(clip(explained) - F.col("rating"), 2)
     choices = cfg.als_reg_choices if cfg.als_reg is None else (cfg.als_reg,)
     history, best = [], None
     for rnd in range(1, cfg.rounds + 1):
         rows = _update_biases(rows, cfg.regularization)
         tried = []
         for penalty in choices:
-            users, items = _fit_factors(rows, cfg, penalty)
-            error = F.pow(clip(F.lit(mu) + F.col("biases") + F.col("interaction") + w * F.col("content"))
-                          - F.col("rating"), 2)
-            rmse = _with_model(scored, users, items).agg(
-                F.sqrt(F.avg(F.when(F.col("split") == "train", error))).alias("train"),
-                F.sqrt(F.avg(F.when(F.col("split") == "test", error))).alias("val")).first()
-            tried.append((float("inf") if rmse["val"] is None else rmse["val"], penalty, rmse, users, items))
-        _, penalty, rmse, users, items = min(tried, key=lambda t: t[:2])
+            fitted, _ = _fit_factors(rows, cfg, penalty)
+            rmse = fitted.agg(F.sqrt(F.avg(F.when(~F.col("held_out"), error))).alias("train"),
+                              F.sqrt(F.avg(F.when(F.col("held_out"), error))).alias("val")).first()
+            tried.append((float("inf") if rmse["val"] is None else rmse["val"], penalty, rmse, fitted))
+        _, penalty, rmse, rows = min(tried, key=lambda t: t[:2])
         choices = (penalty,)
         best = min((x for x in (best, rmse["val"]) if x is not None), default=None)
         history.append((rnd, rmse["train"], rmse["val"], best))
-        rows = _with_model(rows, users, items).drop("biases")
 
     model = fit_model(train, scored, content, replace(cfg, als_reg=choices[0]))
     hist = spark.createDataFrame(history, "round int, train_rmse double, val_rmse double, best_val_rmse double")
