@@ -3,10 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelcast.llm.decontaminate import benchmark_hits
-from reelcast.llm.lines import repeated_lines
+from reelcast.llm.lines import may_link, repeated_lines, sketches
 from reelcast.llm.near_documents import near_documents
 
 
@@ -90,3 +91,22 @@ def test_variants_of_a_line_join_it_however_many_there_are(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = {r.doc_id for r in repeated_lines(docs).collect() if r.kept}
     assert kept == {0, *range(301, 321)}
+
+
+def test_sketches_rule_out_no_similar_lines():
+    """Random lines with changed stretches, on both sides of the threshold; few letters make shingles repeat."""
+    rng = np.random.default_rng(4)
+    lines = []
+    for size in rng.integers(1, 250, 60):
+        line = "".join(rng.choice(list("abc "), size))
+        for _ in range(4):
+            at, n = rng.integers(0, size), rng.integers(0, 12)
+            lines.append(line[:at] + "".join(rng.choice(list("abcdefgh"), n)) + line[at + n:])
+    sets = [{line[k: k + 5] for k in range(max(len(line) - 4, 1))} for line in lines]
+    (first, sizes, bits), = sketches(pa.array(lines))
+    assert first == 0 and sizes.tolist() == [max(len(line) - 4, 1) for line in lines]
+    assert all((next(sketches(pa.array([line])))[2] == own).all() for line, own in zip(lines, bits))  # whatever lines come with it
+    words = np.ascontiguousarray(bits).view(np.uint64)
+    possible = may_link(words[:, None], words, sizes[:, None] + sizes, 70)
+    similar = np.array([[100 * len(x & y) >= 70 * len(x | y) for y in sets] for x in sets])
+    assert possible[similar].all() and similar.sum() > len(lines) and possible.mean() < 0.2
