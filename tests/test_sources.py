@@ -6,9 +6,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelcast.operators import interactions, serving
+from reelcast.plans.stream_events import lines
 from reelcast.sources import files
+from reelcast.sources.tables import SCHEMAS
 
 
 @pytest.fixture()
@@ -115,3 +118,16 @@ def test_per_arm_and_total_single_pass(spark):
     rows = per_arm_and_total(df, "arm", [F.count(F.lit(1)).alias("n"), F.sum("v").alias("s")], ["A", "B", "C", "all"])
     got = {r["arm"]: (r["n"], r["s"]) for r in rows.collect()}
     assert got == {"A": (2, 3), "B": (1, 5), "C": (None, None), "all": (4, 15)}
+
+
+def test_log_lines_of_one_file_are_dealt_without_a_sort(spark, folder, capsys):
+    """A sort would hold all lines of the file in the memory of one task."""
+    rows = [(k, 0, None, f"line {k}") for k in range(500)] + [(7, 0, None, "line 7"), (None, 0, None, None)]
+    spark.createDataFrame(rows, SCHEMAS["log_lines"]).coalesce(1).write.parquet(f"{folder}/log_lines.parquet")
+    dealt = lines(spark, folder)
+    parts = dealt.select(F.spark_partition_id().alias("part"), "msg_offset", "value").collect()
+    assert sorted((r.msg_offset or -1, r.value or "") for r in parts) == sorted((r[0] or -1, r[3] or "") for r in rows)
+    assert len({r.part for r in parts}) == spark.sparkContext.defaultParallelism
+    dealt.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" in plan and "RoundRobin" not in plan
